@@ -26,9 +26,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet and return the written table, cutting lineage."""
+    """Write ``df`` as Parquet and return the written table, cutting lineage.
+
+    The table is read back with ``df``'s schema, so partition columns keep
+    their types instead of being inferred from folder names.
+    """
     write_table(df, path, partition_by)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
