@@ -121,11 +121,12 @@ def row_count_audit(spark: SparkSession, base: str) -> DataFrame:
                     F.count(F.lit(1)).alias("sub_events"),
                     F.count_if(F.col("sub_event").isNotNull() & F.coalesce(H.non_empty_event(), F.lit(False)))
                     .alias("non_empty"))
-    export = records.agg(F.count(F.lit(1)).alias("export"))
-    wide = export.crossJoin(stages)  # both sides are single aggregate rows
-    return wide.select(F.inline(F.array(
-        *[F.struct(F.lit(i + 1).alias("seq"), F.lit(n).alias("stage"), F.col(n).cast("bigint").alias("rows"))
-          for i, n in enumerate(["export", "identified", "sub_events", "non_empty"])])))
+    export = records.agg(F.lit(1).alias("seq"), F.lit("export").alias("stage"),
+                         F.count(F.lit(1)).cast("bigint").alias("rows"))
+    later = stages.select(F.inline(F.array(
+        *[F.struct(F.lit(i + 2).alias("seq"), F.lit(n).alias("stage"), F.col(n).cast("bigint").alias("rows"))
+          for i, n in enumerate(["identified", "sub_events", "non_empty"])])))
+    return export.unionByName(later)
 
 
 def days_from_baseline(spark: SparkSession, base: str) -> DataFrame:
