@@ -288,3 +288,251 @@ def exclude_keys(spark: SparkSession, base: str, reviewer: str = "list_a") -> Da
     excl = sheets.select("subject", F.when(F.col("event_given"), F.col("event")).alias("event"))
     return xk(H.adult_spine(t.adult_records), excl).select("REDCap_id", "sub_event", "subject", "redcap_event",
                                                             "event_date")
+
+
+def build_inventory(t: Tables, reviewer: str = "list_a") -> DataFrame:
+    """The adult inventory before export: spine less excluded subject-events,
+    tablet status (with dual-enrollee waivers), Penn status, imaging label,
+    alias link, days from the first visit, shareable dates and ages, and the
+    visit PIN (blank for non-visits)."""
+    from curata.functions import age_months, quarter_before, shift_outlier
+    from curata.operators.exclusions import read_exclusion_sheets
+    from curata.operators.linkage import alias_crosswalk as ac
+    from curata.operators.linkage import flag_imaging as fi
+    from curata.operators.patches import sweep_not_expected
+    from curata.operators.relational import days_from_baseline as dfb
+    from curata.operators.relational import exclude_keys as xk
+    sp = spine_with(t.adult_records, ("misscat___7",))
+    sheets = read_exclusion_sheets(t.exclusion_list).filter(F.col("reviewer") == reviewer)
+    sp = xk(sp, sheets.select("subject", F.when(F.col("event_given"), F.col("event")).alias("event")))
+    crosswalk = ac(t.aliases)
+    tb = double_status_of(toolbox_status_of(sp, t.toolbox_scores), t.toolbox_scores, crosswalk)
+    tb = tb.withColumnRenamed("status", "Curated_TLBX").drop("double")
+    inv = penn_status_of(tb, t.penn).withColumnRenamed("status", "Curated_Penn")
+    inv = fi(inv, t.imaging_sessions)
+    alias = crosswalk.groupBy(F.col("adult_id").alias("_a")).agg(F.min("dev_id").alias("dev_alias"))
+    inv = inv.join(alias, inv["subject"] == alias["_a"], "left").drop("_a")
+    inv = dfb(inv)
+    inv = sweep_not_expected(inv, status="Curated_TLBX")
+    inv = inv.withColumn("Curated_Penn", F.when(S.not_in("redcap_event", ADULT_VISITS), F.lit(S.NE))
+                         .otherwise(F.col("Curated_Penn")))
+    return inv.select("REDCap_id", "subject", "redcap_event", "sub_event", "site", "sex", "event_date", "event_age",
+                      "daysfromtime0", quarter_before(F.col("event_date")).alias("nda_interview_date"),
+                      shift_outlier(age_months(F.col("event_date"), F.col("dob"))).cast("int").alias("nda_age"),
+                      "PIN", "IntraDB", "dev_alias", "Curated_TLBX", "Curated_Penn")
+
+
+def build_adult_inventory(spark: SparkSession, base: str, snapshot_date: str = AS_OF) -> DataFrame:
+    """Build the adult inventory and write full and slim dated snapshots; the
+    full snapshot is written before ages are top-coded, the slim one without
+    exact dates and with ages top-coded at 90."""
+    from curata.functions import top_code
+    inv = build_inventory(Tables(spark, base))
+    root = run_dir(spark, "build_adult_inventory")
+    full = write_and_read(spark, inv, f"{root}/adult/inventory/full/{snapshot_date}")
+    slim = full.select("REDCap_id", "subject", "redcap_event", "sub_event", "site", "sex", "nda_interview_date",
+                       "nda_age", top_code(F.col("event_age"), 90.0).alias("event_age"), "PIN", "IntraDB",
+                       "Curated_TLBX", "Curated_Penn")
+    write_and_read(spark, slim, f"{root}/adult/inventory/slim/{snapshot_date}")
+    return full
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests as an
+# independent statement of what the adult jobs return.
+
+ADULT_SPINE_CTE = """
+adult_base AS (
+  SELECT DISTINCT id, subject_id, dob, site, gender
+  FROM adult_records WHERE redcap_event_name = 'visit_1_arm_1'
+),
+adult_ident AS (
+  SELECT r.*, trim(split_part(b.subject_id, '_', 1)) AS subject,
+         b.dob AS b_dob, b.site AS b_site, b.gender AS b_gender
+  FROM adult_records r JOIN adult_base b ON r.id = b.id
+  WHERE coalesce(strpos(b.subject_id, '_'), 0) = 0
+    AND NOT coalesce(upper(trim(split_part(b.subject_id, '_', 1))) LIKE '%TEST%', false)
+    AND NOT coalesce(upper(trim(split_part(b.subject_id, '_', 1))) LIKE '%TRAINING%', false)
+),
+adult_ev AS (
+  SELECT id, subject, b_site, b_gender, b_dob, misscat___7, '1.V1' AS sub_event, 'V1' AS redcap_event,
+         v1_date AS d, visit AS reg, age AS age_txt, NULL::VARCHAR AS complete, false AS survey
+    FROM adult_ident WHERE redcap_event_name = 'visit_1_arm_1'
+  UNION ALL SELECT id, subject, b_site, b_gender, b_dob, misscat___7, '2.F1', 'F1', v3_date, visit3, age_v3, NULL, false
+    FROM adult_ident WHERE redcap_event_name = 'follow_up_1_arm_1'
+  UNION ALL SELECT id, subject, b_site, b_gender, b_dob, misscat___7, '3.V2', 'V2', v2_date, visit2, age_v2, NULL, false
+    FROM adult_ident WHERE redcap_event_name = 'visit_2_arm_1'
+  UNION ALL SELECT id, subject, b_site, b_gender, b_dob, misscat___7, '4.F2', 'F2', v3_date, visit4, age_v3, NULL, false
+    FROM adult_ident WHERE redcap_event_name = 'follow_up_2_arm_1'
+  UNION ALL SELECT id, subject, b_site, b_gender, b_dob, misscat___7, '5.F3', 'F3', v3_date, visit5, age_v3, NULL, false
+    FROM adult_ident WHERE redcap_event_name = 'follow_up_3_arm_1'
+  UNION ALL SELECT id, subject, b_site, b_gender, b_dob, misscat___7, '6.A', 'A', v6_startdate, visit6, age_v6, NULL, false
+    FROM adult_ident WHERE redcap_event_name = 'actigraphy_arm_1'
+  UNION ALL SELECT id, subject, b_site, b_gender, b_dob, misscat___7, '7.Covid1', 'Covid', covid_dt, visit7, NULL,
+         covid_complete, true
+    FROM adult_ident WHERE redcap_event_name = 'covid_arm_1'
+  UNION ALL SELECT id, subject, b_site, b_gender, b_dob, misscat___7, '8.Covid2', 'Covid', bt_covid_dt, visit8, NULL,
+         covid_2_complete, true
+    FROM adult_ident WHERE redcap_event_name = 'covid_arm_1' AND coalesce(contains(visit8, '8'), false)
+  UNION ALL SELECT id, subject, b_site, b_gender, b_dob, misscat___7, '9.Covid Remote', 'CR', rt_covid_dt, visit9, NULL,
+         covid_remote_complete, true
+    FROM adult_ident WHERE redcap_event_name = 'covid_remote_arm_1'
+),
+adult_dated AS (
+  SELECT *,
+    CASE WHEN d IS NULL OR trim(d) = '' OR contains(d, '2929') OR contains(d, '####') THEN NULL
+         ELSE try_strptime(d, '%Y-%m-%d')::DATE END AS event_date,
+    CASE WHEN b_dob IS NULL OR trim(b_dob) = '' OR contains(b_dob, '2929') OR contains(b_dob, '####') THEN NULL
+         ELSE try_strptime(b_dob, '%Y-%m-%d')::DATE END AS dob
+  FROM adult_ev
+),
+adult_spine AS (
+  SELECT id AS REDCap_id, subject, redcap_event, sub_event, event_date,
+    CASE WHEN survey THEN date_diff('day', dob, event_date) / 365.2425
+         ELSE TRY_CAST(trim(age_txt) AS DOUBLE) END AS event_age,
+    reg AS register, b_site AS site,
+    CASE b_gender WHEN '1' THEN 'M' WHEN '2' THEN 'F' ELSE b_gender END AS sex, dob, misscat___7
+  FROM adult_dated
+  WHERE CASE WHEN survey THEN NOT (event_date IS NULL AND coalesce(trim(complete) = '0', false))
+             ELSE NOT (reg IS NULL OR trim(reg) = '') END
+)
+"""
+
+ADULT_SPINE_SQL = "WITH " + ADULT_SPINE_CTE + """
+SELECT REDCap_id, subject, redcap_event, sub_event, event_date, event_age, register, site, sex, dob FROM adult_spine
+"""
+
+ADULT_STATUS_CTE = ADULT_SPINE_CTE + """,
+tb_keys AS (
+  SELECT DISTINCT upper(trim(split_part(PIN, '_', 1))) AS subject,
+         upper(trim(CASE WHEN strpos(PIN, '_') > 0 THEN substr(PIN, strpos(PIN, '_') + 1) END)) AS event
+  FROM toolbox_scores
+),
+penn_keys AS (
+  SELECT DISTINCT trim(subid) AS subject, trim(assessment) AS event FROM penn
+  WHERE NOT coalesce(p_unusable = 1, false) AND NOT coalesce(CC = '_CC', false)
+),
+remote_rules AS (
+  SELECT s.*,
+    CASE WHEN EXISTS (SELECT 1 FROM tb_keys k WHERE k.subject = s.subject AND k.event = s.redcap_event)
+         THEN 'YES' ELSE 'NO' END AS tb0,
+    CASE WHEN EXISTS (SELECT 1 FROM penn_keys k WHERE k.subject = s.subject AND k.event = s.redcap_event)
+         THEN 'YES' ELSE 'NO' END AS pn0
+  FROM adult_spine s
+),
+waived AS (
+  SELECT *,
+    redcap_event IN ('V1', 'V2', 'CR') AS visit,
+    redcap_event = 'CR' AND trim(register) = '12' AS to_v2,
+    redcap_event = 'CR' AND trim(register) = '11' AS to_v1,
+    coalesce(trim(misscat___7) = '1', false) AS pm
+  FROM remote_rules
+),
+tb1 AS (SELECT *, CASE WHEN NOT visit THEN 'NE' ELSE tb0 END AS tb1, CASE WHEN NOT visit THEN 'NE' ELSE pn0 END AS pn1
+        FROM waived),
+tb2 AS (SELECT *,
+  CASE WHEN coalesce(to_v2, false) THEN CASE tb1 WHEN 'NO' THEN 'SEE V2' WHEN 'YES' THEN 'YES BUT' ELSE tb1 END
+       ELSE tb1 END AS tb2,
+  CASE WHEN coalesce(to_v2, false) THEN CASE pn1 WHEN 'NO' THEN 'SEE V2' WHEN 'YES' THEN 'YES BUT' ELSE pn1 END
+       ELSE pn1 END AS pn2 FROM tb1),
+tb3 AS (SELECT *,
+  CASE WHEN coalesce(to_v1, false) THEN CASE tb2 WHEN 'NO' THEN 'SEE V1' WHEN 'YES' THEN 'YES BUT' ELSE tb2 END
+       ELSE tb2 END AS toolbox_status,
+  CASE WHEN coalesce(to_v1, false) THEN CASE pn2 WHEN 'NO' THEN 'SEE V1' WHEN 'YES' THEN 'YES BUT' ELSE pn2 END
+       ELSE pn2 END AS pn3 FROM tb2),
+statuses AS (SELECT *,
+  CASE WHEN pm THEN CASE pn3 WHEN 'NO' THEN 'NE PM' WHEN 'YES' THEN 'YES BUT' ELSE pn3 END ELSE pn3 END AS penn_status
+  FROM tb3)
+"""
+
+ADULT_TOOLBOX_STATUS_SQL = "WITH " + ADULT_STATUS_CTE + """
+SELECT REDCap_id, subject, sub_event, redcap_event, site, event_date, toolbox_status AS status FROM statuses
+"""
+
+ADULT_PENN_STATUS_SQL = "WITH " + ADULT_STATUS_CTE + """
+SELECT REDCap_id, subject, sub_event, redcap_event, site, event_date, penn_status AS status FROM statuses
+"""
+
+SITE_MISSINGNESS_SQL = "WITH " + ADULT_STATUS_CTE + """,
+both_rows AS (
+  SELECT site, 'toolbox' AS instrument, redcap_event, event_date, toolbox_status AS status FROM statuses
+  UNION ALL SELECT site, 'penn', redcap_event, event_date, penn_status FROM statuses
+),
+counted AS (
+  SELECT site, instrument,
+         count(*) FILTER (WHERE redcap_event IN ('V1', 'V2', 'CR')) AS total,
+         count(*) FILTER (WHERE redcap_event IN ('V1', 'V2', 'CR') AND status = 'NO') AS missing
+  FROM both_rows
+  WHERE abs(date_diff('day', DATE '2022-02-04', event_date)) > 14
+  GROUP BY site, instrument
+)
+SELECT site, instrument, total, missing,
+       CASE WHEN missing = 0 OR total = 0 THEN 0.0 ELSE round_even(100.0 * missing / total, 1) END AS pct_missing
+FROM counted
+"""
+
+COUNT_DISTINCT_SUBJECTS_SQL = "WITH " + ADULT_SPINE_CTE + """
+SELECT redcap_event, count(DISTINCT subject) AS subjects FROM adult_spine GROUP BY redcap_event
+"""
+
+EVENT_OFFSETS_SQL = "WITH " + ADULT_SPINE_CTE + """,
+offsets AS (
+  SELECT subject, min(event_date) FILTER (WHERE redcap_event = 'V1') AS v1_date,
+         min(event_date) FILTER (WHERE redcap_event = 'V2') AS v2,
+         min(event_date) FILTER (WHERE redcap_event = 'CR') AS cr,
+         bool_or(redcap_event = 'V1') AS has_v1
+  FROM adult_spine GROUP BY subject
+)
+SELECT subject, v1_date, date_diff('day', v1_date, v2)::INTEGER AS days_to_v2,
+       date_diff('day', v1_date, cr)::INTEGER AS days_to_cr
+FROM offsets WHERE has_v1
+"""
+
+VISIT_TIMING_COHORTS_SQL = "WITH " + ADULT_SPINE_CTE + """,
+offsets AS (
+  SELECT subject,
+         date_diff('day', min(event_date) FILTER (WHERE redcap_event = 'V1'),
+                   min(event_date) FILTER (WHERE redcap_event = 'V2')) AS v2,
+         date_diff('day', min(event_date) FILTER (WHERE redcap_event = 'V1'),
+                   min(event_date) FILTER (WHERE redcap_event = 'CR')) AS cr
+  FROM adult_spine GROUP BY subject HAVING bool_or(redcap_event = 'V1')
+)
+SELECT count(*) AS subjects, count(*) FILTER (WHERE v2 IS NOT NULL OR cr IS NOT NULL) AS v2_or_cr,
+       count(*) FILTER (WHERE v2 IS NOT NULL AND cr IS NOT NULL) AS both,
+       count(*) FILTER (WHERE v2 IS NOT NULL AND cr IS NOT NULL AND v2 > cr) AS v2_after_cr
+FROM offsets
+"""
+
+RELEASABLE_PINS_SQL = "WITH " + ADULT_STATUS_CTE + """
+SELECT DISTINCT subject || '_' || redcap_event AS PIN, subject, redcap_event FROM statuses
+WHERE toolbox_status IN ('YES', 'YES BUT') AND trim(subject) <> '' AND trim(redcap_event) <> ''
+"""
+
+RECODE_DEMOGRAPHICS_SQL = """
+SELECT id AS REDCap_id, subject_id, site,
+  CASE gender WHEN '1' THEN 'M' WHEN '2' THEN 'F' ELSE gender END AS sex,
+  CASE racial WHEN '1' THEN 'American Indian/Alaska Native' WHEN '2' THEN 'Asian'
+    WHEN '3' THEN 'Black or African American' WHEN '4' THEN 'Hawaiian or Pacific Islander' WHEN '5' THEN 'White'
+    WHEN '6' THEN 'More than one race' WHEN '99' THEN 'Unknown or not reported' ELSE racial END AS race,
+  CASE ethnic WHEN '1' THEN 'Hispanic or Latino' WHEN '2' THEN 'Not Hispanic or Latino'
+    WHEN '3' THEN 'unknown or not reported' ELSE ethnic END AS ethnic_group
+FROM adult_records WHERE redcap_event_name = 'visit_1_arm_1'
+"""
+
+DAYS_FROM_BASELINE_SQL = "WITH " + ADULT_SPINE_CTE + """
+SELECT REDCap_id, sub_event, subject,
+       date_diff('day', min(event_date) OVER (PARTITION BY subject), event_date)::INTEGER AS daysfromtime0
+FROM adult_spine
+"""
+
+ALIAS_CROSSWALK_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT
+    CASE WHEN contains(trim(subject_id2), 'ADL') THEN trim(subject_id2)
+         WHEN contains(trim(subject_id1), 'ADL') THEN trim(subject_id1) END AS adult_id,
+    CASE WHEN contains(trim(subject_id2), 'DEV') THEN trim(subject_id2)
+         WHEN contains(trim(subject_id1), 'DEV') THEN trim(subject_id1) END AS dev_id
+  FROM aliases WHERE NOT coalesce(contains(lower(Notes), 'not the same person'), false)
+)
+SELECT adult_id, dev_id, count(*) OVER (PARTITION BY adult_id) AS partners FROM pairs
+WHERE adult_id IS NOT NULL AND dev_id IS NOT NULL
+"""

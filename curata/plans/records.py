@@ -143,3 +143,8 @@ def build_topic_extract(spark: SparkSession, base: str) -> DataFrame:
     write_table(gaps, f"{root}/timing/gaps")
     write_table(cohorts, f"{root}/timing/cohorts")
     return extract
+
+
+def merge_ksads_supplement(spark: SparkSession, base: str) -> DataFrame:
+    """Interviews with mood supplements merged into their regular rows."""
+    return merged_ksads(Tables(spark, base))
