@@ -65,11 +65,15 @@ def adult_releasable(t: Tables) -> DataFrame:
 
 
 def scores_release_tiers(t: Tables) -> tuple[DataFrame, DataFrame]:
-    """Tablet scores of releasable adult PINs, instrument names fixed."""
+    """Tablet scores of releasable adult PINs, instrument names fixed.
+
+    Upload times are published as session-zone timestamps (UTC in the
+    recommended session), whatever the landed files store."""
     pins = adult_releasable(t).select(F.col("PIN").alias("_pin"))
     s = t.toolbox_scores.withColumn("norm_pin", norm_pin(F.col("PIN")))
     s = T.fix_instruments(s.join(pins, s["norm_pin"] == pins["_pin"], "left_semi"))
-    rel = s.select("norm_pin", *t.toolbox_scores.columns)
+    cols = [F.col(c).cast("timestamp").alias(c) if c == "upload_ts" else F.col(c) for c in t.toolbox_scores.columns]
+    rel = s.select("norm_pin", *cols)
     return RL.split_tiers(rel, list(SCORES_RESTRICTED))
 
 

@@ -39,8 +39,10 @@ def summarize(stream: DataFrame) -> DataFrame:
 
 
 def _finish(df: DataFrame) -> DataFrame:
-    return df.select("norm_pin", "rows", F.size("_insts").cast("bigint").alias("instruments"), "first_upload",
-                     "last_upload", F.col("_last.DateFinished").alias("last_finished_text"))
+    return df.select("norm_pin", "rows", F.size("_insts").cast("bigint").alias("instruments"),
+                     F.col("first_upload").cast("timestamp").alias("first_upload"),
+                     F.col("last_upload").cast("timestamp").alias("last_upload"),
+                     F.col("_last.DateFinished").alias("last_finished_text"))
 
 
 def start(spark: SparkSession, landing_dir: str, schema: StructType, out_dir: str, checkpoint: str,
