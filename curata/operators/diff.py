@@ -1,10 +1,10 @@
 """Migration reconciliation: schema, key, cell and dictionary differences.
 
-Both exports are keyed; each side is shuffled once on the key and joined. Cell
-comparison then explodes only the differing cells of a row into long
-``(key, field, old_value, new_value)`` rows. Very wide tables are compared in
-column batches, so no single projection carries thousands of expressions; the
-batches share the same joined input (Spark reuses its shuffle exchanges).
+Both exports are keyed. For cell comparison each side is unpivoted into narrow
+``(key, column, value)`` rows, the sides are joined on key and column, and one
+comparison expression keeps the differing cells. Very wide tables are
+unpivoted in column batches; no operator's schema grows with the table's
+width, so planning time stays linear in the number of columns.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curata.functions import clean_text, remove_all_ws, round_even, to_number
+from curata.functions import remove_all_ws
 
 NOTE_MARKERS = ("note", "other", "des", "satisf")
 BATCH_COLUMNS = 500
@@ -44,65 +44,77 @@ def diff_keys(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
             .select(*keys, F.when(F.col("_o").isNull(), "added").otherwise("dropped").alias("change")))
 
 
-def _missing(c: Column) -> Column:
-    return c.isNull() | (c == "")
+def q(name: str) -> str:
+    """A column name quoted for SQL text (names may hold dots, spaces, slashes)."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _values_differ(o: Column, n: Column, numeric_first: bool) -> Column:
-    """Differ unless both missing; numbers compare numerically when both
-    sides parse, text compares exactly otherwise."""
-    co, cn = clean_text(o), clean_text(n)
-    mo, mn = _missing(co), _missing(cn)
-    if numeric_first:
-        xo, xn = to_number(co), to_number(cn)
-        equal = F.when(xo.isNotNull() & xn.isNotNull(), xo == xn).otherwise(co == cn)
-    else:
-        equal = co == cn
-    return F.when(mo & mn, F.lit(False)).when(mo | mn, F.lit(True)).otherwise(~equal)
+def lit_sql(text: str) -> str:
+    """A string literal for SQL text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _floored_differ(o: Column, n: Column, digits: int = 1) -> Column:
-    """Numbers rounded half to even at ``digits`` decimals, then floored."""
-    def norm(c):
-        x = to_number(clean_text(c))
-        return F.floor(round_even(x, digits))
+# Cleaning of one cell: remove CR and LF, then outer white space.
+_CLEAN = "regexp_replace(regexp_replace({x}, '[\\r\\n]', ''), '^\\\\s+|\\\\s+$', '')"
+# Cleaning of a notes cell: remove CR and LF, then outer spaces and tabs; null equals ''.
+_NOTES_CLEAN = "coalesce(regexp_replace(regexp_replace({x}, '[\\r\\n]', ''), '^[ \\\\t]+|[ \\\\t]+$', ''), '')"
+# Whether cleaned values co and cn differ: null and '' are both missing and two
+# missing values are equal; numbers (floored ones rounded half to even at one
+# decimal first) compare as numbers when both sides parse, else exact text.
+_DIFFERS = """CASE
+  WHEN (co IS NULL OR co = '') AND (cn IS NULL OR cn = '') THEN false
+  WHEN (co IS NULL OR co = '') OR (cn IS NULL OR cn = '') THEN true
+  WHEN xo IS NOT NULL AND xn IS NOT NULL AND NOT isnan(xo) AND NOT isnan(xn)
+    THEN CASE WHEN floored THEN floor(rint(xo * 10) / 10) <> floor(rint(xn * 10) / 10) ELSE xo <> xn END
+  ELSE co <> cn END"""
 
-    co, cn = clean_text(o), clean_text(n)
-    mo, mn = _missing(co), _missing(cn)
-    xo, xn = norm(o), norm(n)
-    equal = F.when(xo.isNotNull() & xn.isNotNull(), xo == xn).otherwise(co == cn)
-    return F.when(mo & mn, F.lit(False)).when(mo | mn, F.lit(True)).otherwise(~equal)
 
+def _cells(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """Unpivot ``cols`` to ``(keys, fi, value)`` rows: the column's position
+    and its raw value as text. One ``stack`` per batch of columns."""
+    key_sql = [q(k) for k in keys]
+    out = None
+    for start in range(0, len(cols), BATCH_COLUMNS):
+        batch = cols[start:start + BATCH_COLUMNS]
+        args = ", ".join(f"{start + i}, CAST({q(c)} AS STRING)" for i, c in enumerate(batch))
+        part = df.selectExpr(*key_sql, f"stack({len(batch)}, {args}) AS (fi, value)")
+        out = part if out is None else out.unionByName(part)
+    return out
 
-def _notes_differ(o: Column, n: Column) -> Column:
-    def norm(c):
-        return F.coalesce(F.regexp_replace(F.regexp_replace(c, "[\r\n]", ""), r"^[ \t]+|[ \t]+$", ""), F.lit(""))
-    return norm(o) != norm(n)
 
+def _paired_long(old: DataFrame, new: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """``(keys, field, old_value, new_value)`` for every compared cell of keys
+    on both sides.
 
-def _paired(old: DataFrame, new: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    """Rows of keys on both sides, old and new values as two structs."""
-    def side(df, name):
-        return (df.dropDuplicates(keys)
-                .select(*keys, F.struct(*[F.col(f"`{c}`").cast("string").alias(c) for c in cols]).alias(name)))
-    return side(old, "_old").join(side(new, "_new"), keys, "inner")
+    Each side is unpivoted to narrow cell rows first, made distinct (copies of
+    a row count once) and joined on key and column position, so every
+    operator has a fixed narrow schema and planning stays linear in the
+    number of columns, however wide the export. Column names are attached
+    after the join from a literal list (bounded by the schema width).
+    """
+    o = _cells(old, keys, cols).distinct().withColumnRenamed("value", "old_value")
+    n = _cells(new, keys, cols).distinct().withColumnRenamed("value", "new_value")
+    j = o.join(n, keys + ["fi"], "inner")
+    names = ", ".join(lit_sql(c) for c in cols)
+    return j.selectExpr(*[q(k) for k in keys], f"element_at(array({names}), fi + 1) AS field", "old_value",
+                        "new_value")
 
 
-def _explode_differences(paired: DataFrame, keys: list[str], cols: list[str], differ) -> DataFrame:
-    batches = [cols[i:i + BATCH_COLUMNS] for i in range(0, len(cols), BATCH_COLUMNS)]
-    out = None
-    for batch in batches:
-        cells = F.array(*[F.struct(F.lit(c).alias("field"), F.col("_old")[c].alias("old_value"),
-                                   F.col("_new")[c].alias("new_value"),
-                                   differ(c, F.col("_old")[c], F.col("_new")[c]).alias("_d"))
-                          for c in batch])
-        part = paired.select(*keys, F.inline(F.filter(cells, lambda x: x["_d"]))).drop("_d")
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        schema = ", ".join([f"`{k}` string" for k in keys] + ["field string", "old_value string",
-                                                               "new_value string"])
-        return paired.sparkSession.createDataFrame([], schema)
-    return out
+def _differing(long: DataFrame, keys: list[str], floor_cols=(), notes: bool = False) -> DataFrame:
+    if notes:
+        return (long.selectExpr("*", _NOTES_CLEAN.format(x="old_value") + " AS co",
+                                _NOTES_CLEAN.format(x="new_value") + " AS cn")
+                .filter("co <> cn").select(*keys, "field", "old_value", "new_value"))
+    floored = ", ".join(lit_sql(c) for c in floor_cols) or "NULL"
+    cleaned = long.selectExpr("*", _CLEAN.format(x="old_value") + " AS co", _CLEAN.format(x="new_value") + " AS cn",
+                              f"coalesce(field IN ({floored}), false) AS floored")
+    typed = cleaned.selectExpr("*", "try_cast(co AS DOUBLE) AS xo", "try_cast(cn AS DOUBLE) AS xn")
+    return typed.filter(_DIFFERS).select(*keys, "field", "old_value", "new_value")
+
+
+def _empty(spark, keys: list[str]) -> DataFrame:
+    schema = ", ".join([f"{q(k)} string" for k in keys] + ["field string", "old_value string", "new_value string"])
+    return spark.createDataFrame([], schema)
 
 
 def compared_columns(old: DataFrame, new: DataFrame, keys: list[str], ignore=()) -> tuple[list[str], list[str]]:
@@ -114,31 +126,27 @@ def compared_columns(old: DataFrame, new: DataFrame, keys: list[str], ignore=())
     return values, notes
 
 
-def diff_cells(old: DataFrame, new: DataFrame, keys: list[str], floor_cols=(), ignore=(),
-               numeric_only: bool = False) -> DataFrame:
+def diff_cells(old: DataFrame, new: DataFrame, keys: list[str], floor_cols=(), ignore=()) -> DataFrame:
     """Changed value cells after normalising formats.
 
     ``floor_cols`` compare as numbers rounded to one decimal and floored; other
-    columns are stripped of outer white space and line breaks and compare as
+    columns are stripped of line breaks and outer white space and compare as
     numbers when both sides parse (text otherwise). ``null`` and ``''`` are
     both missing. Returns raw old and new values.
     """
     values, _ = compared_columns(old, new, keys, ignore)
-    floors = set(floor_cols)
-
-    def differ(name, o, n):
-        if name in floors:
-            return _floored_differ(o, n)
-        return _values_differ(o, n, numeric_first=True)
-
-    return _explode_differences(_paired(old, new, keys, values), keys, values, differ)
+    if not values:
+        return _empty(old.sparkSession, keys)
+    return _differing(_paired_long(old, new, keys, values), keys, floor_cols)
 
 
 def diff_notes(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """Changed free-text cells, ignoring outer spaces/tabs and all CR/LF;
     null equals ''."""
     _, notes = compared_columns(old, new, keys)
-    return _explode_differences(_paired(old, new, keys, notes), keys, notes, lambda _, o, n: _notes_differ(o, n))
+    if not notes:
+        return _empty(old.sparkSession, keys)
+    return _differing(_paired_long(old, new, keys, notes), keys, notes=True)
 
 
 DICT_TRIMMED = ("form_name", "section_header", "field_type", "field_note")
@@ -173,5 +181,5 @@ def diff_dictionaries(old: DataFrame, new: DataFrame, trimmed=DICT_TRIMMED, squa
                                (norm(F.col("_old")[a], a) != norm(F.col("_new")[a], a)).alias("_d"))
                       for a in attrs])
     both = (j.filter(F.col("_old_hit") & F.col("_new_hit"))
-            .select(F.col("_field").alias("field"), F.inline(F.filter(cells, lambda x: x["_d"]))).drop("_d"))
+            .select(F.col("_field").alias("field"), F.inline(cells)).filter("_d").drop("_d"))
     return one_side.unionByName(both)

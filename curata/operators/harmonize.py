@@ -141,6 +141,7 @@ def expand_events(df: DataFrame, specs, keep: list[str], dob_col: str | None = "
         if s.extra_when is not None:
             cond = cond & F.expr(s.extra_when)
         items.append(F.when(cond, F.struct(
+            F.lit(True).alias("_row"),
             F.lit(s.redcap_event).alias("redcap_event"),
             F.lit(s.sub_event).cast("string").alias("sub_event"),
             date.alias("event_date"),
@@ -155,12 +156,16 @@ def expand_events(df: DataFrame, specs, keep: list[str], dob_col: str | None = "
         for s in specs:
             known = known | (ev == s.raw_event)
         items.append(F.when(~F.coalesce(known, F.lit(False)), F.struct(
+            F.lit(True).alias("_row"),
             F.lit(None).cast("string").alias("redcap_event"), F.lit(None).cast("string").alias("sub_event"),
             F.lit(None).cast("date").alias("event_date"), F.lit(None).cast("double").alias("event_age"),
             F.lit(None).cast("string").alias("register"), F.lit(None).cast("string").alias("_complete"),
             F.lit(False).alias("_survey"), F.lit(False).alias("_extra"))))
-    rows = F.filter(F.array(*items), lambda x: x.isNotNull())
-    return df.select(*[F.col(c) for c in keep], F.inline(rows))
+    # Non-matching specs give null elements, which inline turns into rows
+    # without the _row marker; dropping them afterwards keeps everything in
+    # generated code (a filter inside the array would be interpreted).
+    return (df.select(*[F.col(c) for c in keep], F.inline(F.array(*items)))
+            .filter(F.col("_row")).drop("_row"))
 
 
 def non_empty_event(complete: Column | str = "_complete") -> Column:

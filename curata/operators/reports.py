@@ -124,15 +124,14 @@ def _all_measures(spark, measures, stats: DataFrame, value_cols: list[str]) -> D
                       *[F.col(c).cast("double").alias(c) for c in value_cols])
 
 
-def count_blanks(df: DataFrame, cols: list[str]) -> Column:
+def count_blanks(cols: list[str]) -> Column:
     """Aggregate expression: the number of cells equal to ``''`` among ``cols``
-    (null is not blank). Built as one sum per batch of columns, keeping the
-    expression small for very wide tables."""
-    total = None
-    batch = 200
-    for i in range(0, len(cols), batch):
-        part = cols[i:i + batch]
-        per_row = F.size(F.filter(F.array(*[F.col(f"`{c}`").cast("string") for c in part]), lambda x: x == ""))
-        s = F.sum(per_row)
-        total = s if total is None else total + s
-    return F.coalesce(total, F.lit(0)).cast("bigint") if total is not None else F.lit(0).cast("bigint")
+    (null is not blank). Built as SQL text, one sum per batch of 200 columns,
+    so wide tables cost one expression parse instead of one call per column."""
+    if not cols:
+        return F.lit(0).cast("bigint")
+    parts = []
+    for i in range(0, len(cols), 200):
+        terms = " + ".join(f"CASE WHEN `{c.replace('`', '``')}` = '' THEN 1 ELSE 0 END" for c in cols[i:i + 200])
+        parts.append(f"sum({terms})")
+    return F.expr("CAST(coalesce(" + " + ".join(parts) + ", 0) AS BIGINT)")

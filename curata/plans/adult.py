@@ -77,12 +77,32 @@ def adult_penn_status(spark: SparkSession, base: str) -> DataFrame:
     return penn_status_of(spine_with(t.adult_records, ("misscat___7",)), t.penn).select(*STATUS_COLS)
 
 
+def battery_statuses(sp: DataFrame, scores: DataFrame, penn: DataFrame) -> DataFrame:
+    """Both battery statuses on one spine (which must carry ``misscat___7``):
+    two presence joins and two rule folds over the same rows."""
+    tb = S.presence_flag(sp, T.session_keys(scores), [("subject", "subject"), ("redcap_event", "event")],
+                         col="toolbox_status")
+    both = S.presence_flag(tb, T.penn_keys(penn), [("subject", "subject"), ("redcap_event", "event")],
+                           col="penn_status")
+    both = S.apply_rules(both, remote_visit_rules(), col="toolbox_status")
+    penn_rules = remote_visit_rules() + S.waive(F.trim(F.col("misscat___7")) == "1", "NE PM")
+    return S.apply_rules(both, penn_rules, col="penn_status")
+
+
 def site_missingness_frame(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
-    """Per site and battery: expected, missing and percent missing."""
-    tb = adult_toolbox_status(spark, base).withColumn("instrument", F.lit("toolbox"))
-    pn = adult_penn_status(spark, base).withColumn("instrument", F.lit("penn"))
-    both = tb.unionByName(pn)
-    rep = R.missingness_report(both, as_of, total_when=S.is_in("redcap_event", ADULT_VISITS))
+    """Per site and battery: expected, missing and percent missing.
+
+    The spine is built once; both statuses are computed on it and unpivoted
+    to one row per spine row and battery before the grouped count.
+    """
+    t = Tables(spark, base)
+    st = battery_statuses(spine_with(t.adult_records, ("misscat___7",)), t.toolbox_scores, t.penn)
+    long = st.select("site", "redcap_event", "event_date",
+                     F.inline(F.array(F.struct(F.lit("toolbox").alias("instrument"),
+                                               F.col("toolbox_status").alias("status")),
+                                      F.struct(F.lit("penn").alias("instrument"),
+                                               F.col("penn_status").alias("status")))))
+    rep = R.missingness_report(long, as_of, total_when=S.is_in("redcap_event", ADULT_VISITS))
     return rep.select("site", "instrument", "total", "missing", "pct_missing")
 
 

@@ -81,8 +81,8 @@ def count_blank_cells(spark: SparkSession, base: str) -> DataFrame:
     """Blank interview item cells before and after the supplement merge."""
     t = Tables(spark, base)
     items = [c for c in t.ksads.columns if c.startswith("ks_")]
-    before = t.ksads.agg(F.count(F.lit(1)).alias("rows"), R.count_blanks(t.ksads, items).alias("blanks"))
-    after = merged_ksads(t).agg(F.count(F.lit(1)).alias("rows"), R.count_blanks(t.ksads, items).alias("blanks"))
+    before = t.ksads.agg(F.count(F.lit(1)).alias("rows"), R.count_blanks(items).alias("blanks"))
+    after = merged_ksads(t).agg(F.count(F.lit(1)).alias("rows"), R.count_blanks(items).alias("blanks"))
     both = (before.select(F.lit(0).alias("_i"), "rows", "blanks")
             .unionByName(after.select(F.lit(1).alias("_i"), "rows", "blanks")))
     return both.agg(F.max(F.when(F.col("_i") == 0, F.col("rows"))).alias("rows_before"),

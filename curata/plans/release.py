@@ -44,9 +44,11 @@ def adult_release_tiers(t: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def _write_tiers(spark, name, restricted, open_tier, partition_by=None) -> DataFrame:
+    """Write the restricted tier, then the open tier as a projection of the
+    written restricted table, so the release's joins run once."""
     root = run_dir(spark, name)
     out = write_and_read(spark, restricted, f"{root}/restricted", partition_by)
-    write_and_read(spark, open_tier, f"{root}/open", partition_by)
+    write_and_read(spark, out.select(*open_tier.columns), f"{root}/open", partition_by)
     return out
 
 
@@ -171,10 +173,15 @@ def write_snapshots(spark: SparkSession, t: Tables, snapshot_date: str, root: st
     parts = []
     for o in outputs:
         restricted, open_tier = o.tiers(t)
+        written_restricted = None
         for tier, df in (("restricted", restricted), ("open", open_tier)):
             path = f"{root}/{o.cohort}/{o.instrument}/{tier}/{snapshot_date}"
+            if written_restricted is not None:
+                df = written_restricted.select(*df.columns)
             publish(spark, df, path, list(o.partition_by) or None)
             written = spark.read.schema(df.schema).parquet(path)
+            if tier == "restricted":
+                written_restricted = written
             parts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(o.cohort).alias("cohort"), F.lit(o.instrument).alias("instrument"), F.lit(tier).alias("tier"),
                 F.lit(snapshot_date).cast("date").alias("snapshot_date"), "rows",

@@ -17,8 +17,11 @@ from pyspark.sql import SparkSession
 OUTPUT_CONF = "curata.output.dir"
 
 # Settings the jobs are written for: ANSI casts, UTC wall clock, adaptive
-# execution with skew-join splitting and partition coalescing.
+# execution with skew-join splitting and partition coalescing, and no Python
+# call-site capture (it costs several JVM round trips per column expression,
+# which dominates planning of wide projections).
 RECOMMENDED_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
