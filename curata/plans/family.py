@@ -216,3 +216,204 @@ def build_family_inventory(spark: SparkSession, base: str, snapshot_date: str =
     slim = full.drop("event_date", "event_age", "attending_parent")
     write_and_read(spark, slim, f"{root}/dev/inventory/slim/{snapshot_date}")
     return full
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests as an
+# independent statement of what the developmental jobs return.
+
+DATE_SQL = ("CASE WHEN {x} IS NULL OR trim({x}) = '' OR contains({x}, '2929') OR contains({x}, '####') THEN NULL "
+            "ELSE try_strptime({x}, '%Y-%m-%d')::DATE END")
+
+CHILD_SPINE_CTE = """
+child_base AS (
+  SELECT DISTINCT id, subject_id, dob, site, gender, psuedo_guid
+  FROM child_records WHERE redcap_event_name = 'visit_1_arm_1'
+),
+child_ident AS (
+  SELECT r.*, trim(split_part(b.subject_id, '_', 1)) AS subject, b.dob AS b_dob, b.site AS b_site,
+         b.gender AS b_gender, b.psuedo_guid AS b_guid
+  FROM child_records r JOIN child_base b ON r.id = b.id
+  WHERE coalesce(strpos(b.subject_id, '_'), 0) = 0
+    AND NOT coalesce(trim(split_part(b.subject_id, '_', 1)) = 'TEST', false)
+),
+child_ev AS (
+  SELECT *, 'V1' AS redcap_event, intake_date AS d, visit AS reg, age AS age_txt, NULL::VARCHAR AS complete,
+         false AS survey FROM child_ident WHERE redcap_event_name = 'visit_1_arm_1'
+  UNION ALL SELECT *, 'F1', intake_date, visit4, age, NULL, false
+    FROM child_ident WHERE redcap_event_name = 'follow_up_1_arm_1'
+  UNION ALL SELECT *, 'V2', intake_date, visit2, age, NULL, false
+    FROM child_ident WHERE redcap_event_name = 'visit_2_arm_1'
+  UNION ALL SELECT *, 'V3', intake_date, visit3, age, NULL, false
+    FROM child_ident WHERE redcap_event_name = 'visit_3_arm_1'
+  UNION ALL SELECT *, 'Covid', covidy_dt, visit8, covidy_age, covid_19_questionnaire_youth_complete, true
+    FROM child_ident WHERE redcap_event_name = 'covid_arm_1'
+),
+child_dated AS (
+  SELECT *, """ + DATE_SQL.format(x="d") + """ AS event_date, """ + DATE_SQL.format(x="b_dob") + """ AS dob_d
+  FROM child_ev
+),
+child_spine AS (
+  SELECT id AS REDCap_id, subject, redcap_event, event_date, TRY_CAST(trim(age_txt) AS DOUBLE) AS event_age,
+         reg AS register, b_site AS site, CASE b_gender WHEN '1' THEN 'M' WHEN '2' THEN 'F' ELSE b_gender END AS sex,
+         dob_d AS dob, b_guid AS psuedo_guid, misscat___9 AS misscat_9, misscog___1 AS misscog_1,
+         misscog___2 AS misscog_2, misscog___3 AS misscog_3
+  FROM child_dated
+  WHERE CASE WHEN survey THEN NOT (event_date IS NULL AND coalesce(trim(complete) = '0', false))
+             ELSE NOT (reg IS NULL OR trim(reg) = '') END
+)
+"""
+
+CHILD_SPINE_SQL = "WITH " + CHILD_SPINE_CTE + "SELECT * FROM child_spine"
+
+LINK_CTE = CHILD_SPINE_CTE + """,
+parent_base AS (
+  SELECT DISTINCT id, trim(child_id) AS child_id, trim(parent_id) AS parent_id
+  FROM parent_records WHERE redcap_event_name = 'visit_1_arm_1'
+),
+parent_rows AS (
+  SELECT p.*, b.child_id AS b_child, b.parent_id AS b_parent
+  FROM parent_records p JOIN parent_base b ON p.id = b.id
+),
+parent_ev AS (
+  SELECT id, b_child, b_parent, parent_id_dif, covid_dt, 'V1' AS redcap_event, intake_date AS d, visit AS reg,
+         NULL::VARCHAR AS complete, false AS survey FROM parent_rows WHERE redcap_event_name = 'visit_1_arm_1'
+  UNION ALL SELECT id, b_child, b_parent, parent_id_dif, covid_dt, 'F1', intake_date, visit4, NULL, false
+    FROM parent_rows WHERE redcap_event_name = 'follow_up_1_arm_1'
+  UNION ALL SELECT id, b_child, b_parent, parent_id_dif, covid_dt, 'V2', intake_date, visit2, NULL, false
+    FROM parent_rows WHERE redcap_event_name = 'visit_2_arm_1'
+  UNION ALL SELECT id, b_child, b_parent, parent_id_dif, covid_dt, 'V3', intake_date, visit3, NULL, false
+    FROM parent_rows WHERE redcap_event_name = 'visit_3_arm_1'
+  UNION ALL SELECT id, b_child, b_parent, parent_id_dif, covid_dt, 'Covid', covid_dt, visit8, covid_complete, true
+    FROM parent_rows WHERE redcap_event_name = 'covid_arm_1'
+),
+parent_kept AS (
+  SELECT *, """ + DATE_SQL.format(x="d") + """ AS p_date FROM parent_ev
+  WHERE CASE WHEN survey THEN NOT ((covid_dt IS NULL OR trim(covid_dt) = '') AND coalesce(trim(complete) = '0', false))
+             ELSE NOT (reg IS NULL OR trim(reg) = '') END
+    AND NOT (b_child IS NULL OR trim(b_child) = '')
+),
+parent_one AS (
+  SELECT * FROM parent_kept
+  QUALIFY row_number() OVER (PARTITION BY b_child, redcap_event ORDER BY id) = 1
+),
+child_lookup AS (
+  SELECT subject, min(struct_pack(dob := dob, site := site, gender := gender)) AS b
+  FROM (SELECT trim(split_part(subject_id, '_', 1)) AS subject, dob, site, gender
+        FROM child_records WHERE redcap_event_name = 'visit_1_arm_1') x
+  WHERE subject IS NOT NULL GROUP BY subject
+),
+linked0 AS (
+  SELECT coalesce(c.subject, p.b_child) AS subject, coalesce(c.redcap_event, p.redcap_event) AS redcap_event,
+    CASE WHEN c.REDCap_id IS NOT NULL AND p.id IS NOT NULL THEN 'parentandchild'
+         WHEN c.REDCap_id IS NOT NULL THEN 'child_only' ELSE 'parent_only' END AS link,
+    CASE WHEN p.id IS NOT NULL THEN
+      CASE WHEN trim(p.parent_id_dif) <> '' THEN trim(p.parent_id_dif) ELSE p.b_parent END END AS attending_parent,
+    coalesce(c.event_date, p.p_date) AS event_date, c.event_age AS c_age
+  FROM child_spine c FULL JOIN parent_one p ON c.subject = p.b_child AND c.redcap_event = p.redcap_event
+),
+linked AS (
+  SELECT l.subject, l.redcap_event, l.link, l.attending_parent, l.event_date,
+    coalesce(l.c_age, date_diff('day', """ + DATE_SQL.format(x="cl.b.dob") + """, l.event_date) / 365.2425)
+      AS event_age,
+    cl.b.site AS site,
+    CASE cl.b.gender WHEN '1' THEN 'M' WHEN '2' THEN 'F' ELSE cl.b.gender END AS sex
+  FROM linked0 l LEFT JOIN child_lookup cl ON l.subject = cl.subject
+),
+pins AS (
+  SELECT DISTINCT upper(trim(split_part(PIN, '_', 1))) || '_' || upper(trim(substr(PIN, strpos(PIN, '_') + 1))) AS pin
+  FROM toolbox_scores WHERE strpos(PIN, '_') > 0
+),
+family AS (
+  SELECT l.*,
+    CASE WHEN EXISTS (SELECT 1 FROM pins WHERE pin = l.subject || '_' || l.redcap_event) THEN 'YES'
+         WHEN l.redcap_event NOT IN ('V1', 'V2', 'V3') THEN 'NE' ELSE 'NO' END AS child_status,
+    CASE WHEN EXISTS (SELECT 1 FROM pins WHERE pin = upper(l.attending_parent) || '_' || l.redcap_event) THEN 'YES'
+         WHEN l.redcap_event NOT IN ('V1', 'V2', 'V3') THEN 'NE' ELSE 'NO' END AS parent_status
+  FROM linked l
+),
+penn_keys AS (
+  SELECT DISTINCT trim(subid) AS subject, trim(assessment) AS event FROM penn
+  WHERE NOT coalesce(p_unusable = 1, false) AND NOT coalesce(CC = '_CC', false)
+),
+child_penn AS (
+  SELECT s.*,
+    CASE WHEN EXISTS (SELECT 1 FROM penn_keys k WHERE k.subject = s.subject AND k.event = s.redcap_event)
+         THEN 'YES' ELSE 'NO' END AS p0
+  FROM child_spine s
+),
+child_penn1 AS (
+  SELECT *, CASE WHEN p0 = 'NO' AND event_age < 8 THEN 'NE AGE' ELSE p0 END AS p1 FROM child_penn
+),
+child_penn2 AS (
+  SELECT *, CASE WHEN redcap_event NOT IN ('V1', 'V2', 'V3') THEN 'NE' ELSE p1 END AS p2 FROM child_penn1
+),
+child_penn3 AS (
+  SELECT *, CASE WHEN coalesce(trim(misscat_9) = '1' AND trim(misscog_2) = '1', false)
+                 THEN CASE p2 WHEN 'NO' THEN 'NE PM' WHEN 'YES' THEN 'YES BUT' ELSE p2 END
+                 ELSE p2 END AS penn_status FROM child_penn2
+)
+"""
+
+LINK_PARENT_CHILD_SQL = "WITH " + LINK_CTE + """
+SELECT subject, redcap_event, link, attending_parent, event_date, event_age, site, sex FROM linked
+"""
+
+FAMILY_TOOLBOX_STATUS_SQL = "WITH " + LINK_CTE + """
+SELECT subject, redcap_event, link, attending_parent, child_status, parent_status FROM family
+"""
+
+FAMILY_RELEASABLE_PINS_SQL = "WITH " + LINK_CTE + """,
+cand AS (
+  SELECT subject || '_' || redcap_event AS PIN, 'child' AS role FROM family
+  WHERE child_status IN ('YES', 'YES BUT') AND trim(subject) <> '' AND trim(redcap_event) <> ''
+  UNION ALL
+  SELECT upper(attending_parent) || '_' || redcap_event, 'parent' FROM family
+  WHERE parent_status IN ('YES', 'YES BUT') AND trim(attending_parent) <> '' AND trim(redcap_event) <> ''
+)
+SELECT PIN, min(role) AS role FROM cand WHERE PIN IS NOT NULL GROUP BY PIN
+"""
+
+CHILD_PENN_STATUS_SQL = "WITH " + LINK_CTE + """
+SELECT REDCap_id, subject, redcap_event, site, event_age, penn_status AS status FROM child_penn3
+"""
+
+CHILD_MISSINGNESS_SQL = "WITH " + LINK_CTE + """,
+both_rows AS (
+  SELECT site, 'toolbox' AS instrument, event_date, child_status AS status FROM family
+  UNION ALL SELECT site, 'penn', event_date, penn_status FROM child_penn3
+),
+counted AS (
+  SELECT site, instrument, count(*) FILTER (WHERE status NOT IN ('NE', 'NE AGE')) AS total,
+         count(*) FILTER (WHERE status = 'NO') AS missing
+  FROM both_rows
+  WHERE abs(date_diff('day', DATE '2022-02-04', event_date)) > 14 AND site IS NOT NULL
+  GROUP BY site, instrument
+)
+SELECT site, instrument, total, missing,
+       CASE WHEN missing = 0 OR total = 0 THEN 0.0 ELSE round_even(100.0 * missing / total, 1) END AS pct_missing
+FROM counted
+"""
+
+COLLAPSE_RACE_SQL = """
+WITH t AS (
+  SELECT id, child_id,
+    [coalesce(trim(p_c_race___10) = '1', false), coalesce(trim(p_c_race___11) = '1', false),
+     coalesce(trim(p_c_race___12) = '1', false), coalesce(trim(p_c_race___14) = '1', false),
+     coalesce(trim(p_c_race___18) = '1', false), coalesce(trim(p_c_race___25) = '1', false)] AS box,
+    coalesce(trim(p_c_race___99) = '1', false) AS unknown
+  FROM parent_records WHERE redcap_event_name = 'visit_1_arm_1'
+), n AS (
+  SELECT *, list_sum([CASE WHEN b THEN 1 ELSE 0 END FOR b IN box]) AS ticks FROM t
+)
+SELECT id AS REDCap_id, child_id,
+  CASE WHEN ticks = 1 THEN [10, 11, 12, 14, 18, 25][list_position(box, true)]
+       WHEN ticks >= 2 THEN 6 WHEN unknown THEN 99 END::INTEGER AS race_code,
+  ticks::INTEGER AS ticks
+FROM n
+"""
+
+NORMALIZE_HEIGHT_SQL = """
+SELECT id, redcap_event_name, height AS height_raw,
+  replace(replace(trim(replace(height, '"', ''''), ''''), ' ', ''), '''', '"') AS height
+FROM child_records WHERE height IS NOT NULL AND trim(height) <> ''
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from curata.plans import adult
+from curata.plans import adult, family
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
 CASES = [
@@ -28,3 +28,22 @@ CASES = [
 def test_job_matches_sql(spark, folder, name, job, sql):
     base = data_dir(folder)
     assert_same_rows(job(spark, base), duck_for(base), sql)
+
+
+FAMILY_CASES = [
+    ("child_spine", family.child_spine, family.CHILD_SPINE_SQL),
+    ("link_parent_child", family.link_parent_child, family.LINK_PARENT_CHILD_SQL),
+    ("family_toolbox_status", family.family_toolbox_status, family.FAMILY_TOOLBOX_STATUS_SQL),
+    ("family_releasable_pins", family.family_releasable_pins, family.FAMILY_RELEASABLE_PINS_SQL),
+    ("child_penn_status", family.child_penn_status, family.CHILD_PENN_STATUS_SQL),
+    ("child_missingness_report", family.child_missingness_report, family.CHILD_MISSINGNESS_SQL),
+    ("collapse_race_checkboxes", family.collapse_race_checkboxes, family.COLLAPSE_RACE_SQL),
+    ("normalize_height", family.normalize_heights, family.NORMALIZE_HEIGHT_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", FAMILY_CASES, ids=[c[0] for c in FAMILY_CASES])
+def test_family_job_matches_sql(spark, folder, name, job, sql):
+    base = data_dir(folder)
+    assert_same_rows(job(spark, base), duck_for(base), sql)
