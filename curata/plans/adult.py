@@ -556,3 +556,143 @@ WITH pairs AS (
 SELECT adult_id, dev_id, count(*) OVER (PARTITION BY adult_id) AS partners FROM pairs
 WHERE adult_id IS NOT NULL AND dev_id IS NOT NULL
 """
+
+_PIN_SUBJECT = "upper(trim(split_part(PIN, '_', 1)))"
+_PIN_EVENT = "upper(trim(CASE WHEN strpos(PIN, '_') > 0 THEN substr(PIN, strpos(PIN, '_') + 1) END))"
+_FINISHED = """(CASE WHEN DateFinished IS NULL OR contains(DateFinished, '####') OR contains(DateFinished, '2929')
+    OR trim(DateFinished) = '' THEN NULL
+  ELSE coalesce(try_strptime(trim(regexp_replace(DateFinished, ' +', ' ', 'g')), '%Y-%m-%d %H:%M:%S'),
+                try_strptime(trim(regexp_replace(DateFinished, ' +', ' ', 'g')), '%m/%d/%y %H:%M'),
+                try_strptime(trim(regexp_replace(DateFinished, ' +', ' ', 'g')), '%m/%d/%Y %H:%M:%S')) END)"""
+
+FLAG_IMAGING_SQL = "WITH " + ADULT_SPINE_CTE + """,
+best AS (
+  SELECT trim(Subject) AS subject, split_part(mr_id, '_', 2) AS event, arg_min(Project, mr_id) AS project
+  FROM imaging_sessions GROUP BY ALL
+)
+SELECT a.REDCap_id, a.sub_event, a.subject, a.redcap_event,
+  CASE WHEN b.subject IS NOT NULL THEN b.project WHEN a.redcap_event = 'V2' THEN 'Behavioral Only' END AS IntraDB
+FROM adult_spine a LEFT JOIN best b ON a.subject = b.subject AND a.redcap_event = b.event
+"""
+
+ALIGN_TO_SPINE_SQL = "WITH " + ADULT_SPINE_CTE + """,
+keys AS (SELECT DISTINCT subject, redcap_event FROM adult_spine WHERE redcap_event IN ('V1', 'V2', 'CR')),
+d AS (SELECT DISTINCT * FROM penn WHERE NOT coalesce(p_unusable = 1, false) AND NOT coalesce(CC = '_CC', false))
+SELECT k.subject, k.redcap_event, d.age, d.pmat_cr, d.pvrt_cr, d.er40_rtcr
+FROM keys k LEFT JOIN d ON trim(d.subid) = k.subject AND trim(d.assessment) = k.redcap_event
+"""
+
+FLAGGED_RECORDS_SQL = """
+WITH b AS (SELECT DISTINCT id, subject_id, age FROM adult_records WHERE redcap_event_name = 'visit_1_arm_1')
+SELECT id AS REDCap_id, subject_id, trim(split_part(subject_id, '_', 1)) AS subject,
+       trim(substr(subject_id, strpos(subject_id, '_') + 1)) AS flag, TRY_CAST(trim(age) AS DOUBLE) AS age
+FROM b WHERE strpos(subject_id, '_') > 0
+"""
+
+DEIDENTIFY_SQL = "WITH " + ADULT_SPINE_CTE + """,
+m AS (
+  SELECT *, floor(12 * (year(event_date) - year(dob)) + (month(event_date) - month(dob))
+                  + (day(event_date) - day(dob)) / 31.0)::INTEGER AS months
+  FROM adult_spine
+)
+SELECT REDCap_id, sub_event, subject, date_trunc('quarter', event_date - INTERVAL 1 DAY)::DATE AS event_quarter,
+       CASE WHEN months > 1260 THEN months - 63 ELSE months END AS age_months,
+       CASE WHEN event_age > 90 THEN 90.0 ELSE event_age END AS age_top
+FROM m
+"""
+
+SESSION_DAY_OFFSETS_SQL = "WITH " + ADULT_SPINE_CTE + """,
+v AS (SELECT subject, redcap_event, min(event_date) AS d FROM adult_spine WHERE event_date IS NOT NULL GROUP BY ALL),
+s AS (SELECT PIN, Inst, DateFinished, """ + _PIN_SUBJECT + " AS ps, " + _PIN_EVENT + " AS pe, " + _FINISHED + """ AS fin
+      FROM toolbox_scores)
+SELECT PIN, Inst, DateFinished, floor(date_diff('second', d::TIMESTAMP, fin) / 86400.0)::INTEGER AS days
+FROM s JOIN v ON s.ps = v.subject AND s.pe = v.redcap_event
+"""
+
+EXCLUDE_KEYS_SQL = "WITH " + ADULT_SPINE_CTE + """,
+hdr AS (
+  SELECT reviewer, min(line) FILTER (WHERE trim(subject_id) = 'Subject ID') AS h FROM exclusion_list GROUP BY reviewer
+),
+x AS (
+  SELECT upper(trim(e.subject_id)) AS subject,
+         CASE WHEN e.Event IS NULL OR trim(e.Event) = '' THEN NULL ELSE upper(trim(e.Event)) END AS event
+  FROM exclusion_list e JOIN hdr ON e.reviewer = hdr.reviewer
+  WHERE e.reviewer = 'list_a' AND e.line > hdr.h AND NOT (e.subject_id IS NULL OR trim(e.subject_id) = '')
+)
+SELECT REDCap_id, sub_event, subject, redcap_event, event_date FROM adult_spine a
+WHERE NOT EXISTS (SELECT 1 FROM x WHERE x.event IS NULL AND x.subject = upper(trim(a.subject)))
+  AND NOT EXISTS (SELECT 1 FROM x WHERE x.event IS NOT NULL AND x.subject = upper(trim(a.subject))
+                  AND x.event = a.redcap_event)
+"""
+
+DESCRIBE_EVENT_GAPS_SQL = "WITH " + ADULT_SPINE_CTE + """,
+offsets AS (
+  SELECT subject,
+         date_diff('day', min(event_date) FILTER (WHERE redcap_event = 'V1'),
+                   min(event_date) FILTER (WHERE redcap_event = 'V2')) AS days_to_v2,
+         date_diff('day', min(event_date) FILTER (WHERE redcap_event = 'V1'),
+                   min(event_date) FILTER (WHERE redcap_event = 'CR')) AS days_to_cr
+  FROM adult_spine GROUP BY subject HAVING bool_or(redcap_event = 'V1')
+),
+long AS (
+  SELECT 'days_to_v2' AS measure, days_to_v2::DOUBLE AS v FROM offsets
+  UNION ALL SELECT 'days_to_cr', days_to_cr::DOUBLE FROM offsets
+),
+stats AS (
+  SELECT measure, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS sd, min(v) AS min, max(v) AS max,
+         quantile_cont(v, 0.05) AS p5, quantile_cont(v, 0.10) AS p10, quantile_cont(v, 0.25) AS p25,
+         quantile_cont(v, 0.50) AS p50, quantile_cont(v, 0.75) AS p75, quantile_cont(v, 0.90) AS p90,
+         quantile_cont(v, 0.95) AS p95
+  FROM long WHERE v IS NOT NULL GROUP BY measure
+)
+SELECT m.measure, coalesce(s.n, 0) AS n, s.mean, s.sd, s.min, s.max, s.p5, s.p10, s.p25, s.p50, s.p75, s.p90, s.p95
+FROM (VALUES ('days_to_v2'), ('days_to_cr')) m(measure) LEFT JOIN stats s USING (measure)
+"""
+
+ADULT_DOUBLE_STATUS_SQL = "WITH " + ADULT_STATUS_CTE + """,
+pairs AS (
+  SELECT DISTINCT
+    CASE WHEN contains(trim(subject_id2), 'ADL') THEN trim(subject_id2)
+         WHEN contains(trim(subject_id1), 'ADL') THEN trim(subject_id1) END AS adult_id,
+    CASE WHEN contains(trim(subject_id2), 'DEV') THEN trim(subject_id2)
+         WHEN contains(trim(subject_id1), 'DEV') THEN trim(subject_id1) END AS dev_id
+  FROM aliases WHERE NOT coalesce(contains(lower(Notes), 'not the same person'), false)
+),
+dk AS (
+  SELECT DISTINCT p.adult_id, k.event FROM pairs p JOIN tb_keys k ON k.subject = p.dev_id
+  WHERE p.adult_id IS NOT NULL AND p.dev_id IS NOT NULL
+),
+d AS (
+  SELECT s.*, EXISTS (SELECT 1 FROM dk WHERE dk.adult_id = s.subject AND dk.event = s.redcap_event) AS dbl
+  FROM statuses s
+)
+SELECT REDCap_id, sub_event, subject,
+  CASE WHEN dbl THEN CASE toolbox_status WHEN 'NO' THEN 'SEE DOUBLE' WHEN 'YES' THEN 'YES BUT' ELSE toolbox_status END
+       ELSE toolbox_status END AS status, dbl AS double
+FROM d
+"""
+
+BORROW_EVENT_SQL = "WITH " + ADULT_STATUS_CTE + """,
+sc AS (SELECT """ + _PIN_SUBJECT + " AS subject, " + _PIN_EVENT + """ AS event, Inst, DateFinished, TScore
+       FROM toolbox_scores),
+ptr AS (SELECT DISTINCT subject, substr(toolbox_status, 5) AS e FROM statuses
+        WHERE redcap_event = 'CR' AND toolbox_status IN ('SEE V1', 'SEE V2'))
+SELECT * FROM sc WHERE event = 'CR'
+UNION ALL SELECT sc.* FROM sc WHERE EXISTS (SELECT 1 FROM ptr WHERE ptr.subject = sc.subject AND ptr.e = sc.event)
+"""
+
+RELEASE_PENN_SQL = "WITH " + ADULT_SPINE_CTE + """,
+p AS (SELECT DISTINCT * FROM penn WHERE NOT coalesce(p_unusable = 1, false) AND NOT coalesce(CC = '_CC', false)
+      AND coalesce(contains(subid, 'ADL'), false))
+SELECT trim(subid) AS subject, trim(assessment) AS redcap_event, p.* FROM p
+WHERE EXISTS (SELECT 1 FROM adult_spine a WHERE a.subject = trim(p.subid) AND a.redcap_event = trim(p.assessment))
+"""
+
+RELEASE_ADULT_RECORDS_SQL = "WITH " + ADULT_SPINE_CTE + """,
+keys AS (SELECT DISTINCT REDCap_id, redcap_event, subject FROM adult_spine)
+SELECT k.subject, k.redcap_event, r.* FROM adult_records r JOIN keys k ON r.id = k.REDCap_id AND k.redcap_event =
+  CASE r.redcap_event_name WHEN 'visit_1_arm_1' THEN 'V1' WHEN 'follow_up_1_arm_1' THEN 'F1'
+    WHEN 'visit_2_arm_1' THEN 'V2' WHEN 'visit_3_arm_1' THEN 'V3' WHEN 'follow_up_2_arm_1' THEN 'F2'
+    WHEN 'follow_up_3_arm_1' THEN 'F3' WHEN 'actigraphy_arm_1' THEN 'A' WHEN 'covid_arm_1' THEN 'Covid'
+    WHEN 'covid_remote_arm_1' THEN 'CR' END
+"""

@@ -417,3 +417,15 @@ SELECT id, redcap_event_name, height AS height_raw,
   replace(replace(trim(replace(height, '"', ''''), ''''), ' ', ''), '''', '"') AS height
 FROM child_records WHERE height IS NOT NULL AND trim(height) <> ''
 """
+
+COVERAGE_BY_AGE_SQL = "WITH " + LINK_CTE + """,
+img AS (SELECT DISTINCT trim(Subject) AS s, split_part(mr_id, '_', 2) AS e FROM imaging_sessions),
+f AS (
+  SELECT family.*, EXISTS (SELECT 1 FROM img WHERE img.s = family.subject AND img.e = family.redcap_event) AS imaged,
+         (child_status = 'YES' OR parent_status = 'YES') AS covered
+  FROM family WHERE event_age IS NOT NULL
+)
+SELECT floor(event_age)::INTEGER AS age_year, count(*) AS visits, count(*) FILTER (WHERE covered) AS covered,
+       count(*) FILTER (WHERE imaged) AS imaged_visits, count(*) FILTER (WHERE imaged AND covered) AS imaged_covered
+FROM f GROUP BY 1
+"""

@@ -103,3 +103,35 @@ def audit_migration(spark: SparkSession, base: str) -> DataFrame:
     return audit(old, new, d.filter(F.col("version") == "old"), d.filter(F.col("version") == "new"),
                  run_dir(spark, "audit_migration"))
 
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests as an
+# independent statement of what the migration reports return.
+
+DIFF_KEYS_SQL = """
+SELECT id, redcap_event_name, 'dropped' AS change FROM (
+  SELECT id, redcap_event_name FROM adult_records EXCEPT SELECT id, redcap_event_name FROM migrated_records)
+UNION ALL
+SELECT id, redcap_event_name, 'added' FROM (
+  SELECT id, redcap_event_name FROM migrated_records EXCEPT SELECT id, redcap_event_name FROM adult_records)
+"""
+
+_DICT_SIDE = """
+  SELECT DISTINCT ON (trim(field_name)) trim(field_name) AS f, form_name, section_header, field_type, field_note,
+         select_choices_or_calculations, branching_logic, field_annotation
+  FROM dictionary WHERE version = '{v}'
+"""
+_TRIMMED = ("form_name", "section_header", "field_type", "field_note")
+_SQUASHED = ("select_choices_or_calculations", "branching_logic", "field_annotation")
+
+DIFF_DICTIONARIES_SQL = ("WITH o AS (" + _DICT_SIDE.format(v="old") + "), n AS (" + _DICT_SIDE.format(v="new") + ")\n"
+                         "SELECT f AS field, 'only_old' AS attribute, NULL AS old_value, NULL AS new_value "
+                         "FROM o WHERE f NOT IN (SELECT f FROM n)\n"
+                         "UNION ALL SELECT f, 'only_new', NULL, NULL FROM n WHERE f NOT IN (SELECT f FROM o)\n"
+                         + "".join(
+                             f"UNION ALL SELECT o.f, '{a}', o.{a}, n.{a} FROM o JOIN n USING (f) "
+                             f"WHERE trim(coalesce(o.{a}, '')) <> trim(coalesce(n.{a}, ''))\n" for a in _TRIMMED)
+                         + "".join(
+                             f"UNION ALL SELECT o.f, '{a}', o.{a}, n.{a} FROM o JOIN n USING (f) "
+                             f"WHERE regexp_replace(coalesce(o.{a}, ''), '\\s+', '', 'g') "
+                             f"<> regexp_replace(coalesce(n.{a}, ''), '\\s+', '', 'g')\n" for a in _SQUASHED))

@@ -148,3 +148,46 @@ def build_topic_extract(spark: SparkSession, base: str) -> DataFrame:
 def merge_ksads_supplement(spark: SparkSession, base: str) -> DataFrame:
     """Interviews with mood supplements merged into their regular rows."""
     return merged_ksads(Tables(spark, base))
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests as an
+# independent statement of what the curated-battery jobs return.
+
+USABLE_PENN_SQL = "NOT coalesce(p_unusable = 1, false) AND NOT coalesce(CC = '_CC', false)"
+
+GROUP_NONNULL_COUNTS_SQL = """
+SELECT assessment, count(*) AS rows, count(subid) AS subid, count(p_unusable) AS p_unusable, count(CC) AS CC,
+       count(age) AS age, count(pmat_cr) AS pmat_cr, count(pvrt_cr) AS pvrt_cr, count(er40_rtcr) AS er40_rtcr,
+       count(notes) AS notes
+FROM penn WHERE assessment IS NOT NULL GROUP BY assessment
+"""
+
+PENN_SUPERSEDE_SQL = """
+SELECT trim(subid) AS subject, trim(assessment) AS event, count(*) AS rows,
+       count(*) FILTER (WHERE coalesce(CC = '_CC', false)) AS corrected,
+       count(*) FILTER (WHERE coalesce(p_unusable = 1, false)) AS unusable,
+       count(*) FILTER (WHERE NOT coalesce(CC = '_CC', false) AND NOT coalesce(p_unusable = 1, false)) AS usable
+FROM penn GROUP BY ALL
+HAVING count(*) FILTER (WHERE coalesce(CC = '_CC', false) OR coalesce(p_unusable = 1, false)) > 0
+"""
+
+WRITE_BY_COHORT_SQL = f"""
+SELECT CASE WHEN contains(subid, 'ADL') THEN 'adult' WHEN contains(subid, 'DEV') THEN 'dev' ELSE 'other' END AS cohort,
+       count(*) AS rows, count(DISTINCT trim(subid)) AS subjects
+FROM penn WHERE {USABLE_PENN_SQL} GROUP BY 1
+"""
+
+LAND_RECORD_EXPORTS_SQL = """
+WITH src AS (
+  SELECT 'adult' AS source, id, redcap_event_name FROM adult_records
+  UNION ALL SELECT 'child', id, redcap_event_name FROM child_records
+  UNION ALL SELECT 'parent', id, redcap_event_name FROM parent_records
+), marked AS (
+  SELECT *, (id IS NULL OR trim(id) = '' OR redcap_event_name IS NULL OR trim(redcap_event_name) = ''
+             OR count(*) OVER (PARTITION BY source, id, redcap_event_name) > 1) AS bad
+  FROM src
+)
+SELECT source, count(*) AS rows, count(*) FILTER (WHERE NOT bad) AS landed, count(*) FILTER (WHERE bad) AS quarantined,
+       count(DISTINCT id) FILTER (WHERE NOT bad) AS records
+FROM marked GROUP BY source
+"""

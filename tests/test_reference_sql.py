@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from curata.plans import adult, family
+from curata.plans import adult, exclusions, family, migration, records, release, toolbox
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
 CASES = [
@@ -47,3 +47,42 @@ FAMILY_CASES = [
 def test_family_job_matches_sql(spark, folder, name, job, sql):
     base = data_dir(folder)
     assert_same_rows(job(spark, base), duck_for(base), sql)
+
+
+MORE_CASES = [
+    ("flag_imaging", adult.flag_imaging, adult.FLAG_IMAGING_SQL),
+    ("align_to_spine", adult.align_to_spine, adult.ALIGN_TO_SPINE_SQL),
+    ("flagged_records", adult.flagged_records, adult.FLAGGED_RECORDS_SQL),
+    ("deidentify_inventory", adult.deidentify_inventory, adult.DEIDENTIFY_SQL),
+    ("session_day_offsets", adult.session_day_offsets, adult.SESSION_DAY_OFFSETS_SQL),
+    ("exclude_keys", adult.exclude_keys, adult.EXCLUDE_KEYS_SQL),
+    ("describe_event_gaps", adult.describe_event_gaps, adult.DESCRIBE_EVENT_GAPS_SQL),
+    ("adult_double_status", adult.adult_double_status, adult.ADULT_DOUBLE_STATUS_SQL),
+    ("borrow_event", toolbox.borrow_event, adult.BORROW_EVENT_SQL),
+    ("release_penn", release.release_penn, adult.RELEASE_PENN_SQL),
+    ("release_adult_records", release.release_adult_records, adult.RELEASE_ADULT_RECORDS_SQL),
+    ("coverage_by_age", family.coverage_by_age, family.COVERAGE_BY_AGE_SQL),
+    ("parse_finish_times", toolbox.parse_finish_times, toolbox.PARSE_FINISH_TIMES_SQL),
+    ("normalize_toolbox_sessions", toolbox.normalize_toolbox_sessions, toolbox.NORMALIZE_SESSIONS_SQL),
+    ("find_duplicate_keys", toolbox.find_duplicate_keys, toolbox.FIND_DUPLICATE_KEYS_SQL),
+    ("instrument_value_counts", toolbox.instrument_value_counts, toolbox.INSTRUMENT_VALUE_COUNTS_SQL),
+    ("reconcile_raw_with_scores", toolbox.reconcile_raw_with_scores, toolbox.RECONCILE_RAW_SQL),
+    ("pool_site_files", toolbox.pool_site_files, toolbox.POOL_SITE_FILES_SQL),
+    ("group_nonnull_counts", records.group_nonnull_counts, records.GROUP_NONNULL_COUNTS_SQL),
+    ("penn_supersede_check", records.penn_supersede_check, records.PENN_SUPERSEDE_SQL),
+    ("write_by_cohort", records.write_by_cohort, records.WRITE_BY_COHORT_SQL),
+    ("land_record_exports", records.land_record_exports, records.LAND_RECORD_EXPORTS_SQL),
+    ("read_exclusion_sheets", exclusions.read_exclusion_sheets, exclusions.READ_EXCLUSION_SHEETS_SQL),
+    ("exclusion_reason_crosstab", exclusions.exclusion_reason_crosstab, exclusions.EXCLUSION_REASON_CROSSTAB_SQL),
+    ("reconcile_exclusions", exclusions.reconcile_exclusions, exclusions.RECONCILE_EXCLUSIONS_SQL),
+    ("build_exclusion_universe", exclusions.build_exclusion_universe, exclusions.EXCLUSION_UNIVERSE_SQL),
+    ("diff_keys", migration.diff_keys, migration.DIFF_KEYS_SQL),
+    ("diff_dictionaries", migration.diff_dictionaries, migration.DIFF_DICTIONARIES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", MORE_CASES, ids=[c[0] for c in MORE_CASES])
+def test_more_jobs_match_sql(spark, folder, name, job, sql):
+    base = data_dir(folder)
+    assert_same_rows(job(spark, base), duck_for(base), sql)
