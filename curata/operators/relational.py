@@ -3,15 +3,30 @@ merged statuses."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """The first row per key under ``order`` (give a total order for a
-    deterministic pick)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+def first_per_key(df: DataFrame, keys: list[str], order: list[str], ascending: bool = True) -> DataFrame:
+    """The first row per key when rows are ordered by ``order`` (ascending or
+    descending), nulls last in both directions; remaining ties go to the
+    smallest row.
+
+    Written as one ``min``/``max`` over a struct of the ordering values and the
+    row, so Spark combines each key map-side before the shuffle and a hot key
+    never lands whole in one task.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    if ascending:
+        rank = [F.col(c).isNull() for c in order] + [F.col(c) for c in order]
+        pick = F.min(F.struct(*[r.alias(f"_o{i}") for i, r in enumerate(rank)],
+                              F.struct(*[F.col(c) for c in rest]).alias("_row")))
+    else:
+        rank = [F.col(c).isNotNull() for c in order] + [F.col(c) for c in order]
+        pick = F.max(F.struct(*[r.alias(f"_o{i}") for i, r in enumerate(rank)],
+                              F.struct(*[F.col(c) for c in rest]).alias("_row")))
+    g = df.groupBy(*keys).agg(pick.alias("_p"))
+    return g.select(*keys, *[F.col("_p._row")[c].alias(c) for c in rest]).select(*df.columns)
 
 
 def days_from_baseline(df: DataFrame, subject: str = "subject", date: str = "event_date",

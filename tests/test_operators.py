@@ -156,3 +156,12 @@ def test_merge_by_key_is_idempotent(spark):
     assert got == [("k1", "YES", True, "update"), ("k2", "YES", False, "keep"), ("k3", "NO", True, "insert")]
     again = REL.merge_by_key(merged.drop("changed", "_action"), batch, ["k"], ["status"])
     assert all(not r["changed"] for r in again.collect())
+
+
+def test_first_and_last_per_key_nulls_last(spark):
+    df = spark.createDataFrame([("k", 3, "c"), ("k", None, "n"), ("k", 1, "a"), ("j", None, "z")],
+                               "key string, age int, tag string")
+    first = {r["key"]: r["tag"] for r in REL.first_per_key(df, ["key"], ["age"]).collect()}
+    last = {r["key"]: r["tag"] for r in REL.first_per_key(df, ["key"], ["age"], ascending=False).collect()}
+    assert first == {"k": "a", "j": "z"}
+    assert last == {"k": "c", "j": "z"}
