@@ -77,7 +77,7 @@ def _long(df: DataFrame, report: Column | str) -> DataFrame:
 def audit(old: DataFrame, new: DataFrame, dict_old: DataFrame, dict_new: DataFrame, out_dir: str | None = None
           ) -> DataFrame:
     """All difference reports as one long table; with ``out_dir`` each report
-    is also written as its own table there."""
+    is also written as its own table there (folders ``table=<report>``)."""
     spark = old.sparkSession
     schema = D.diff_schema(old, new)
     parts = {
@@ -88,12 +88,15 @@ def audit(old: DataFrame, new: DataFrame, dict_old: DataFrame, dict_new: DataFra
         "notes": _long(D.diff_notes(old, new, KEYS), "notes"),
         "dictionary": _long(D.diff_dictionaries(dict_old, dict_new), "dictionary"),
     }
-    if out_dir is not None:
-        parts = {k: write_and_read(spark, v, f"{out_dir}/{k}") for k, v in parts.items()}
     out = None
-    for v in parts.values():
+    for name, v in parts.items():
+        v = v.withColumn("table", F.lit(name))
         out = v if out is None else out.unionByName(v)
-    return out
+    if out_dir is None:
+        return out.drop("table")
+    # One job writes every report; each lands in its own folder table=<name>.
+    written = write_and_read(spark, out, out_dir, partition_by=["table"])
+    return written.select(*REPORT_COLS)
 
 
 def audit_migration(spark: SparkSession, base: str) -> DataFrame:
