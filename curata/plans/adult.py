@@ -310,9 +310,39 @@ def exclude_keys(spark: SparkSession, base: str, reviewer: str = "list_a") -> Da
                                                             "event_date")
 
 
+# Remote-visit summary parts that stand for each battery (checkbox codes).
+REMOTE_PARTS = {"penn": (3, 4), "q": (5,), "toolbox": (6, 7, 8, 9)}
+REMOTE_SUMMARY_FIELDS = ("covid_remote_complete", "covid_remote_summary_complete", "covid_summary_rt_test") + tuple(
+    f"covid_summary_rt_pt___{k}" for k in range(1, 10))
+
+
+def remote_summary_rules(battery: str) -> list[S.Rule]:
+    """Remote-visit summary rules for one battery, applied after the visit
+    rules: a remote visit done in test mode 1 with none of the battery's parts
+    ticked is permanently missing; with a part ticked, mode 2 files the data
+    under V1 and mode 3 under V2. Completion code 2 means complete."""
+    cr_no = F.col("redcap_event") == "CR"
+    summary_done = F.trim(F.col("covid_remote_summary_complete")) == "2"
+    both_done = summary_done & (F.trim(F.col("covid_remote_complete")) == "2")
+    mode = F.trim(F.col("covid_summary_rt_test"))
+    ticked = F.lit(False)
+    for k in REMOTE_PARTS[battery]:
+        ticked = ticked | F.coalesce(F.trim(F.col(f"covid_summary_rt_pt___{k}")) == "1", F.lit(False))
+    registered = F.trim(F.col("register")) == "9"
+    rules = []
+    if battery in ("penn", "q"):
+        rules += S.recode_status(cr_no & both_done & (mode == "1") & ~ticked, S.NO, "NE PM")
+    rules += S.recode_status(cr_no & registered & summary_done & ticked & (mode == "2"), S.NO, "SEE V1")
+    rules += S.recode_status(cr_no & registered & summary_done & ticked & (mode == "3"), S.NO, "SEE V2")
+    if battery in ("penn", "toolbox"):
+        rules += S.recode_status(cr_no & registered & summary_done & (mode == "1") & ~ticked, S.NO, "NE PM")
+    return rules
+
+
 def build_inventory(t: Tables, reviewer: str = "list_a") -> DataFrame:
     """The adult inventory before export: spine less excluded subject-events,
-    tablet status (with dual-enrollee waivers), Penn status, imaging label,
+    tablet status (with remote-summary rules and dual-enrollee waivers), Penn
+    status (with the same remote-summary rules), imaging label,
     alias link, days from the first visit, shareable dates and ages, and the
     visit PIN (blank for non-visits)."""
     from curata.functions import age_months, quarter_before, shift_outlier
@@ -322,13 +352,15 @@ def build_inventory(t: Tables, reviewer: str = "list_a") -> DataFrame:
     from curata.operators.patches import sweep_not_expected
     from curata.operators.relational import days_from_baseline as dfb
     from curata.operators.relational import exclude_keys as xk
-    sp = spine_with(t.adult_records, ("misscat___7",))
+    sp = spine_with(t.adult_records, ("misscat___7",) + REMOTE_SUMMARY_FIELDS)
     sheets = read_exclusion_sheets(t.exclusion_list).filter(F.col("reviewer") == reviewer)
     sp = xk(sp, sheets.select("subject", F.when(F.col("event_given"), F.col("event")).alias("event")))
     crosswalk = ac(t.aliases)
-    tb = double_status_of(toolbox_status_of(sp, t.toolbox_scores), t.toolbox_scores, crosswalk)
+    tb = S.apply_rules(toolbox_status_of(sp, t.toolbox_scores), remote_summary_rules("toolbox"))
+    tb = double_status_of(tb, t.toolbox_scores, crosswalk)
     tb = tb.withColumnRenamed("status", "Curated_TLBX").drop("double")
-    inv = penn_status_of(tb, t.penn).withColumnRenamed("status", "Curated_Penn")
+    inv = S.apply_rules(penn_status_of(tb, t.penn), remote_summary_rules("penn")).withColumnRenamed("status",
+                                                                                                   "Curated_Penn")
     inv = fi(inv, t.imaging_sessions)
     alias = crosswalk.groupBy(F.col("adult_id").alias("_a")).agg(F.min("dev_id").alias("dev_alias"))
     inv = inv.join(alias, inv["subject"] == alias["_a"], "left").drop("_a")
