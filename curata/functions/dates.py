@@ -64,8 +64,12 @@ def age_months(date: Column | str, dob: Column | str) -> Column:
 
 
 def day_diff(later: Column | str, earlier: Column | str) -> Column:
-    """Elapsed days, floored: one hour before midnight of ``earlier`` is -1."""
-    secs = F.unix_timestamp(_col(later).cast("timestamp")) - F.unix_timestamp(_col(earlier).cast("timestamp"))
+    """Elapsed days, floored: one hour before midnight of ``earlier`` is -1.
+
+    Both sides are compared as wall-clock times (``timestamp_ntz``), so the
+    session time zone and daylight-saving changes do not move the result.
+    """
+    secs = F.timestamp_diff("SECOND", _col(earlier).cast("timestamp_ntz"), _col(later).cast("timestamp_ntz"))
     return F.floor(secs / 86400).cast("int")
 
 
