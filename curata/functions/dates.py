@@ -35,16 +35,36 @@ def parse_date(c: Column | str, layout: str = "yyyy-MM-dd") -> Column:
     return F.try_to_date(null_sentinels(c), layout)
 
 
+# Finish-time layouts as patterns over (month, day, year, hour, minute, second);
+# two-digit years are 20yy and a layout without seconds has second 0.
+_LAYOUT_PATTERNS = {
+    "yyyy-MM-dd HH:mm:ss": (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", ("y", "m", "d", "H", "M", "S")),
+    "M/d/yy H:mm": (r"^(\d{1,2})/(\d{1,2})/(\d{2}) (\d{1,2}):(\d{2})$", ("m", "d", "yy", "H", "M")),
+    "M/d/yyyy H:mm:ss": (r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})$", ("m", "d", "y", "H", "M", "S")),
+}
+
+
+def _parse_layout(text: Column, layout: str) -> Column:
+    pattern, parts = _LAYOUT_PATTERNS[layout]
+    got = {name: F.regexp_extract(text, pattern, i + 1) for i, name in enumerate(parts)}
+    year = got["y"].cast("int") if "y" in got else F.lit(2000) + got["yy"].cast("int")
+    second = got["S"].cast("int") if "S" in got else F.lit(0)
+    ts = F.try_make_timestamp_ntz(year, got["m"].cast("int"), got["d"].cast("int"), got["H"].cast("int"),
+                                  got["M"].cast("int"), second)
+    return F.when(text.rlike(pattern), ts)
+
+
 def parse_datetime(c: Column | str, layouts=FINISH_TIME_LAYOUTS, sentinels=DATE_SENTINELS) -> Column:
     """Parse mixed-layout text as ``timestamp_ntz``.
 
     Runs of spaces collapse to one and outer spaces go; sentinels and anything
-    matching no layout give null. ``'3/5/19 9:07'`` and ``'3/5/2019  09:07:00'``
-    both give 2019-03-05 09:07:00.
+    matching no layout (or naming an impossible date) give null. ``'3/5/19
+    9:07'`` and ``'3/5/2019  09:07:00'`` both give 2019-03-05 09:07:00. The
+    fields are read per layout and assembled as a wall-clock time, so the
+    session time zone never shifts a value.
     """
     text = F.trim(F.regexp_replace(null_sentinels(c, sentinels), " +", " "))
-    parsed = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in layouts]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    return F.coalesce(*[_parse_layout(text, fmt) for fmt in layouts])
 
 
 def age_years(date: Column | str, dob: Column | str) -> Column:
