@@ -179,15 +179,33 @@ def normalize_heights(spark: SparkSession, base: str) -> DataFrame:
                     normalize_height(F.col("height")).alias("height"))
 
 
-def build_family_inventory(spark: SparkSession, base: str, snapshot_date: str = AS_OF) -> DataFrame:
-    """The developmental inventory: linked child-parent visits with tablet
-    statuses for both, the child's Penn status, imaging label, days from the
-    first visit and shareable dates and ages, written as a dated snapshot."""
+def interview_keys(t: Tables, respondent: str) -> DataFrame:
+    """Distinct ``(subject, event)`` of usable merged interviews given by one
+    respondent type (``Child`` or ``Parent``)."""
+    from curata.functions import pin_parts
+    from curata.plans.records import merged_ksads
+    k = merged_ksads(t).filter(~F.coalesce(F.trim(F.col("k_unusable")) == "1", F.lit(False))
+                               & (F.col("patienttype") == respondent))
+    subject, event = pin_parts(F.col("patientid"))
+    return k.select(subject.alias("subject"), event.alias("event")).distinct()
+
+
+def build_family_inventory(spark: SparkSession, base: str, snapshot_date: str = AS_OF,
+                           reviewer: str = "list_a") -> DataFrame:
+    """The developmental inventory: linked child-parent visits less the
+    reviewer's excluded subject-events, with tablet statuses for child and
+    attending parent, the child's Penn status, interview statuses by child and
+    by parent, the attending parent's adult ID when they are also enrolled as
+    an adult, imaging label, days from the first visit and shareable dates and
+    ages, written as full and slim dated snapshots."""
     from curata.functions import age_months, quarter_before, shift_outlier, top_code
-    from curata.operators.linkage import flag_imaging
-    from curata.operators.relational import days_from_baseline
+    from curata.operators.exclusions import read_exclusion_sheets
+    from curata.operators.linkage import alias_crosswalk, flag_imaging
+    from curata.operators.relational import days_from_baseline, exclude_keys
     t = Tables(spark, base)
     fam = family_status_frame(t)
+    sheets = read_exclusion_sheets(t.exclusion_list).filter(F.col("reviewer") == reviewer)
+    fam = exclude_keys(fam, sheets.select("subject", F.when(F.col("event_given"), F.col("event")).alias("event")))
     penn = child_penn_frame(t).select(F.col("subject").alias("_ps"), F.col("redcap_event").alias("_pe"),
                                       F.col("status").alias("penn_status"))
     penn = penn.groupBy("_ps", "_pe").agg(F.min("penn_status").alias("penn_status"))
@@ -196,13 +214,22 @@ def build_family_inventory(spark: SparkSession, base: str, snapshot_date: str =
     j = j.withColumn("penn_status", F.coalesce(F.col("penn_status"),
                                                F.when(S.is_in("redcap_event", DEV_VISITS), F.lit(S.NO))
                                                .otherwise(F.lit(S.NE))))
+    on = [("subject", "subject"), ("redcap_event", "event")]
+    j = S.presence_flag(j, interview_keys(t, "Child"), on, col="ksads_child_status")
+    j = S.presence_flag(j, interview_keys(t, "Parent"), on, col="ksads_parent_status")
+    off_visit = S.recode_status(S.not_in("redcap_event", DEV_VISITS), S.NO, S.NE)
+    j = S.apply_rules(S.apply_rules(j, off_visit, "ksads_child_status"), off_visit, "ksads_parent_status")
+    alias = (alias_crosswalk(t.aliases).groupBy(F.col("dev_id").alias("_dev"))
+             .agg(F.min("adult_id").alias("parent_adult_id")))
+    j = j.join(alias, F.upper(F.trim(j["attending_parent"])) == alias["_dev"], "left").drop("_dev")
     j = flag_imaging(j, t.imaging_sessions)
     j = days_from_baseline(j)
     base_dob = child_base(t.child_records).select(F.col("subject").alias("_bs"), F.col("dob").alias("_dob"))
     j = j.join(base_dob, j["subject"] == base_dob["_bs"], "left").drop("_bs")
     inv = j.select(
-        "subject", "redcap_event", "link", "attending_parent", "site", "sex", "event_date", "event_age",
-        "daysfromtime0", "child_status", "parent_status", "penn_status", "IntraDB",
+        "subject", "redcap_event", "link", "attending_parent", "parent_adult_id", "site", "sex", "event_date",
+        "event_age", "daysfromtime0", "child_status", "parent_status", "penn_status", "ksads_child_status",
+        "ksads_parent_status", "IntraDB",
         F.when(S.is_in("redcap_event", DEV_VISITS), make_pin("subject", "redcap_event")).otherwise(F.lit(""))
         .alias("PIN"),
         F.when(S.is_in("redcap_event", DEV_VISITS) & F.col("attending_parent").isNotNull(),
