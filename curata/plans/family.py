@@ -179,15 +179,23 @@ def normalize_heights(spark: SparkSession, base: str) -> DataFrame:
                     normalize_height(F.col("height")).alias("height"))
 
 
-def interview_keys(t: Tables, respondent: str) -> DataFrame:
-    """Distinct ``(subject, event)`` of usable merged interviews given by one
-    respondent type (``Child`` or ``Parent``)."""
+def interview_keys(t: Tables) -> DataFrame:
+    """Per ``(subject, event)``: whether a usable merged interview exists from
+    the child (``ksads_child``) and from the parent (``ksads_parent``).
+
+    Only the ID, respondent type, date and unusable flag are merged: the
+    merge keeps those from the regular row, so the keys equal those of the
+    full merge while the wide item columns are never read.
+    """
     from curata.functions import pin_parts
-    from curata.plans.records import merged_ksads
-    k = merged_ksads(t).filter(~F.coalesce(F.trim(F.col("k_unusable")) == "1", F.lit(False))
-                               & (F.col("patienttype") == respondent))
+    from curata.operators.supplement import merge_supplement
+    narrow = t.ksads.select("patientid", "patienttype", "dateofinterview", "k_unusable")
+    k = merge_supplement(narrow, []).filter(~F.coalesce(F.trim(F.col("k_unusable")) == "1", F.lit(False)))
     subject, event = pin_parts(F.col("patientid"))
-    return k.select(subject.alias("subject"), event.alias("event")).distinct()
+    return (k.select(subject.alias("subject"), event.alias("event"), "patienttype")
+            .groupBy("subject", "event")
+            .agg(F.max(F.col("patienttype") == "Child").alias("ksads_child"),
+                 F.max(F.col("patienttype") == "Parent").alias("ksads_parent")))
 
 
 def build_family_inventory(spark: SparkSession, base: str, snapshot_date: str = AS_OF,
@@ -214,9 +222,12 @@ def build_family_inventory(spark: SparkSession, base: str, snapshot_date: str =
     j = j.withColumn("penn_status", F.coalesce(F.col("penn_status"),
                                                F.when(S.is_in("redcap_event", DEV_VISITS), F.lit(S.NO))
                                                .otherwise(F.lit(S.NE))))
-    on = [("subject", "subject"), ("redcap_event", "event")]
-    j = S.presence_flag(j, interview_keys(t, "Child"), on, col="ksads_child_status")
-    j = S.presence_flag(j, interview_keys(t, "Parent"), on, col="ksads_parent_status")
+    ik = interview_keys(t).select(F.col("subject").alias("_ks"), F.col("event").alias("_ke"), "ksads_child",
+                                  "ksads_parent")
+    j = j.join(ik, (j["subject"] == ik["_ks"]) & (j["redcap_event"] == ik["_ke"]), "left").drop("_ks", "_ke")
+    j = (j.withColumn("ksads_child_status", F.when(F.col("ksads_child"), F.lit(S.YES)).otherwise(F.lit(S.NO)))
+         .withColumn("ksads_parent_status", F.when(F.col("ksads_parent"), F.lit(S.YES)).otherwise(F.lit(S.NO)))
+         .drop("ksads_child", "ksads_parent"))
     off_visit = S.recode_status(S.not_in("redcap_event", DEV_VISITS), S.NO, S.NE)
     j = S.apply_rules(S.apply_rules(j, off_visit, "ksads_child_status"), off_visit, "ksads_parent_status")
     alias = (alias_crosswalk(t.aliases).groupBy(F.col("dev_id").alias("_dev"))
