@@ -43,30 +43,39 @@ def build_session(master: str | None = None, app: str = "curata", conf: dict | N
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any."""
-    set_dir = spark.sparkContext.getCheckpointDir()
-    if set_dir:
-        return set_dir
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    """The shared checkpoint folder the session names, if any.
+
+    The configured folder comes first: it is stable across applications,
+    while the SparkContext's own checkpoint folder gets a fresh subfolder per
+    application, which would hide earlier snapshots from a rerun.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    return spark.sparkContext.getCheckpointDir() or None
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, creating a private one only when unset."""
+    """Return the checkpoint folder, creating a private one only when the
+    session names none (a laptop or a test). The folder is registered with
+    the SparkContext; the static setting itself cannot change at runtime."""
     current = checkpoint_dir(spark)
     if current is None:
         current = tempfile.mkdtemp(prefix="curata-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
     return current
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for tables the jobs write."""
+    """Root folder for tables the jobs write; chosen once per session and
+    remembered in ``curata.output.dir``."""
     configured = spark.conf.get(OUTPUT_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return ensure_checkpoint_dir(spark).rstrip("/") + "/curata-output"
+    root = ensure_checkpoint_dir(spark).rstrip("/") + "/curata-output"
+    spark.conf.set(OUTPUT_CONF, root)
+    return root
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
