@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ from curata.operators import harmonize as H
 from curata.operators import release as RL
 from curata.operators import toolbox as T
 from curata.plans.adult import releasable_pins_of, toolbox_status_of
-from curata.session import output_root, run_dir
-from curata.sources import Tables, publish, write_and_read
+from curata.session import ensure_checkpoint_dir, output_root, run_dir
+from curata.sources import Tables, path_exists, publish, write_and_read
 
 # Adult record fields that identify a person or date a visit; open tiers omit them.
 ADULT_RESTRICTED = ("dob", "psuedo_guid", "v1_date", "v2_date", "v3_date", "v6_startdate", "covid_dt",
@@ -32,11 +33,44 @@ PENN_RESTRICTED = ("test_date", "notes")
 KSADS_RESTRICTED = ("dateofinterview", "additionalinfo")
 
 
-def adult_release_tiers(t: Tables) -> tuple[DataFrame, DataFrame]:
+class ReleaseInputs:
+    """Allow-lists shared by the releases of one run: the adult spine, the
+    releasable adult PINs and the child spine's keys.
+
+    With ``materialize`` each is computed once, on first use, and its lineage
+    cut with a reliable checkpoint in the session's checkpoint folder, so five
+    releases do not rebuild the spines from the raw exports five times.
+    """
+
+    def __init__(self, t: Tables, materialize: bool = False):
+        self.t = t
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        ensure_checkpoint_dir(self.t.spark)
+        return df.checkpoint(eager=True)
+
+    @cached_property
+    def adult_spine(self) -> DataFrame:
+        return self._keep(H.adult_spine(self.t.adult_records))
+
+    @cached_property
+    def adult_pins(self) -> DataFrame:
+        return self._keep(releasable_pins_of(toolbox_status_of(self.adult_spine, self.t.toolbox_scores)))
+
+    @cached_property
+    def child_keys(self) -> DataFrame:
+        return self._keep(H.child_spine(self.t.child_records).select("subject", "redcap_event").distinct())
+
+
+def adult_release_tiers(t: Tables, inputs: ReleaseInputs | None = None) -> tuple[DataFrame, DataFrame]:
     """Adult records whose record and event are in the adult spine."""
+    inputs = inputs or ReleaseInputs(t)
     records = t.adult_records
-    keys = (H.adult_spine(records).select(F.col("REDCap_id").alias("_id"), F.col("redcap_event").alias("_ev"),
-                                          F.col("subject").alias("_subject")).distinct())
+    keys = (inputs.adult_spine.select(F.col("REDCap_id").alias("_id"), F.col("redcap_event").alias("_ev"),
+                                      F.col("subject").alias("_subject")).distinct())
     ev = event_code(records["redcap_event_name"])
     j = records.join(keys, (records["id"] == keys["_id"]) & (ev == keys["_ev"]))
     rel = j.select(F.col("_subject").alias("subject"), F.col("_ev").alias("redcap_event"), *records.columns)
@@ -55,23 +89,19 @@ def _write_tiers(spark, name, restricted, open_tier, partition_by=None) -> DataF
 def release_adult_records(spark: SparkSession, base: str) -> DataFrame:
     """Write both adult record tiers; returns the restricted tier."""
     t = Tables(spark, base)
-    restricted, open_tier = adult_release_tiers(t)
+    inputs = ReleaseInputs(t)
+    restricted, open_tier = adult_release_tiers(t, inputs)
     out = _write_tiers(spark, "release_adult_records", restricted, open_tier)
-    spine = H.adult_spine(t.adult_records)
-    RL.check_keys_allowed(out, spine, [("id", "REDCap_id"), ("redcap_event", "redcap_event")])
+    RL.check_keys_allowed(out, inputs.adult_spine, [("id", "REDCap_id"), ("redcap_event", "redcap_event")])
     return out
 
 
-def adult_releasable(t: Tables) -> DataFrame:
-    return releasable_pins_of(toolbox_status_of(H.adult_spine(t.adult_records), t.toolbox_scores))
-
-
-def scores_release_tiers(t: Tables) -> tuple[DataFrame, DataFrame]:
+def scores_release_tiers(t: Tables, inputs: ReleaseInputs | None = None) -> tuple[DataFrame, DataFrame]:
     """Tablet scores of releasable adult PINs, instrument names fixed.
 
     Upload times are published as session-zone timestamps (UTC in the
     recommended session), whatever the landed files store."""
-    pins = adult_releasable(t).select(F.col("PIN").alias("_pin"))
+    pins = (inputs or ReleaseInputs(t)).adult_pins.select(F.col("PIN").alias("_pin"))
     s = t.toolbox_scores.withColumn("norm_pin", norm_pin(F.col("PIN")))
     s = T.fix_instruments(s.join(pins, s["norm_pin"] == pins["_pin"], "left_semi"))
     cols = [F.col(c).cast("timestamp").alias(c) if c == "upload_ts" else F.col(c) for c in t.toolbox_scores.columns]
@@ -82,15 +112,16 @@ def scores_release_tiers(t: Tables) -> tuple[DataFrame, DataFrame]:
 def release_toolbox_scores(spark: SparkSession, base: str) -> DataFrame:
     """Write both tablet-score tiers; returns the restricted tier."""
     t = Tables(spark, base)
-    restricted, open_tier = scores_release_tiers(t)
+    inputs = ReleaseInputs(t)
+    restricted, open_tier = scores_release_tiers(t, inputs)
     out = _write_tiers(spark, "release_toolbox_scores", restricted, open_tier)
-    RL.check_keys_allowed(out, adult_releasable(t), [("norm_pin", "PIN")])
+    RL.check_keys_allowed(out, inputs.adult_pins, [("norm_pin", "PIN")])
     return out
 
 
-def raw_release_tiers(t: Tables) -> tuple[DataFrame, DataFrame]:
+def raw_release_tiers(t: Tables, inputs: ReleaseInputs | None = None) -> tuple[DataFrame, DataFrame]:
     """Every item row of releasable adult sessions, unchanged."""
-    pins = adult_releasable(t).select(F.col("PIN").alias("_pin"))
+    pins = (inputs or ReleaseInputs(t)).adult_pins.select(F.col("PIN").alias("_pin"))
     r = t.toolbox_raw.withColumn("norm_pin", norm_pin(F.col("PIN")))
     rel = r.join(pins, r["norm_pin"] == pins["_pin"], "left_semi").select("norm_pin", *t.toolbox_raw.columns)
     return RL.split_tiers(rel, list(RAW_RESTRICTED))
@@ -104,12 +135,13 @@ def release_toolbox_raw(spark: SparkSession, base: str) -> DataFrame:
     return out.select(*restricted.columns)
 
 
-def penn_release_tiers(t: Tables) -> tuple[DataFrame, DataFrame]:
+def penn_release_tiers(t: Tables, inputs: ReleaseInputs | None = None) -> tuple[DataFrame, DataFrame]:
     """Usable adult battery rows of inventoried subject-events, repeats
     collapsed."""
     p = T.usable_penn(t.penn).filter(F.coalesce(F.col("subid").contains("ADL"), F.lit(False))).distinct()
     p = p.select(F.trim("subid").alias("subject"), F.trim("assessment").alias("redcap_event"), *t.penn.columns)
-    keys = H.adult_spine(t.adult_records).select(F.col("subject").alias("_s"), F.col("redcap_event").alias("_e"))
+    keys = (inputs or ReleaseInputs(t)).adult_spine.select(F.col("subject").alias("_s"),
+                                                           F.col("redcap_event").alias("_e"))
     rel = p.join(keys, (p["subject"] == keys["_s"]) & (p["redcap_event"] == keys["_e"]), "left_semi")
     return RL.split_tiers(rel, list(PENN_RESTRICTED))
 
@@ -120,13 +152,14 @@ def release_penn(spark: SparkSession, base: str) -> DataFrame:
     return _write_tiers(spark, "release_penn", restricted, open_tier)
 
 
-def ksads_release_tiers(t: Tables) -> tuple[DataFrame, DataFrame]:
+def ksads_release_tiers(t: Tables, inputs: ReleaseInputs | None = None) -> tuple[DataFrame, DataFrame]:
     """Merged interviews, unusable ones dropped, of inventoried child visits."""
     from curata.plans.records import merged_ksads
     from curata.functions import pin_parts
     k = merged_ksads(t).filter(~F.coalesce(F.trim(F.col("k_unusable")) == "1", F.lit(False)))
     subject, event = pin_parts(F.col("patientid"))
-    keys = H.child_spine(t.child_records).select(F.upper("subject").alias("_s"), F.col("redcap_event").alias("_e"))
+    keys = (inputs or ReleaseInputs(t)).child_keys.select(F.upper("subject").alias("_s"),
+                                                          F.col("redcap_event").alias("_e"))
     rel = k.join(keys, (subject == keys["_s"]) & (event == F.upper(keys["_e"])), "left_semi")
     return RL.split_tiers(rel, list(KSADS_RESTRICTED))
 
@@ -141,7 +174,7 @@ def release_ksads(spark: SparkSession, base: str) -> DataFrame:
 class Output:
     cohort: str
     instrument: str
-    tiers: Callable[[Tables], tuple[DataFrame, DataFrame]]
+    tiers: Callable[..., tuple[DataFrame, DataFrame]]
     partition_by: tuple[str, ...] = ()
 
 
@@ -166,26 +199,35 @@ def write_snapshots(spark: SparkSession, t: Tables, snapshot_date: str, root: st
     """Publish every tier to ``root/<cohort>/<instrument>/<tier>/<date>``.
 
     Each folder appears atomically when complete; finished folders are
-    skipped on a rerun, and a stop mid-write leaves only a staging folder that
-    the rerun supersedes. The manifest (rows and columns of each output) is
-    computed from the published folders and published beside them.
+    skipped on a rerun (without recomputing anything), and a stop mid-write
+    leaves only a staging folder that the rerun supersedes. The shared
+    allow-lists are computed once per run. The manifest (rows and columns of
+    each output) is computed from the published folders and published beside
+    them.
     """
+    inputs = ReleaseInputs(t, materialize=True)
     parts = []
     for o in outputs:
-        restricted, open_tier = o.tiers(t)
+        built = None
         written_restricted = None
-        for tier, df in (("restricted", restricted), ("open", open_tier)):
+        for i, tier in enumerate(("restricted", "open")):
             path = f"{root}/{o.cohort}/{o.instrument}/{tier}/{snapshot_date}"
-            if written_restricted is not None:
-                df = written_restricted.select(*df.columns)
-            publish(spark, df, path, list(o.partition_by) or None)
-            written = spark.read.schema(df.schema).parquet(path)
+            if path_exists(spark, path):
+                written = spark.read.parquet(path)
+            else:
+                if built is None:
+                    built = o.tiers(t, inputs)
+                df = built[i]
+                if written_restricted is not None:
+                    df = written_restricted.select(*df.columns)
+                publish(spark, df, path, list(o.partition_by) or None)
+                written = spark.read.schema(df.schema).parquet(path)
             if tier == "restricted":
                 written_restricted = written
             parts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(o.cohort).alias("cohort"), F.lit(o.instrument).alias("instrument"), F.lit(tier).alias("tier"),
                 F.lit(snapshot_date).cast("date").alias("snapshot_date"), "rows",
-                F.lit(len(df.columns)).alias("columns")))
+                F.lit(len(written.columns)).alias("columns")))
     manifest = parts[0]
     for p in parts[1:]:
         manifest = manifest.unionByName(p)
