@@ -16,6 +16,7 @@ from curata.functions import event_code, norm_pin
 from curata.operators import harmonize as H
 from curata.operators import release as RL
 from curata.operators import toolbox as T
+from curata.operators.relational import semi_join_checked
 from curata.plans.adult import releasable_pins_of, toolbox_status_of
 from curata.session import ensure_checkpoint_dir, output_root, run_dir
 from curata.sources import Tables, path_exists, publish, write_and_read
@@ -58,7 +59,8 @@ class ReleaseInputs:
 
     @cached_property
     def adult_pins(self) -> DataFrame:
-        return self._keep(releasable_pins_of(toolbox_status_of(self.adult_spine, self.t.toolbox_scores)))
+        return self._keep(releasable_pins_of(toolbox_status_of(self.adult_spine, self.t.toolbox_scores))
+                          .select("PIN"))
 
     @cached_property
     def child_keys(self) -> DataFrame:
@@ -103,7 +105,7 @@ def scores_release_tiers(t: Tables, inputs: ReleaseInputs | None = None) -> tupl
     recommended session), whatever the landed files store."""
     pins = (inputs or ReleaseInputs(t)).adult_pins.select(F.col("PIN").alias("_pin"))
     s = t.toolbox_scores.withColumn("norm_pin", norm_pin(F.col("PIN")))
-    s = T.fix_instruments(s.join(pins, s["norm_pin"] == pins["_pin"], "left_semi"))
+    s = T.fix_instruments(semi_join_checked(s, pins, lambda d, a: d["norm_pin"] == a["_pin"]))
     cols = [F.col(c).cast("timestamp").alias(c) if c == "upload_ts" else F.col(c) for c in t.toolbox_scores.columns]
     rel = s.select("norm_pin", *cols)
     return RL.split_tiers(rel, list(SCORES_RESTRICTED))
@@ -123,7 +125,8 @@ def raw_release_tiers(t: Tables, inputs: ReleaseInputs | None = None) -> tuple[D
     """Every item row of releasable adult sessions, unchanged."""
     pins = (inputs or ReleaseInputs(t)).adult_pins.select(F.col("PIN").alias("_pin"))
     r = t.toolbox_raw.withColumn("norm_pin", norm_pin(F.col("PIN")))
-    rel = r.join(pins, r["norm_pin"] == pins["_pin"], "left_semi").select("norm_pin", *t.toolbox_raw.columns)
+    rel = semi_join_checked(r, pins, lambda d, a: d["norm_pin"] == a["_pin"]).select("norm_pin",
+                                                                                      *t.toolbox_raw.columns)
     return RL.split_tiers(rel, list(RAW_RESTRICTED))
 
 
