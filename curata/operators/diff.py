@@ -86,14 +86,19 @@ def _paired_long(old: DataFrame, new: DataFrame, keys: list[str], cols: list[str
     """``(keys, field, old_value, new_value)`` for every compared cell of keys
     on both sides.
 
-    Each side is unpivoted to narrow cell rows first, made distinct (copies of
-    a row count once) and joined on key and column position, so every
+    Each side is unpivoted to narrow cell rows first, reduced to one value per
+    key and column (copies of a row count once) and joined on key and column
+    position, so every
     operator has a fixed narrow schema and planning stays linear in the
     number of columns, however wide the export. Column names are attached
     after the join from a literal list (bounded by the schema width).
     """
-    o = _cells(old, keys, cols).distinct().withColumnRenamed("value", "old_value")
-    n = _cells(new, keys, cols).distinct().withColumnRenamed("value", "new_value")
+    # One value per key and column: copies of a row carry the same values, so
+    # the aggregate only collapses them. Grouping by (key, column) leaves each
+    # side hash-partitioned exactly as the join needs, so the join adds no
+    # further shuffle.
+    o = _cells(old, keys, cols).groupBy(*keys, "fi").agg(F.min("value").alias("old_value"))
+    n = _cells(new, keys, cols).groupBy(*keys, "fi").agg(F.min("value").alias("new_value"))
     j = o.join(n, keys + ["fi"], "inner")
     names = ", ".join(lit_sql(c) for c in cols)
     return j.selectExpr(*[q(k) for k in keys], f"element_at(array({names}), fi + 1) AS field", "old_value",
