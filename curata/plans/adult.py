@@ -11,8 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.functions import ADULT_VISITS, make_pin
+from curata.functions import (
+    ADULT_VISITS, ETHNIC_CODES, RACE_CODES, SEX_CODES, age_months, day_diff, has_flag, make_pin, parse_datetime,
+    pin_parts, quarter_before, recode, shift_outlier, split_id, to_number, top_code,
+)
+from curata.operators import exclusions as X
 from curata.operators import harmonize as H
+from curata.operators import linkage as L
+from curata.operators import patches as P
+from curata.operators import relational as REL
 from curata.operators import reports as R
 from curata.operators import status as S
 from curata.operators import toolbox as T
@@ -151,15 +158,13 @@ def row_count_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def days_from_baseline(spark: SparkSession, base: str) -> DataFrame:
     """Days since the subject's earliest dated event, per spine row."""
-    from curata.operators.relational import days_from_baseline as dfb
     sp = adult_spine(spark, base)
-    return dfb(sp).select("REDCap_id", "sub_event", "subject", "daysfromtime0")
+    return REL.days_from_baseline(sp).select("REDCap_id", "sub_event", "subject", "daysfromtime0")
 
 
 def deidentify(sp: DataFrame) -> DataFrame:
     """Quarter-coarsened dates, whole-month ages (above 1260 shifted down by
     63) and year ages top-coded at 90."""
-    from curata.functions import age_months, quarter_before, shift_outlier, top_code
     return sp.select("REDCap_id", "sub_event", "subject",
                      quarter_before(F.col("event_date")).alias("event_quarter"),
                      shift_outlier(age_months(F.col("event_date"), F.col("dob"))).cast("int").alias("age_months"),
@@ -174,16 +179,14 @@ def deidentify_inventory(spark: SparkSession, base: str) -> DataFrame:
 def flag_imaging(spark: SparkSession, base: str) -> DataFrame:
     """Imaging project of each adult visit, or ``Behavioral Only`` for an
     unscanned second visit."""
-    from curata.operators.linkage import flag_imaging as fi
     t = Tables(spark, base)
-    return fi(H.adult_spine(t.adult_records), t.imaging_sessions) \
+    return L.flag_imaging(H.adult_spine(t.adult_records), t.imaging_sessions) \
         .select("REDCap_id", "sub_event", "subject", "redcap_event", "IntraDB")
 
 
 def recode_demographics(spark: SparkSession, base: str) -> DataFrame:
     """Baseline sex, race and ethnicity codes as labels; unmapped values pass
     through."""
-    from curata.functions import ETHNIC_CODES, RACE_CODES, SEX_CODES, recode
     b = H.baseline_rows(Tables(spark, base).adult_records)
     return b.select(F.col("id").alias("REDCap_id"), "subject_id", "site",
                     recode("gender", SEX_CODES).alias("sex"), recode("racial", RACE_CODES).alias("race"),
@@ -193,7 +196,6 @@ def recode_demographics(spark: SparkSession, base: str) -> DataFrame:
 def flagged_records(spark: SparkSession, base: str) -> DataFrame:
     """Adult records whose baseline ID carries a flag suffix, with the split
     subject and flag and the recorded age."""
-    from curata.functions import has_flag, split_id, to_number
     b = (H.baseline_rows(Tables(spark, base).adult_records)
          .groupBy(F.col("id").alias("REDCap_id"))
          .agg(F.min(F.struct("subject_id", "age")).alias("_b"))
@@ -246,7 +248,6 @@ def approx_event_gap_percentiles(spark: SparkSession, base: str) -> DataFrame:
 
 def session_day_offsets(spark: SparkSession, base: str) -> DataFrame:
     """Floored days between each adult session's visit date and finish time."""
-    from curata.functions import day_diff, parse_datetime, pin_parts
     t = Tables(spark, base)
     visits = (H.adult_spine(t.adult_records).filter(F.col("event_date").isNotNull())
               .groupBy(F.col("subject").alias("_s"), F.col("redcap_event").alias("_e"))
@@ -261,8 +262,7 @@ def session_day_offsets(spark: SparkSession, base: str) -> DataFrame:
 
 def alias_crosswalk(spark: SparkSession, base: str) -> DataFrame:
     """Adult-to-developmental ID crosswalk of dual enrollees."""
-    from curata.operators.linkage import alias_crosswalk as ac
-    return ac(Tables(spark, base).aliases)
+    return L.alias_crosswalk(Tables(spark, base).aliases)
 
 
 def double_status_of(status: DataFrame, scores: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -279,10 +279,9 @@ def double_status_of(status: DataFrame, scores: DataFrame, crosswalk: DataFrame)
 
 def adult_double_status(spark: SparkSession, base: str) -> DataFrame:
     """Adult tablet statuses pointed to the person's other ID when needed."""
-    from curata.operators.linkage import alias_crosswalk as ac
     t = Tables(spark, base)
     st = adult_toolbox_status(spark, base)
-    return double_status_of(st, t.toolbox_scores, ac(t.aliases)) \
+    return double_status_of(st, t.toolbox_scores, L.alias_crosswalk(t.aliases)) \
         .select("REDCap_id", "sub_event", "subject", "status", "double")
 
 
@@ -301,12 +300,10 @@ def align_to_spine(spark: SparkSession, base: str) -> DataFrame:
 
 def exclude_keys(spark: SparkSession, base: str, reviewer: str = "list_a") -> DataFrame:
     """The adult spine without one reviewer's excluded subjects and events."""
-    from curata.operators.exclusions import read_exclusion_sheets
-    from curata.operators.relational import exclude_keys as xk
     t = Tables(spark, base)
-    sheets = read_exclusion_sheets(t.exclusion_list).filter(F.col("reviewer") == reviewer)
+    sheets = X.read_exclusion_sheets(t.exclusion_list).filter(F.col("reviewer") == reviewer)
     excl = sheets.select("subject", F.when(F.col("event_given"), F.col("event")).alias("event"))
-    return xk(H.adult_spine(t.adult_records), excl).select("REDCap_id", "sub_event", "subject", "redcap_event",
+    return REL.exclude_keys(H.adult_spine(t.adult_records), excl).select("REDCap_id", "sub_event", "subject", "redcap_event",
                                                             "event_date")
 
 
@@ -345,27 +342,20 @@ def build_inventory(t: Tables, reviewer: str = "list_a") -> DataFrame:
     status (with the same remote-summary rules), imaging label,
     alias link, days from the first visit, shareable dates and ages, and the
     visit PIN (blank for non-visits)."""
-    from curata.functions import age_months, quarter_before, shift_outlier
-    from curata.operators.exclusions import read_exclusion_sheets
-    from curata.operators.linkage import alias_crosswalk as ac
-    from curata.operators.linkage import flag_imaging as fi
-    from curata.operators.patches import sweep_not_expected
-    from curata.operators.relational import days_from_baseline as dfb
-    from curata.operators.relational import exclude_keys as xk
     sp = spine_with(t.adult_records, ("misscat___7",) + REMOTE_SUMMARY_FIELDS)
-    sheets = read_exclusion_sheets(t.exclusion_list).filter(F.col("reviewer") == reviewer)
-    sp = xk(sp, sheets.select("subject", F.when(F.col("event_given"), F.col("event")).alias("event")))
-    crosswalk = ac(t.aliases)
+    sheets = X.read_exclusion_sheets(t.exclusion_list).filter(F.col("reviewer") == reviewer)
+    sp = REL.exclude_keys(sp, sheets.select("subject", F.when(F.col("event_given"), F.col("event")).alias("event")))
+    crosswalk = L.alias_crosswalk(t.aliases)
     tb = S.apply_rules(toolbox_status_of(sp, t.toolbox_scores), remote_summary_rules("toolbox"))
     tb = double_status_of(tb, t.toolbox_scores, crosswalk)
     tb = tb.withColumnRenamed("status", "Curated_TLBX").drop("double")
     inv = S.apply_rules(penn_status_of(tb, t.penn), remote_summary_rules("penn")).withColumnRenamed("status",
                                                                                                    "Curated_Penn")
-    inv = fi(inv, t.imaging_sessions)
+    inv = L.flag_imaging(inv, t.imaging_sessions)
     alias = crosswalk.groupBy(F.col("adult_id").alias("_a")).agg(F.min("dev_id").alias("dev_alias"))
     inv = inv.join(alias, inv["subject"] == alias["_a"], "left").drop("_a")
-    inv = dfb(inv)
-    inv = sweep_not_expected(inv, status="Curated_TLBX")
+    inv = REL.days_from_baseline(inv)
+    inv = P.sweep_not_expected(inv, status="Curated_TLBX")
     inv = inv.withColumn("Curated_Penn", F.when(S.not_in("redcap_event", ADULT_VISITS), F.lit(S.NE))
                          .otherwise(F.col("Curated_Penn")))
     return inv.select("REDCap_id", "subject", "redcap_event", "sub_event", "site", "sex", "event_date", "event_age",
@@ -378,7 +368,6 @@ def build_adult_inventory(spark: SparkSession, base: str, snapshot_date: str = A
     """Build the adult inventory and write full and slim dated snapshots; the
     full snapshot is written before ages are top-coded, the slim one without
     exact dates and with ages top-coded at 90."""
-    from curata.functions import top_code
     inv = build_inventory(Tables(spark, base))
     root = run_dir(spark, "build_adult_inventory")
     full = write_and_read(spark, inv, f"{root}/adult/inventory/full/{snapshot_date}")
