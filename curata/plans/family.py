@@ -10,12 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.functions import DEV_VISITS, SEX_CODES, is_blank, make_pin, normalize_height, parse_date, recode, token
+from curata.functions import (
+    DEV_VISITS, SEX_CODES, age_months, is_blank, make_pin, normalize_height, parse_date, pin_parts, quarter_before,
+    recode, shift_outlier, token, top_code,
+)
+from curata.operators import exclusions as X
 from curata.operators import harmonize as H
 from curata.operators import reports as R
 from curata.operators import status as S
 from curata.operators import toolbox as T
+from curata.operators import linkage as L
+from curata.operators import relational as REL
 from curata.operators.linkage import link_parent_child as link
+from curata.operators.supplement import merge_supplement
 from curata.session import run_dir
 from curata.sources import Tables, write_and_read
 
@@ -187,8 +194,6 @@ def interview_keys(t: Tables) -> DataFrame:
     merge keeps those from the regular row, so the keys equal those of the
     full merge while the wide item columns are never read.
     """
-    from curata.functions import pin_parts
-    from curata.operators.supplement import merge_supplement
     narrow = t.ksads.select("patientid", "patienttype", "dateofinterview", "k_unusable")
     k = merge_supplement(narrow, []).filter(~F.coalesce(F.trim(F.col("k_unusable")) == "1", F.lit(False)))
     subject, event = pin_parts(F.col("patientid"))
@@ -206,14 +211,10 @@ def build_family_inventory(spark: SparkSession, base: str, snapshot_date: str =
     by parent, the attending parent's adult ID when they are also enrolled as
     an adult, imaging label, days from the first visit and shareable dates and
     ages, written as full and slim dated snapshots."""
-    from curata.functions import age_months, quarter_before, shift_outlier, top_code
-    from curata.operators.exclusions import read_exclusion_sheets
-    from curata.operators.linkage import alias_crosswalk, flag_imaging
-    from curata.operators.relational import days_from_baseline, exclude_keys
     t = Tables(spark, base)
     fam = family_status_frame(t)
-    sheets = read_exclusion_sheets(t.exclusion_list).filter(F.col("reviewer") == reviewer)
-    fam = exclude_keys(fam, sheets.select("subject", F.when(F.col("event_given"), F.col("event")).alias("event")))
+    sheets = X.read_exclusion_sheets(t.exclusion_list).filter(F.col("reviewer") == reviewer)
+    fam = REL.exclude_keys(fam, sheets.select("subject", F.when(F.col("event_given"), F.col("event")).alias("event")))
     penn = child_penn_frame(t).select(F.col("subject").alias("_ps"), F.col("redcap_event").alias("_pe"),
                                       F.col("status").alias("penn_status"))
     penn = penn.groupBy("_ps", "_pe").agg(F.min("penn_status").alias("penn_status"))
@@ -230,11 +231,11 @@ def build_family_inventory(spark: SparkSession, base: str, snapshot_date: str =
          .drop("ksads_child", "ksads_parent"))
     off_visit = S.recode_status(S.not_in("redcap_event", DEV_VISITS), S.NO, S.NE)
     j = S.apply_rules(S.apply_rules(j, off_visit, "ksads_child_status"), off_visit, "ksads_parent_status")
-    alias = (alias_crosswalk(t.aliases).groupBy(F.col("dev_id").alias("_dev"))
+    alias = (L.alias_crosswalk(t.aliases).groupBy(F.col("dev_id").alias("_dev"))
              .agg(F.min("adult_id").alias("parent_adult_id")))
     j = j.join(alias, F.upper(F.trim(j["attending_parent"])) == alias["_dev"], "left").drop("_dev")
-    j = flag_imaging(j, t.imaging_sessions)
-    j = days_from_baseline(j)
+    j = L.flag_imaging(j, t.imaging_sessions)
+    j = REL.days_from_baseline(j)
     base_dob = child_base(t.child_records).select(F.col("subject").alias("_bs"), F.col("dob").alias("_dob"))
     j = j.join(base_dob, j["subject"] == base_dob["_bs"], "left").drop("_bs")
     inv = j.select(

@@ -12,12 +12,13 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.functions import event_code, norm_pin
+from curata.functions import event_code, norm_pin, pin_parts
 from curata.operators import harmonize as H
 from curata.operators import release as RL
 from curata.operators import toolbox as T
 from curata.operators.relational import semi_join_checked
 from curata.plans.adult import releasable_pins_of, toolbox_status_of
+from curata.plans.records import merged_ksads
 from curata.session import ensure_checkpoint_dir, output_root, run_dir
 from curata.sources import Tables, path_exists, publish, write_and_read
 
@@ -157,8 +158,6 @@ def release_penn(spark: SparkSession, base: str) -> DataFrame:
 
 def ksads_release_tiers(t: Tables, inputs: ReleaseInputs | None = None) -> tuple[DataFrame, DataFrame]:
     """Merged interviews, unusable ones dropped, of inventoried child visits."""
-    from curata.plans.records import merged_ksads
-    from curata.functions import pin_parts
     k = merged_ksads(t).filter(~F.coalesce(F.trim(F.col("k_unusable")) == "1", F.lit(False)))
     subject, event = pin_parts(F.col("patientid"))
     keys = (inputs or ReleaseInputs(t)).child_keys.select(F.upper("subject").alias("_s"),
