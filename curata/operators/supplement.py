@@ -2,7 +2,7 @@
 
 A supplement repeats one module of a wide interview (mood items) under a
 variant of the regular ID. Both are keyed by the normalised ID and respondent
-type, so the merge is one keyed full outer join, not a positional alignment.
+type, so the merge is a keyed join, not a positional alignment.
 """
 
 from __future__ import annotations
@@ -35,7 +35,13 @@ def merge_supplement(df: DataFrame, replace: list[str], id_col: str = "patientid
                                              F.struct(*[F.col(f"`{c}`") for c in cols]).alias("_r"))
     sup = (base.filter(F.col("_sup"))
            .groupBy("_key", type_col).agg(F.min(F.struct(*[F.col(f"`{c}`") for c in cols])).alias("_s")))
-    j = reg.join(sup, ["_key", type_col], "full")
+    # At most one supplement per key: a left join keeps every regular row (and
+    # lets adaptive execution split a key with very many regular copies), and
+    # an anti-join adds the supplements that have no regular partner.
+    matched = reg.join(sup, ["_key", type_col], "left")
+    alone = (sup.join(reg.select("_key", type_col).distinct(), ["_key", type_col], "left_anti")
+             .withColumn("_r", F.lit(None).cast(reg.schema["_r"].dataType)))
+    j = matched.unionByName(alone)
     has_r, has_s = F.col("_r").isNotNull(), F.col("_s").isNotNull()
     replace_set = set(replace) - set(keep)
     out = []
