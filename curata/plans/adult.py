@@ -717,3 +717,11 @@ SELECT k.subject, k.redcap_event, r.* FROM adult_records r JOIN keys k ON r.id =
     WHEN 'follow_up_3_arm_1' THEN 'F3' WHEN 'actigraphy_arm_1' THEN 'A' WHEN 'covid_arm_1' THEN 'Covid'
     WHEN 'covid_remote_arm_1' THEN 'CR' END
 """
+
+ROW_COUNT_AUDIT_SQL = "WITH " + ADULT_SPINE_CTE + """
+SELECT 1 AS seq, 'export' AS stage, (SELECT count(*) FROM adult_records) AS rows
+UNION ALL SELECT 2, 'identified', (SELECT count(*) FROM adult_ident)
+UNION ALL SELECT 3, 'sub_events', (SELECT count(*) FROM adult_ident)
+  + (SELECT count(*) FROM adult_ident WHERE redcap_event_name = 'covid_arm_1' AND coalesce(contains(visit8, '8'), false))
+UNION ALL SELECT 4, 'non_empty', (SELECT count(*) FROM adult_spine)
+"""

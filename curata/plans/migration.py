@@ -138,3 +138,58 @@ DIFF_DICTIONARIES_SQL = ("WITH o AS (" + _DICT_SIDE.format(v="old") + "), n AS (
                              f"UNION ALL SELECT o.f, '{a}', o.{a}, n.{a} FROM o JOIN n USING (f) "
                              f"WHERE regexp_replace(coalesce(o.{a}, ''), '\\s+', '', 'g') "
                              f"<> regexp_replace(coalesce(n.{a}, ''), '\\s+', '', 'g')\n" for a in _SQUASHED))
+
+DIFF_SCHEMA_SQL = """
+WITH o AS (SELECT column_name FROM information_schema.columns WHERE table_name = 'adult_records'),
+n AS (SELECT column_name FROM information_schema.columns WHERE table_name = 'migrated_records'),
+c AS (SELECT (SELECT count(*) FROM adult_records) AS old_rows, (SELECT count(*) FROM migrated_records) AS new_rows)
+SELECT o.column_name AS field, 'old_only' AS side, c.old_rows, c.new_rows FROM o, c
+WHERE o.column_name NOT IN (SELECT column_name FROM n)
+UNION ALL
+SELECT n.column_name, 'new_only', c.old_rows, c.new_rows FROM n, c
+WHERE n.column_name NOT IN (SELECT column_name FROM o)
+"""
+
+_CELLS_CTE = """
+o AS (
+  SELECT id, redcap_event_name, field, min(v) AS old_value
+  FROM (FROM adult_records UNPIVOT INCLUDE NULLS (v FOR field IN (COLUMNS(* EXCLUDE (id, redcap_event_name)))))
+  GROUP BY ALL
+),
+n AS (
+  SELECT id, redcap_event_name, field, min(v) AS new_value
+  FROM (FROM migrated_records UNPIVOT INCLUDE NULLS (v FOR field IN (COLUMNS(* EXCLUDE (id, redcap_event_name)))))
+  GROUP BY ALL
+),
+j AS (
+  SELECT o.id, o.redcap_event_name, o.field, o.old_value, n.new_value,
+         (contains(lower(o.field), 'note') OR contains(lower(o.field), 'other') OR contains(lower(o.field), 'des')
+          OR contains(lower(o.field), 'satisf')) AS is_notes
+  FROM o JOIN n ON o.id = n.id AND o.redcap_event_name = n.redcap_event_name AND o.field = n.field
+)
+"""
+
+DIFF_CELLS_SQL = "WITH " + _CELLS_CTE + """,
+c AS (
+  SELECT *, regexp_replace(regexp_replace(old_value, '[\\r\\n]', '', 'g'), '^\\s+|\\s+$', '', 'g') AS co,
+         regexp_replace(regexp_replace(new_value, '[\\r\\n]', '', 'g'), '^\\s+|\\s+$', '', 'g') AS cn,
+         field IN ('age', 'age_v2', 'age_v3', 'age_v6') AS floored
+  FROM j WHERE NOT is_notes AND NOT contains(field, 'complete')
+),
+x AS (SELECT *, TRY_CAST(co AS DOUBLE) AS xo, TRY_CAST(cn AS DOUBLE) AS xn FROM c)
+SELECT id, redcap_event_name, field, old_value, new_value FROM x
+WHERE CASE
+  WHEN (co IS NULL OR co = '') AND (cn IS NULL OR cn = '') THEN false
+  WHEN (co IS NULL OR co = '') OR (cn IS NULL OR cn = '') THEN true
+  WHEN xo IS NOT NULL AND xn IS NOT NULL AND NOT isnan(xo) AND NOT isnan(xn) THEN
+    CASE WHEN floored THEN floor(round_even(xo * 10, 0) / 10) <> floor(round_even(xn * 10, 0) / 10)
+         ELSE xo <> xn END
+  ELSE co <> cn END
+"""
+
+DIFF_NOTES_SQL = "WITH " + _CELLS_CTE + """
+SELECT id, redcap_event_name, field, old_value, new_value FROM j
+WHERE is_notes
+  AND coalesce(regexp_replace(regexp_replace(old_value, '[\\r\\n]', '', 'g'), '^[ \\t]+|[ \\t]+$', '', 'g'), '')
+   <> coalesce(regexp_replace(regexp_replace(new_value, '[\\r\\n]', '', 'g'), '^[ \\t]+|[ \\t]+$', '', 'g'), '')
+"""

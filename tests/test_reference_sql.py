@@ -20,6 +20,7 @@ CASES = [
     ("recode_demographics", adult.recode_demographics, adult.RECODE_DEMOGRAPHICS_SQL),
     ("days_from_baseline", adult.days_from_baseline, adult.DAYS_FROM_BASELINE_SQL),
     ("alias_crosswalk", adult.alias_crosswalk, adult.ALIAS_CROSSWALK_SQL),
+    ("row_count_audit", adult.row_count_audit, adult.ROW_COUNT_AUDIT_SQL),
 ]
 
 
@@ -78,6 +79,9 @@ MORE_CASES = [
     ("build_exclusion_universe", exclusions.build_exclusion_universe, exclusions.EXCLUSION_UNIVERSE_SQL),
     ("diff_keys", migration.diff_keys, migration.DIFF_KEYS_SQL),
     ("diff_dictionaries", migration.diff_dictionaries, migration.DIFF_DICTIONARIES_SQL),
+    ("diff_schema", migration.diff_schema, migration.DIFF_SCHEMA_SQL),
+    ("diff_cells", migration.diff_cells, migration.DIFF_CELLS_SQL),
+    ("diff_notes_fields", migration.diff_notes_fields, migration.DIFF_NOTES_SQL),
 ]
 
 
