@@ -193,3 +193,13 @@ WHERE is_notes
   AND coalesce(regexp_replace(regexp_replace(old_value, '[\\r\\n]', '', 'g'), '^[ \\t]+|[ \\t]+$', '', 'g'), '')
    <> coalesce(regexp_replace(regexp_replace(new_value, '[\\r\\n]', '', 'g'), '^[ \\t]+|[ \\t]+$', '', 'g'), '')
 """
+
+AUDIT_MIGRATION_SQL = (
+    "SELECT 'schema' AS report, NULL::VARCHAR AS id, NULL::VARCHAR AS redcap_event_name, field, "
+    "NULL::VARCHAR AS attribute, CASE WHEN side = 'old_only' THEN 'present' END AS old_value, "
+    "CASE WHEN side = 'new_only' THEN 'present' END AS new_value FROM (" + DIFF_SCHEMA_SQL + ")\n"
+    "UNION ALL SELECT change, id, redcap_event_name, NULL, NULL, NULL, NULL FROM (" + DIFF_KEYS_SQL + ")\n"
+    "UNION ALL SELECT 'cells', id, redcap_event_name, field, NULL, old_value, new_value FROM (" + DIFF_CELLS_SQL + ")\n"
+    "UNION ALL SELECT 'notes', id, redcap_event_name, field, NULL, old_value, new_value FROM (" + DIFF_NOTES_SQL + ")\n"
+    "UNION ALL SELECT 'dictionary', NULL, NULL, field, attribute, old_value, new_value FROM ("
+    + DIFF_DICTIONARIES_SQL + ")\n")

@@ -191,3 +191,13 @@ SELECT source, count(*) AS rows, count(*) FILTER (WHERE NOT bad) AS landed, coun
        count(DISTINCT id) FILTER (WHERE NOT bad) AS records
 FROM marked GROUP BY source
 """
+
+SUBSET_DICTIONARY_SQL = """
+WITH cols AS (SELECT column_name AS c FROM information_schema.columns WHERE table_name = 'adult_records'),
+present AS (SELECT c AS name FROM cols UNION SELECT split_part(c, '___', 1) FROM cols WHERE contains(c, '___')),
+d AS (SELECT DISTINCT ON (field_name) * FROM dictionary WHERE version = 'old')
+SELECT field_name AS field, form_name AS form, field_type FROM d
+WHERE (coalesce(contains(lower(form_name), 'covid'), false) OR coalesce(contains(field_name, 'rt_moca'), false))
+  AND NOT coalesce(contains(lower(form_name), 'register'), false)
+  AND field_name IN (SELECT name FROM present)
+"""

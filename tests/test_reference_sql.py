@@ -82,6 +82,11 @@ MORE_CASES = [
     ("diff_schema", migration.diff_schema, migration.DIFF_SCHEMA_SQL),
     ("diff_cells", migration.diff_cells, migration.DIFF_CELLS_SQL),
     ("diff_notes_fields", migration.diff_notes_fields, migration.DIFF_NOTES_SQL),
+    ("audit_migration", migration.audit_migration, migration.AUDIT_MIGRATION_SQL),
+    ("subset_dictionary", records.subset_dictionary, records.SUBSET_DICTIONARY_SQL),
+    ("find_orphan_sessions", toolbox.find_orphan_sessions, toolbox.FIND_ORPHAN_SESSIONS_SQL),
+    ("release_toolbox_scores", release.release_toolbox_scores, toolbox.RELEASE_TOOLBOX_SCORES_SQL),
+    ("release_toolbox_raw", release.release_toolbox_raw, toolbox.RELEASE_TOOLBOX_RAW_SQL),
 ]
 
 
