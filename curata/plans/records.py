@@ -201,3 +201,38 @@ WHERE (coalesce(contains(lower(form_name), 'covid'), false) OR coalesce(contains
   AND NOT coalesce(contains(lower(form_name), 'register'), false)
   AND field_name IN (SELECT name FROM present)
 """
+
+# Mood items of the interview, the columns a supplement replaces.
+_MOOD_ITEMS = [f"ks_mood_{i:03d}" for i in range(1, 41)]
+
+MERGED_KSADS_CTE = """
+k_base AS (
+  SELECT *, substr(replace(replace(replace(upper(patientid), 'MOOD', ''), ' ', ''), '-', '_'), 1, 13) AS _key,
+         coalesce(contains(upper(patientid), 'MOOD'), false) AS _sup
+  FROM ksads
+),
+k_reg AS (SELECT * FROM k_base WHERE NOT _sup),
+k_sup AS (
+  SELECT * FROM k_base WHERE _sup
+  QUALIFY row_number() OVER (PARTITION BY _key, patienttype ORDER BY patientid) = 1
+),
+merged AS (
+  SELECT r.* EXCLUDE (_key, _sup) REPLACE (""" + ", ".join(
+    f"CASE WHEN s._key IS NOT NULL THEN s.{c} ELSE r.{c} END AS {c}" for c in _MOOD_ITEMS) + """),
+         CASE WHEN s._key IS NOT NULL THEN 'merged' ELSE 'regular' END AS merge_source
+  FROM k_reg r LEFT JOIN k_sup s ON r._key = s._key AND r.patienttype = s.patienttype
+  UNION ALL BY NAME
+  SELECT s.* EXCLUDE (_key, _sup) REPLACE (s._key AS patientid), 'supplement' AS merge_source
+  FROM k_sup s
+  WHERE NOT EXISTS (SELECT 1 FROM k_reg r WHERE r._key = s._key AND r.patienttype = s.patienttype)
+)
+"""
+
+MERGE_KSADS_SUPPLEMENT_SQL = "WITH " + MERGED_KSADS_CTE + "SELECT * FROM merged"
+
+COUNT_BLANK_CELLS_SQL = "WITH " + MERGED_KSADS_CTE + """
+SELECT (SELECT count(*) FROM ksads) AS rows_before,
+       (SELECT sum(len(list_filter([*COLUMNS('^ks_')], lambda x: x = ''))) FROM ksads)::BIGINT AS blanks_before,
+       (SELECT count(*) FROM merged) AS rows_after,
+       (SELECT sum(len(list_filter([*COLUMNS('^ks_')], lambda x: x = ''))) FROM merged)::BIGINT AS blanks_after
+"""

@@ -18,7 +18,8 @@ from curata.operators import release as RL
 from curata.operators import toolbox as T
 from curata.operators.relational import semi_join_checked
 from curata.plans.adult import releasable_pins_of, toolbox_status_of
-from curata.plans.records import merged_ksads
+from curata.plans.family import CHILD_SPINE_CTE
+from curata.plans.records import MERGED_KSADS_CTE, merged_ksads
 from curata.session import ensure_checkpoint_dir, output_root, run_dir
 from curata.sources import Tables, path_exists, publish, write_and_read
 
@@ -241,3 +242,15 @@ def write_snapshots(spark: SparkSession, t: Tables, snapshot_date: str, root: st
 def write_dated_snapshot(spark: SparkSession, base: str, snapshot_date: str = "2022-02-04") -> DataFrame:
     """Dated snapshot folders of every release tier, with their manifest."""
     return write_snapshots(spark, Tables(spark, base), snapshot_date, snapshot_root(spark, base))
+
+
+# Reference SQL (DuckDB): the interview release, on the same merge as above.
+
+RELEASE_KSADS_SQL = "WITH " + CHILD_SPINE_CTE + "," + MERGED_KSADS_CTE + """
+SELECT m.* FROM merged m
+WHERE NOT coalesce(trim(m.k_unusable) = '1', false)
+  AND EXISTS (SELECT 1 FROM child_spine c
+              WHERE upper(c.subject) = upper(trim(split_part(m.patientid, '_', 1)))
+                AND upper(c.redcap_event) = upper(trim(CASE WHEN strpos(m.patientid, '_') > 0
+                                                            THEN substr(m.patientid, strpos(m.patientid, '_') + 1) END)))
+"""

@@ -87,6 +87,9 @@ MORE_CASES = [
     ("find_orphan_sessions", toolbox.find_orphan_sessions, toolbox.FIND_ORPHAN_SESSIONS_SQL),
     ("release_toolbox_scores", release.release_toolbox_scores, toolbox.RELEASE_TOOLBOX_SCORES_SQL),
     ("release_toolbox_raw", release.release_toolbox_raw, toolbox.RELEASE_TOOLBOX_RAW_SQL),
+    ("merge_ksads_supplement", records.merge_ksads_supplement, records.MERGE_KSADS_SUPPLEMENT_SQL),
+    ("count_blank_cells", records.count_blank_cells, records.COUNT_BLANK_CELLS_SQL),
+    ("release_ksads", release.release_ksads, release.RELEASE_KSADS_SQL),
 ]
 
 
