@@ -10,6 +10,7 @@ from curata.operators import harmonize as H
 from curata.operators import reports as R
 from curata.operators import toolbox as T
 from curata.operators.supplement import merge_supplement
+from curata.plans.adult import ADULT_SPINE_CTE as H_SPINE_CTE
 from curata.plans.adult import describe_event_gaps, visit_timing_cohorts
 from curata.session import run_dir
 from curata.sources import Tables, write_and_read, write_table
@@ -236,3 +237,16 @@ SELECT (SELECT count(*) FROM ksads) AS rows_before,
        (SELECT count(*) FROM merged) AS rows_after,
        (SELECT sum(len(list_filter([*COLUMNS('^ks_')], lambda x: x = ''))) FROM merged)::BIGINT AS blanks_after
 """
+
+# Topic fields of this export, in export order.
+_TOPIC_COLUMNS = (["covid_dt", "bt_covid_dt", "rt_covid_dt", "covid_complete", "covid_2_complete",
+                   "covid_remote_complete", "covid_remote_summary_complete"]
+                  + [f"covid_summary_rt_pt___{i}" for i in range(1, 10)] + ["covid_summary_rt_test", "rt_moca_score"])
+
+BUILD_TOPIC_EXTRACT_SQL = "WITH " + H_SPINE_CTE + """,
+keys AS (SELECT DISTINCT REDCap_id, redcap_event, subject FROM adult_spine)
+SELECT r.id, r.redcap_event_name, k.subject, """ + ", ".join(f"r.{c}" for c in _TOPIC_COLUMNS) + """
+FROM adult_records r JOIN keys k ON r.id = k.REDCap_id
+  AND k.redcap_event = CASE r.redcap_event_name WHEN 'covid_arm_1' THEN 'Covid' WHEN 'covid_remote_arm_1' THEN 'CR' END
+WHERE r.redcap_event_name IN ('covid_arm_1', 'covid_remote_arm_1')
+"""

@@ -17,9 +17,10 @@ from curata.operators import harmonize as H
 from curata.operators import release as RL
 from curata.operators import toolbox as T
 from curata.operators.relational import semi_join_checked
-from curata.plans.adult import releasable_pins_of, toolbox_status_of
+from curata.plans.adult import RELEASE_ADULT_RECORDS_SQL, RELEASE_PENN_SQL, releasable_pins_of, toolbox_status_of
 from curata.plans.family import CHILD_SPINE_CTE
 from curata.plans.records import MERGED_KSADS_CTE, merged_ksads
+from curata.plans.toolbox import RELEASE_TOOLBOX_RAW_SQL, RELEASE_TOOLBOX_SCORES_SQL
 from curata.session import ensure_checkpoint_dir, output_root, run_dir
 from curata.sources import Tables, path_exists, publish, write_and_read
 
@@ -254,3 +255,24 @@ WHERE NOT coalesce(trim(m.k_unusable) = '1', false)
                 AND upper(c.redcap_event) = upper(trim(CASE WHEN strpos(m.patientid, '_') > 0
                                                             THEN substr(m.patientid, strpos(m.patientid, '_') + 1) END)))
 """
+
+
+def _manifest_row(cohort: str, instrument: str, tier: str, sql: str, columns: int) -> str:
+    return (f"SELECT '{cohort}' AS cohort, '{instrument}' AS instrument, '{tier}' AS tier, "
+            f"DATE '2022-02-04' AS snapshot_date, (SELECT count(*) FROM ({sql})) AS rows, {columns} AS columns")
+
+
+# Manifest of a snapshot dated 2022-02-04: rows of each release statement and
+# each tier's column count (open tiers drop the restricted fields).
+WRITE_DATED_SNAPSHOT_SQL = "\nUNION ALL ".join([
+    _manifest_row("adult", "records", "restricted", RELEASE_ADULT_RECORDS_SQL, 51),
+    _manifest_row("adult", "records", "open", RELEASE_ADULT_RECORDS_SQL, 51 - len(ADULT_RESTRICTED)),
+    _manifest_row("adult", "toolbox_scores", "restricted", RELEASE_TOOLBOX_SCORES_SQL, 15),
+    _manifest_row("adult", "toolbox_scores", "open", RELEASE_TOOLBOX_SCORES_SQL, 15 - len(SCORES_RESTRICTED)),
+    _manifest_row("adult", "toolbox_raw", "restricted", RELEASE_TOOLBOX_RAW_SQL, 10),
+    _manifest_row("adult", "toolbox_raw", "open", RELEASE_TOOLBOX_RAW_SQL, 10 - len(RAW_RESTRICTED)),
+    _manifest_row("adult", "penn", "restricted", RELEASE_PENN_SQL, 13),
+    _manifest_row("adult", "penn", "open", RELEASE_PENN_SQL, 13 - len(PENN_RESTRICTED)),
+    _manifest_row("dev", "ksads", "restricted", RELEASE_KSADS_SQL, 206),
+    _manifest_row("dev", "ksads", "open", RELEASE_KSADS_SQL, 206 - len(KSADS_RESTRICTED)),
+])

@@ -90,6 +90,8 @@ MORE_CASES = [
     ("merge_ksads_supplement", records.merge_ksads_supplement, records.MERGE_KSADS_SUPPLEMENT_SQL),
     ("count_blank_cells", records.count_blank_cells, records.COUNT_BLANK_CELLS_SQL),
     ("release_ksads", release.release_ksads, release.RELEASE_KSADS_SQL),
+    ("build_topic_extract", records.build_topic_extract, records.BUILD_TOPIC_EXTRACT_SQL),
+    ("write_dated_snapshot", release.write_dated_snapshot, release.WRITE_DATED_SNAPSHOT_SQL),
 ]
 
 
