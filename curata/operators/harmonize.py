@@ -16,9 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curata.functions import (
-    SEX_CODES, age_years, has_flag, id_head, is_blank, parse_date, recode, to_number,
-)
+from curata.functions import SEX_CODES, has_flag, id_head, is_blank, parse_date, recode
+from curata.functions.dates import DAYS_PER_YEAR
 
 BASELINE_EVENT = "visit_1_arm_1"
 
@@ -118,6 +117,27 @@ def identify_records(records: DataFrame, fields: list[str], test_tokens=("TEST",
             .filter(F.col("b_present") & ~has_flag(F.col("b_subject_id")) & ~is_test))
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _date_sql(col: str) -> str:
+    """SQL text of ``functions.parse_date``: blank or sentinel text is null."""
+    c = _q(col)
+    return (f"try_to_date(CASE WHEN trim({c}) = '' OR contains({c}, '2929') OR contains({c}, '####') "
+            f"THEN NULL ELSE {c} END, 'yyyy-MM-dd')")
+
+
+def _number_sql(col: str) -> str:
+    """SQL text of ``functions.to_number``: junk and NaN are null."""
+    x = f"try_cast(trim({_q(col)}) AS DOUBLE)"
+    return f"CASE WHEN isnan({x}) THEN NULL ELSE {x} END"
+
+
+def _lit(v) -> str:
+    return "CAST(NULL AS STRING)" if v is None else "'" + str(v).replace("'", "\\'") + "'"
+
+
 def expand_events(df: DataFrame, specs, keep: list[str], dob_col: str | None = "b_dob",
                   event_col: str = "redcap_event_name", keep_unknown: bool = False) -> DataFrame:
     """One output row per matching ``EventSpec``.
@@ -125,47 +145,43 @@ def expand_events(df: DataFrame, specs, keep: list[str], dob_col: str | None = "
     Builds the rows of every spec in one pass (an array of structs, inlined), so
     a record row holding two surveys becomes two rows without a union. Each row
     gets ``redcap_event``, ``sub_event``, ``event_date``, ``event_age``,
-    ``register``, ``_complete``, ``_survey`` and ``_extra``.
+    ``register``, ``_complete``, ``_survey`` and ``_extra``. The expression is
+    assembled as SQL text and parsed once, so building it costs one call
+    however many events and fields the specs name.
     """
-    ev = F.col(event_col)
+    ev = _q(event_col)
     items = []
     for s in specs:
-        date = parse_date(F.col(s.date_col))
+        date = _date_sql(s.date_col)
         if s.age_col is not None:
-            age = to_number(F.col(s.age_col))
+            age = _number_sql(s.age_col)
         elif dob_col is not None:
-            age = age_years(date, parse_date(F.col(dob_col)))
+            age = f"CAST(datediff({date}, {_date_sql(dob_col)}) AS DOUBLE) / {DAYS_PER_YEAR}D"
         else:
-            age = F.lit(None).cast("double")
-        cond = ev == s.raw_event
+            age = "CAST(NULL AS DOUBLE)"
+        cond = f"{ev} = {_lit(s.raw_event)}"
         if s.extra_when is not None:
-            cond = cond & F.expr(s.extra_when)
-        items.append(F.when(cond, F.struct(
-            F.lit(True).alias("_row"),
-            F.lit(s.redcap_event).alias("redcap_event"),
-            F.lit(s.sub_event).cast("string").alias("sub_event"),
-            date.alias("event_date"),
-            age.cast("double").alias("event_age"),
-            F.col(s.register_col).cast("string").alias("register"),
-            (F.col(s.complete_col) if s.complete_col else F.lit(None)).cast("string").alias("_complete"),
-            F.lit(s.complete_col is not None).alias("_survey"),
-            F.lit(s.extra_when is not None).alias("_extra"),
-        )))
+            cond = f"({cond}) AND ({s.extra_when})"
+        complete = f"CAST({_q(s.complete_col)} AS STRING)" if s.complete_col else "CAST(NULL AS STRING)"
+        items.append(
+            f"CASE WHEN {cond} THEN named_struct('_row', true, 'redcap_event', {_lit(s.redcap_event)}, "
+            f"'sub_event', {_lit(s.sub_event)}, 'event_date', {date}, 'event_age', CAST({age} AS DOUBLE), "
+            f"'register', CAST({_q(s.register_col)} AS STRING), '_complete', {complete}, "
+            f"'_survey', {'true' if s.complete_col else 'false'}, "
+            f"'_extra', {'true' if s.extra_when is not None else 'false'}) END")
     if keep_unknown:
-        known = F.lit(False)
-        for s in specs:
-            known = known | (ev == s.raw_event)
-        items.append(F.when(~F.coalesce(known, F.lit(False)), F.struct(
-            F.lit(True).alias("_row"),
-            F.lit(None).cast("string").alias("redcap_event"), F.lit(None).cast("string").alias("sub_event"),
-            F.lit(None).cast("date").alias("event_date"), F.lit(None).cast("double").alias("event_age"),
-            F.lit(None).cast("string").alias("register"), F.lit(None).cast("string").alias("_complete"),
-            F.lit(False).alias("_survey"), F.lit(False).alias("_extra"))))
+        known = " OR ".join(f"{ev} = {_lit(s.raw_event)}" for s in specs) or "false"
+        items.append(
+            f"CASE WHEN NOT coalesce({known}, false) THEN named_struct('_row', true, "
+            "'redcap_event', CAST(NULL AS STRING), 'sub_event', CAST(NULL AS STRING), "
+            "'event_date', CAST(NULL AS DATE), 'event_age', CAST(NULL AS DOUBLE), "
+            "'register', CAST(NULL AS STRING), '_complete', CAST(NULL AS STRING), '_survey', false, "
+            "'_extra', false) END")
     # Non-matching specs give null elements, which inline turns into rows
     # without the _row marker; dropping them afterwards keeps everything in
     # generated code (a filter inside the array would be interpreted).
-    return (df.select(*[F.col(c) for c in keep], F.inline(F.array(*items)))
-            .filter(F.col("_row")).drop("_row"))
+    return (df.selectExpr(*[_q(c) for c in keep], f"inline(array({', '.join(items)}))")
+            .filter("_row").drop("_row"))
 
 
 def non_empty_event(complete: Column | str = "_complete") -> Column:
