@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame steps: harmonization, statuses, linkage, reports,
+diffs, exclusions, releases and keyed helpers."""

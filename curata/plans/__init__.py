@@ -1,0 +1 @@
+"""Jobs over the landed tables, one function ``(spark, base_dir)`` per job."""
