@@ -28,7 +28,7 @@ from curata.llm import cuckoo
 from curata.llm.common import as_bytes, groups_for, map_groups, map_rows, parts_of, show_package, stored
 
 LEAST_CHARACTERS = 10
-SHARD_KEYS = 200_000
+SHARD_KEYS = 25_000
 COUNTS = "shard int, key binary, n_docs long, first_doc long"
 FILTERS = "shard int, filter binary"
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import exact_dedup, line_dedup, mixing, packing, url_filter, warc
+from curata.llm import exact_dedup, html_text, line_dedup, mixing, packing, quality, url_filter, warc
 from curata.llm.common import table
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
+LEAST_QUALITY = 0.3
 
 
 def pack_sequences(spark: SparkSession, base: str) -> DataFrame:
@@ -46,3 +47,16 @@ def dedup_lines(spark: SparkSession, base: str) -> DataFrame:
     docs = table(spark, base, "documents").select("doc_id", "text")
     kept = line_dedup.without_repeated_lines(docs, line_dedup.insert(docs), report=True)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def extract_main_text(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every page."""
+    return html_text.extract_text(table(spark, base, "pages"))
+
+
+def score_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones that are not held out."""
+    docs = table(spark, base, "documents")
+    scored = quality.score_documents(docs, quality.fit(docs, table(spark, base, "labels")))
+    return scored.select("doc_id", quality.held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
