@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import exact_dedup, html_text, line_dedup, mixing, packing, quality, url_filter, warc
+from curata.llm import exact_dedup, html_text, line_dedup, mixing, near_dedup, packing, quality, url_filter, warc
 from curata.llm.common import table
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -60,3 +60,8 @@ def score_quality(spark: SparkSession, base: str) -> DataFrame:
     scored = quality.score_documents(docs, quality.fit(docs, table(spark, base, "labels")))
     return scored.select("doc_id", quality.held_out("doc_id").alias("held_out"), "score",
                          (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def dedup_near(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share most of their word shingles."""
+    return near_dedup.find_near_copies(table(spark, base, "documents"))
