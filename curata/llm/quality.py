@@ -9,12 +9,15 @@ on a sample of bounded size; scoring runs in the tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curata.llm.common import map_rows
+from curata.llm.common import as_bytes, map_rows, parts_of, show_package
 
 CHUNK, STEP = 512, 384  # bytes of a chunk, and from one chunk to the next
 WIDTH, STRIDE = 8, 4  # bytes of a filter, and from one position to the next
@@ -162,17 +165,32 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     return train([r["text"].encode() for r in rows], np.array([r["label"] for r in rows], np.float32), 0.5 if share is None else share)
 
 
+def score_all(model: Model, texts: list[bytes | None]) -> np.ndarray:
+    """Scores of many texts, a few megabytes at a time. A null text counts as empty."""
+    scores, start, size = [np.zeros(0)], 0, 0
+    for i, text in enumerate(texts):
+        size += len(text or b"") + CHUNK
+        if size >= 4 << 20 or i + 1 == len(texts):
+            scores.append(score(model, [x or b"" for x in texts[start:i + 1]]))
+            start, size = i + 1, 0
+    return np.concatenate(scores)
+
+
 def score_documents(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Return id and score of every row. The score sees nothing but the text; a null text counts as empty."""
+    """Return id and score of every row. The score sees nothing but the text."""
     rows = docs.select(id_column, text_column)
+    return map_rows(rows, lambda columns: [columns[0], score_all(model, columns[1]).tolist()],
+                    f"`{id_column}` {rows.schema[0].dataType.simpleString()}, score double")
+
+
+def keep_good(docs: DataFrame, model: Model, least: float, text_column: str = "text") -> DataFrame:
+    """Return the rows, with all their columns, whose text scores ``least`` or more."""
+    place = docs.columns.index(text_column)
 
-    def make(columns: list[list]) -> list[list]:
-        texts, scores, start, size = [x or b"" for x in columns[1]], [], 0, 0
-        for i, text in enumerate(texts):
-            size += len(text) + CHUNK
-            if size >= 4 << 20 or i + 1 == len(texts):
-                scores += score(model, texts[start:i + 1]).tolist()
-                start, size = i + 1, 0
-        return [columns[0], scores]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts_of(batch):
+                yield part.filter(pa.array(score_all(model, as_bytes(part.column(place)).to_pylist()) >= least))
 
-    return map_rows(rows, make, f"`{id_column}` {rows.schema[0].dataType.simpleString()}, score double")
+    show_package(docs)
+    return docs.mapInArrow(run, docs.schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.llm import exact_dedup, html_text, line_dedup, mixing, near_dedup, packing, quality, url_filter, warc
+from curata.llm import exact_dedup, html_text, line_dedup, mixing, near_dedup, packing, quality, url_filter, vector_dedup, warc
 from curata.llm.common import table
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -65,3 +65,8 @@ def score_quality(spark: SparkSession, base: str) -> DataFrame:
 def dedup_near(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share most of their word shingles."""
     return near_dedup.find_near_copies(table(spark, base, "documents"))
+
+
+def dedup_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Links and groups of vectors of equal label with nearly the same direction."""
+    return vector_dedup.link_vectors(table(spark, base, "embeddings"))
