@@ -106,10 +106,18 @@ def marked(attrs: list[tuple[str, str | None]]) -> bool:
 
 
 def clustered(lines: list[Line]) -> np.ndarray:
-    """Which lines have a smoothed ratio of text to tags above the threshold, their standard deviation or half their peak."""
+    """Numbers of the lines in clusters of much text per tag.
+
+    The smoothed ratio must reach the threshold, its standard deviation or half
+    its peak. Smoothing also lifts the neighbours of a cluster, so the first and
+    last line must reach it by themselves.
+    """
     ratio = np.array([len(x.text) / max(1, x.tags) for x in lines])
     smooth = np.convolve(np.pad(ratio, 2, mode="edge"), WIDTHS, mode="valid")
-    return smooth >= min(smooth.std(), smooth.max() / 2)
+    least = min(smooth.std(), smooth.max() / 2)
+    alone = np.flatnonzero(ratio >= least)
+    found = np.flatnonzero(smooth >= least)
+    return found[(found >= alone[0]) & (found <= alone[-1])]
 
 
 def main_text(html: str) -> str:
@@ -120,7 +128,7 @@ def main_text(html: str) -> str:
     parser.end_line()
     if not (lines := parser.lines):
         return ""
-    chosen = np.flatnonzero(clustered(lines))
+    chosen = clustered(lines)
     weight: dict[int, int] = {}
     for i in chosen:
         weight[lines[i].region] = weight.get(lines[i].region, 0) + len(lines[i].text)

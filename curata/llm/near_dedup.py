@@ -119,7 +119,7 @@ def find_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
 
     show_package(docs)
-    links = (texts.join(dealt, F.col("id") == F.col("member")).select("id", "text", "component", "task", "low", "high")
+    links = (texts.hint("merge").join(dealt, F.col("id") == F.col("member")).select("id", "text", "component", "task", "low", "high")
              .groupBy("task", "low", "high").applyInArrow(search, "a long, b long"))
     groups = components(links)
     found = (members.distinct().join(groups.withColumnRenamed("id", "head"), "head", "left")
