@@ -94,14 +94,14 @@ def cohort_of(c: Column | str, labels=(("ADL", "adult"), ("DEV", "dev")), defaul
     return out
 
 
-def normalize_ksads_id(c: Column | str, width: int = 13) -> Column:
-    """Canonical interview ID: upper-case, drop the ``MOOD`` marker and spaces,
-    ``-`` becomes ``_``, first ``width`` characters."""
+def normalize_ksads_id(c: Column | str) -> Column:
+    """Canonical interview ID: upper-case, without the ``MOOD`` marker, spaces and
+    separators at the end; ``-`` becomes ``_``."""
     up = F.upper(_col(c))
     up = F.replace(up, F.lit("MOOD"), F.lit(""))
     up = F.replace(up, F.lit(" "), F.lit(""))
     up = F.replace(up, F.lit("-"), F.lit("_"))
-    return F.substring(up, 1, width)
+    return F.regexp_replace(up, "^_+|_+$", "")
 
 
 def visit_to_event(c: Column | str) -> Column:

@@ -58,6 +58,8 @@ def lit_sql(text: str) -> str:
 _CLEAN = "regexp_replace(regexp_replace({x}, '[\\r\\n]', ''), '^\\\\s+|\\\\s+$', '')"
 # Cleaning of a notes cell: remove CR and LF, then outer spaces and tabs; null equals ''.
 _NOTES_CLEAN = "coalesce(regexp_replace(regexp_replace({x}, '[\\r\\n]', ''), '^[ \\\\t]+|[ \\\\t]+$', ''), '')"
+# A cleaned value as a number, if it is written as one; a cast alone would take 12D and 7f too.
+_NUMBER = "CASE WHEN {x} RLIKE '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$' THEN try_cast({x} AS DOUBLE) END"
 # Whether cleaned values co and cn differ: null and '' are both missing and two
 # missing values are equal; numbers (floored ones rounded half to even at one
 # decimal first) compare as numbers when both sides parse, else exact text.
@@ -65,7 +67,7 @@ _DIFFERS = """CASE
   WHEN (co IS NULL OR co = '') AND (cn IS NULL OR cn = '') THEN false
   WHEN (co IS NULL OR co = '') OR (cn IS NULL OR cn = '') THEN true
   WHEN xo IS NOT NULL AND xn IS NOT NULL AND NOT isnan(xo) AND NOT isnan(xn)
-    THEN CASE WHEN floored THEN floor(rint(xo * 10) / 10) <> floor(rint(xn * 10) / 10) ELSE xo <> xn END
+    THEN CASE WHEN floored THEN floor(rint(xo * 10) / 10) <> floor(rint(xn * 10) / 10) ELSE coalesce(eo <> en, xo <> xn) END
   ELSE co <> cn END"""
 
 
@@ -113,7 +115,8 @@ def _differing(long: DataFrame, keys: list[str], floor_cols=(), notes: bool = Fa
     floored = ", ".join(lit_sql(c) for c in floor_cols) or "NULL"
     cleaned = long.selectExpr("*", _CLEAN.format(x="old_value") + " AS co", _CLEAN.format(x="new_value") + " AS cn",
                               f"coalesce(field IN ({floored}), false) AS floored")
-    typed = cleaned.selectExpr("*", "try_cast(co AS DOUBLE) AS xo", "try_cast(cn AS DOUBLE) AS xn")
+    typed = cleaned.selectExpr("*", f"{_NUMBER.format(x='co')} AS xo", f"{_NUMBER.format(x='cn')} AS xn",
+                               "try_cast(co AS DECIMAL(38, 12)) AS eo", "try_cast(cn AS DECIMAL(38, 12)) AS en")
     return typed.filter(_DIFFERS).select(*keys, "field", "old_value", "new_value")
 
 

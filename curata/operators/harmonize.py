@@ -243,7 +243,7 @@ def parent_visits(records: DataFrame) -> DataFrame:
     ``child_id`` and ``parent_id`` come from the baseline row, trimmed;
     ``parent_id_dif`` is the row's own alternate attending parent. Visits with
     blank registration drop, and covid rows with a blank date and completion
-    ``'0'`` drop. Rows without a child ID cannot be linked and drop.
+    ``'0'`` drop. Rows of records without a baseline have a null child ID.
     """
     df = attach_baseline(records, ["child_id", "parent_id"])
     ev = expand_events(df, PARENT_EVENTS, ["id", "b_child_id", "b_parent_id", "parent_id_dif", "covid_dt"],
@@ -255,8 +255,7 @@ def parent_visits(records: DataFrame) -> DataFrame:
     return (ev.filter(keep)
             .select(F.col("id").alias("parent_record"), F.trim(F.col("b_child_id")).alias("child_id"),
                     F.trim(F.col("b_parent_id")).alias("parent_id"), "parent_id_dif", "redcap_event",
-                    "event_date", "register")
-            .filter(~is_blank(F.col("child_id"))))
+                    "event_date", "register"))
 
 
 def baseline_rows(records: DataFrame) -> DataFrame:
@@ -265,10 +264,10 @@ def baseline_rows(records: DataFrame) -> DataFrame:
 
 
 def subject_lookup(records: DataFrame, fields: list[str]) -> DataFrame:
-    """One row per subject with baseline ``fields`` (smallest tuple on ties)."""
+    """One row per subject with the baseline ``fields`` of its smallest record ID."""
     return (baseline_rows(records)
             .withColumn("subject", id_head(F.col("subject_id")))
             .filter(F.col("subject").isNotNull())
             .groupBy("subject")
-            .agg(F.min(F.struct(*[F.col(f) for f in fields])).alias("_b"))
+            .agg(F.min(F.struct("id", *[F.col(f) for f in fields])).alias("_b"))
             .select("subject", *[F.col("_b")[f].alias(f) for f in fields]))

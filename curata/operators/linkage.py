@@ -59,36 +59,37 @@ def link_parent_child(children: DataFrame, parents: DataFrame, child_base: DataF
     ``children``: child spine rows. ``parents``: parent visits with
     ``child_id``, ``parent_id``, ``parent_id_dif``, ``redcap_event`` and
     ``event_date``. ``child_base``: one row per child subject with ``dob``,
-    ``site`` and ``sex``. ``link`` is ``parentandchild``, ``child_only`` or
+    ``site`` and ``sex``, used for visits without a child row. Null IDs match
+    nothing, every matching pair gives a row, and unmatched rows of both sides
+    stay. ``link`` is ``parentandchild``, ``child_only`` or
     ``parent_only``; ``attending_parent`` is the row's non-blank alternate
     parent, else the baseline parent; date and age are backfilled from the
     parent side and the child's birth date.
     """
     p = parents.select(F.col("child_id").alias("p_subject"), F.col("redcap_event").alias("p_event"),
                        F.col("parent_id").alias("p_parent_id"), F.col("parent_id_dif").alias("p_dif"),
-                       F.col("event_date").alias("p_date"), F.col("parent_record").alias("p_record"))
-    # One parent row per child and event: the smallest parent record wins.
-    p = (p.groupBy("p_subject", "p_event")
-         .agg(F.min(F.struct("p_record", "p_parent_id", "p_dif", "p_date")).alias("_p"))
-         .select("p_subject", "p_event", "_p.p_parent_id", "_p.p_dif", "_p.p_date"))
+                       F.col("event_date").alias("p_date"), F.lit(True).alias("p_here"))
     c = children.select(F.col("subject").alias("c_subject"), F.col("redcap_event").alias("c_event"),
                         F.col("event_date").alias("c_date"), F.col("event_age").alias("c_age"),
+                        F.col("dob").alias("c_dob"), F.col("site").alias("c_site"), F.col("sex").alias("c_sex"),
                         F.lit(True).alias("c_here"))
     j = c.join(p, (c["c_subject"] == p["p_subject"]) & (c["c_event"] == p["p_event"]), "full")
     subject = F.coalesce(F.col("c_subject"), F.col("p_subject"))
     event = F.coalesce(F.col("c_event"), F.col("p_event"))
-    has_c, has_p = F.col("c_here").isNotNull(), F.col("p_subject").isNotNull()
+    has_c, has_p = F.col("c_here").isNotNull(), F.col("p_here").isNotNull()
     link = F.when(has_c & has_p, "parentandchild").when(has_c, "child_only").otherwise("parent_only")
     dif = F.trim(F.col("p_dif"))
     attending = F.when(has_p, F.when(~is_blank(dif), dif).otherwise(F.col("p_parent_id")))
     linked = j.select(subject.alias("subject"), event.alias("redcap_event"), link.alias("link"),
                       attending.alias("attending_parent"),
-                      F.coalesce(F.col("c_date"), F.col("p_date")).alias("event_date"), F.col("c_age"))
+                      F.coalesce(F.col("c_date"), F.col("p_date")).alias("event_date"), "c_age", "c_dob", "c_site",
+                      "c_sex", "c_here")
     cb = child_base.select(F.col("subject").alias("b_subject"), "dob", "site", "sex")
     out = linked.join(cb, linked["subject"] == cb["b_subject"], "left")
+    of_child = {c: F.when(F.col("c_here"), F.col(f"c_{c}")).otherwise(F.col(c)) for c in ("dob", "site", "sex")}
     return out.select("subject", "redcap_event", "link", "attending_parent", "event_date",
-                      F.coalesce(F.col("c_age"), age_years(F.col("event_date"), F.col("dob"))).alias("event_age"),
-                      "site", "sex")
+                      F.coalesce(F.col("c_age"), age_years(F.col("event_date"), of_child["dob"])).alias("event_age"),
+                      of_child["site"].alias("site"), of_child["sex"].alias("sex"))
 
 
 def find_orphans(sessions: DataFrame, known: DataFrame, subject: str = "subject") -> DataFrame:

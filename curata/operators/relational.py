@@ -207,26 +207,3 @@ def sort_nulls_last(df: DataFrame, cols: list[str], ascending: bool = True) -> D
 def head(df: DataFrame, n: int, order: list[str], ascending: bool = True) -> DataFrame:
     """The first ``n`` rows under an explicit order (a top-n report)."""
     return sort_nulls_last(df, order, ascending).limit(n)
-
-
-# Largest allow-list broadcast to every task (rows of one short key, a few
-# tens of megabytes); larger lists are joined with a shuffle instead.
-MAX_BROADCAST_KEYS = 1_000_000
-
-
-def semi_join_checked(df: DataFrame, allowed: DataFrame, cond_of, max_keys: int = MAX_BROADCAST_KEYS,
-                      how: str = "left_semi") -> DataFrame:
-    """Semi- (or anti-) join against an allow-list, broadcasting it only when
-    its size is checked to be small.
-
-    The list is materialised once with a reliable checkpoint (so it is not
-    recomputed), counted, and broadcast when it holds at most ``max_keys``
-    rows; the large side then needs no shuffle at all. Beyond the bound the
-    ordinary shuffle join is used. ``cond_of(df, allowed)`` builds the join
-    condition.
-    """
-    from curata.session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(df.sparkSession)
-    kept = allowed.distinct().checkpoint(eager=True)
-    side = F.broadcast(kept) if kept.count() <= max_keys else kept
-    return df.join(side, cond_of(df, side), how)

@@ -7,7 +7,7 @@ type, so the merge is a keyed join, not a positional alignment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curata.functions import normalize_ksads_id
@@ -23,8 +23,9 @@ def merge_supplement(df: DataFrame, replace: list[str], id_col: str = "patientid
     Regular only: kept. Supplement only: kept under the normalised ID, with
     ``merge_source`` = ``supplement``. Both: the regular row with the
     ``replace`` columns taken from the supplement, blanks included; ``keep``
-    columns always stay the regular row's. Several supplements of one key:
-    the smallest supplement ID wins. Adds ``merge_source`` (``regular``,
+    columns always stay the regular row's. Of several supplements of one key the
+    one with the smallest ID is merged; the others stay as rows of their own,
+    marked ``supplement``. Adds ``merge_source`` (``regular``,
     ``merged``, ``supplement``).
     """
     key = normalize_ksads_id(F.col(id_col))
@@ -34,12 +35,16 @@ def merge_supplement(df: DataFrame, replace: list[str], id_col: str = "patientid
     reg = base.filter(~F.col("_sup")).select("_key", type_col,
                                              F.struct(*[F.col(f"`{c}`") for c in cols]).alias("_r"))
     sup = (base.filter(F.col("_sup"))
-           .groupBy("_key", type_col).agg(F.min(F.struct(*[F.col(f"`{c}`") for c in cols])).alias("_s")))
+           .select("_key", type_col, F.struct(*[F.col(f"`{c}`") for c in cols]).alias("_s"))
+           .withColumn("_rank", F.row_number().over(Window.partitionBy("_key", type_col).orderBy("_s"))))
+    further = sup.filter("_rank > 1").drop("_rank")
+    sup = sup.filter("_rank = 1").drop("_rank")
     # At most one supplement per key: a left join keeps every regular row (and
     # lets adaptive execution split a key with very many regular copies), and
     # an anti-join adds the supplements that have no regular partner.
     matched = reg.join(sup, ["_key", type_col], "left")
     alone = (sup.join(reg.select("_key", type_col).distinct(), ["_key", type_col], "left_anti")
+             .unionByName(further)
              .withColumn("_r", F.lit(None).cast(reg.schema["_r"].dataType)))
     j = matched.unionByName(alone)
     has_r, has_s = F.col("_r").isNotNull(), F.col("_s").isNotNull()

@@ -20,6 +20,7 @@ from curata.operators import reports as R
 from curata.operators import status as S
 from curata.operators import toolbox as T
 from curata.operators import linkage as L
+from curata.operators import patches as P
 from curata.operators import relational as REL
 from curata.operators.linkage import link_parent_child as link
 from curata.operators.supplement import merge_supplement
@@ -203,6 +204,16 @@ def interview_keys(t: Tables) -> DataFrame:
                  F.max(F.col("patienttype") == "Parent").alias("ksads_parent")))
 
 
+def reviewed(inventory: DataFrame, corrections: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Apply reviewed corrections to status columns; ``columns`` maps their field names to the inventory's."""
+    patches = corrections.select("subject", F.col("redcap_event").alias("event"), F.col("field").alias("column"),
+                                 "value", "seq")
+    for field, column in columns.items():
+        own = patches.filter(F.col("column") == field).withColumn("column", F.lit(column))
+        inventory = P.apply_patches(inventory, own, column)[0].drop("patched")
+    return inventory
+
+
 def build_family_inventory(spark: SparkSession, base: str, snapshot_date: str = AS_OF,
                            reviewer: str = "list_a") -> DataFrame:
     """The developmental inventory: linked child-parent visits less the
@@ -220,9 +231,14 @@ def build_family_inventory(spark: SparkSession, base: str, snapshot_date: str =
     penn = penn.groupBy("_ps", "_pe").agg(F.min("penn_status").alias("penn_status"))
     j = fam.join(penn, (fam["subject"] == penn["_ps"]) & (fam["redcap_event"] == penn["_pe"]), "left") \
         .drop("_ps", "_pe")
-    j = j.withColumn("penn_status", F.coalesce(F.col("penn_status"),
+    # Visits that only the parent side has can hold battery data of the child too.
+    found = T.penn_keys(t.penn).select(F.col("subject").alias("_fs"), F.col("event").alias("_fe")).distinct()
+    j = j.join(found, (j["subject"] == found["_fs"]) & (j["redcap_event"] == found["_fe"]), "left")
+    j = j.withColumn("penn_status", F.coalesce(F.col("penn_status"), F.when(F.col("_fs").isNotNull(), F.lit(S.YES)),
                                                F.when(S.is_in("redcap_event", DEV_VISITS), F.lit(S.NO))
-                                               .otherwise(F.lit(S.NE))))
+                                               .otherwise(F.lit(S.NE)))).drop("_fs", "_fe")
+    j = reviewed(j, t.status_patches, {"toolbox_status": "child_status", "parent_toolbox_status": "parent_status",
+                                       "penn_status": "penn_status"})
     ik = interview_keys(t).select(F.col("subject").alias("_ks"), F.col("event").alias("_ke"), "ksads_child",
                                   "ksads_parent")
     j = j.join(ik, (j["subject"] == ik["_ks"]) & (j["redcap_event"] == ik["_ke"]), "left").drop("_ks", "_ke")
@@ -311,7 +327,7 @@ parent_base AS (
 ),
 parent_rows AS (
   SELECT p.*, b.child_id AS b_child, b.parent_id AS b_parent
-  FROM parent_records p JOIN parent_base b ON p.id = b.id
+  FROM parent_records p LEFT JOIN parent_base b ON p.id = b.id
 ),
 parent_ev AS (
   SELECT id, b_child, b_parent, parent_id_dif, covid_dt, 'V1' AS redcap_event, intake_date AS d, visit AS reg,
@@ -329,15 +345,10 @@ parent_kept AS (
   SELECT *, """ + DATE_SQL.format(x="d") + """ AS p_date FROM parent_ev
   WHERE CASE WHEN survey THEN NOT ((covid_dt IS NULL OR trim(covid_dt) = '') AND coalesce(trim(complete) = '0', false))
              ELSE NOT (reg IS NULL OR trim(reg) = '') END
-    AND NOT (b_child IS NULL OR trim(b_child) = '')
-),
-parent_one AS (
-  SELECT * FROM parent_kept
-  QUALIFY row_number() OVER (PARTITION BY b_child, redcap_event ORDER BY id) = 1
 ),
 child_lookup AS (
-  SELECT subject, min(struct_pack(dob := dob, site := site, gender := gender)) AS b
-  FROM (SELECT trim(split_part(subject_id, '_', 1)) AS subject, dob, site, gender
+  SELECT subject, min(struct_pack(id := id, dob := dob, site := site, gender := gender)) AS b
+  FROM (SELECT trim(split_part(subject_id, '_', 1)) AS subject, id, dob, site, gender
         FROM child_records WHERE redcap_event_name = 'visit_1_arm_1') x
   WHERE subject IS NOT NULL GROUP BY subject
 ),
@@ -347,15 +358,18 @@ linked0 AS (
          WHEN c.REDCap_id IS NOT NULL THEN 'child_only' ELSE 'parent_only' END AS link,
     CASE WHEN p.id IS NOT NULL THEN
       CASE WHEN trim(p.parent_id_dif) <> '' THEN trim(p.parent_id_dif) ELSE p.b_parent END END AS attending_parent,
-    coalesce(c.event_date, p.p_date) AS event_date, c.event_age AS c_age
-  FROM child_spine c FULL JOIN parent_one p ON c.subject = p.b_child AND c.redcap_event = p.redcap_event
+    coalesce(c.event_date, p.p_date) AS event_date, c.event_age AS c_age, c.REDCap_id AS child_row,
+    c.dob AS c_dob, c.site AS c_site, c.sex AS c_sex
+  FROM child_spine c FULL JOIN parent_kept p ON c.subject = p.b_child AND c.redcap_event = p.redcap_event
 ),
 linked AS (
   SELECT l.subject, l.redcap_event, l.link, l.attending_parent, l.event_date,
-    coalesce(l.c_age, date_diff('day', """ + DATE_SQL.format(x="cl.b.dob") + """, l.event_date) / 365.2425)
-      AS event_age,
-    cl.b.site AS site,
-    CASE cl.b.gender WHEN '1' THEN 'M' WHEN '2' THEN 'F' ELSE cl.b.gender END AS sex
+    coalesce(l.c_age, date_diff('day', CASE WHEN child_row IS NOT NULL THEN c_dob
+                                            ELSE """ + DATE_SQL.format(x="cl.b.dob") + """ END, l.event_date)
+                      / 365.2425) AS event_age,
+    CASE WHEN child_row IS NOT NULL THEN c_site ELSE cl.b.site END AS site,
+    CASE WHEN child_row IS NOT NULL THEN c_sex
+         ELSE CASE cl.b.gender WHEN '1' THEN 'M' WHEN '2' THEN 'F' ELSE cl.b.gender END END AS sex
   FROM linked0 l LEFT JOIN child_lookup cl ON l.subject = cl.subject
 ),
 pins AS (

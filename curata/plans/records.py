@@ -208,15 +208,15 @@ _MOOD_ITEMS = [f"ks_mood_{i:03d}" for i in range(1, 41)]
 
 MERGED_KSADS_CTE = """
 k_base AS (
-  SELECT *, substr(replace(replace(replace(upper(patientid), 'MOOD', ''), ' ', ''), '-', '_'), 1, 13) AS _key,
+  SELECT *, trim(replace(replace(replace(upper(patientid), 'MOOD', ''), ' ', ''), '-', '_'), '_') AS _key,
          coalesce(contains(upper(patientid), 'MOOD'), false) AS _sup
   FROM ksads
 ),
 k_reg AS (SELECT * FROM k_base WHERE NOT _sup),
-k_sup AS (
-  SELECT * FROM k_base WHERE _sup
-  QUALIFY row_number() OVER (PARTITION BY _key, patienttype ORDER BY patientid) = 1
+k_all AS (
+  SELECT *, row_number() OVER (PARTITION BY _key, patienttype ORDER BY patientid) AS _rank FROM k_base WHERE _sup
 ),
+k_sup AS (SELECT * EXCLUDE (_rank) FROM k_all WHERE _rank = 1),
 merged AS (
   SELECT r.* EXCLUDE (_key, _sup) REPLACE (""" + ", ".join(
     f"CASE WHEN s._key IS NOT NULL THEN s.{c} ELSE r.{c} END AS {c}" for c in _MOOD_ITEMS) + """),
@@ -226,6 +226,9 @@ merged AS (
   SELECT s.* EXCLUDE (_key, _sup) REPLACE (s._key AS patientid), 'supplement' AS merge_source
   FROM k_sup s
   WHERE NOT EXISTS (SELECT 1 FROM k_reg r WHERE r._key = s._key AND r.patienttype = s.patienttype)
+  UNION ALL BY NAME
+  SELECT * EXCLUDE (_key, _sup, _rank) REPLACE (_key AS patientid), 'supplement' AS merge_source
+  FROM k_all WHERE _rank > 1
 )
 """
 

@@ -16,13 +16,12 @@ from curata.functions import event_code, norm_pin, pin_parts
 from curata.operators import harmonize as H
 from curata.operators import release as RL
 from curata.operators import toolbox as T
-from curata.operators.relational import semi_join_checked
 from curata.plans.adult import RELEASE_ADULT_RECORDS_SQL, RELEASE_PENN_SQL, releasable_pins_of, toolbox_status_of
 from curata.plans.family import CHILD_SPINE_CTE
 from curata.plans.records import MERGED_KSADS_CTE, merged_ksads
 from curata.plans.toolbox import RELEASE_TOOLBOX_RAW_SQL, RELEASE_TOOLBOX_SCORES_SQL
 from curata.session import ensure_checkpoint_dir, output_root, run_dir
-from curata.sources import Tables, path_exists, publish, write_and_read
+from curata.sources import Tables, is_complete, publish, write_and_read
 
 # Adult record fields that identify a person or date a visit; open tiers omit them.
 ADULT_RESTRICTED = ("dob", "psuedo_guid", "v1_date", "v2_date", "v3_date", "v6_startdate", "covid_dt",
@@ -102,15 +101,11 @@ def release_adult_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scores_release_tiers(t: Tables, inputs: ReleaseInputs | None = None) -> tuple[DataFrame, DataFrame]:
-    """Tablet scores of releasable adult PINs, instrument names fixed.
-
-    Upload times are published as session-zone timestamps (UTC in the
-    recommended session), whatever the landed files store."""
+    """Tablet scores of releasable adult PINs, instrument names fixed."""
     pins = (inputs or ReleaseInputs(t)).adult_pins.select(F.col("PIN").alias("_pin"))
     s = t.toolbox_scores.withColumn("norm_pin", norm_pin(F.col("PIN")))
-    s = T.fix_instruments(semi_join_checked(s, pins, lambda d, a: d["norm_pin"] == a["_pin"]))
-    cols = [F.col(c).cast("timestamp").alias(c) if c == "upload_ts" else F.col(c) for c in t.toolbox_scores.columns]
-    rel = s.select("norm_pin", *cols)
+    s = T.fix_instruments(s.join(pins, s["norm_pin"] == pins["_pin"], "left_semi"))
+    rel = s.select("norm_pin", *t.toolbox_scores.columns)
     return RL.split_tiers(rel, list(SCORES_RESTRICTED))
 
 
@@ -128,8 +123,7 @@ def raw_release_tiers(t: Tables, inputs: ReleaseInputs | None = None) -> tuple[D
     """Every item row of releasable adult sessions, unchanged."""
     pins = (inputs or ReleaseInputs(t)).adult_pins.select(F.col("PIN").alias("_pin"))
     r = t.toolbox_raw.withColumn("norm_pin", norm_pin(F.col("PIN")))
-    rel = semi_join_checked(r, pins, lambda d, a: d["norm_pin"] == a["_pin"]).select("norm_pin",
-                                                                                      *t.toolbox_raw.columns)
+    rel = r.join(pins, r["norm_pin"] == pins["_pin"], "left_semi").select("norm_pin", *t.toolbox_raw.columns)
     return RL.split_tiers(rel, list(RAW_RESTRICTED))
 
 
@@ -216,7 +210,7 @@ def write_snapshots(spark: SparkSession, t: Tables, snapshot_date: str, root: st
         written_restricted = None
         for i, tier in enumerate(("restricted", "open")):
             path = f"{root}/{o.cohort}/{o.instrument}/{tier}/{snapshot_date}"
-            if path_exists(spark, path):
+            if is_complete(spark, path):
                 written = spark.read.parquet(path)
             else:
                 if built is None:

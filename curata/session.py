@@ -61,6 +61,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     the SparkContext; the static setting itself cannot change at runtime."""
     current = checkpoint_dir(spark)
     if current is None:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to storage that all executors share")
         current = tempfile.mkdtemp(prefix="curata-ckpt-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)

@@ -63,23 +63,21 @@ def read_manifest(spark: SparkSession, manifest: DataFrame, study: str, kind: st
     """Pool the site files a manifest lists for one study and kind.
 
     ``manifest`` has ``study``, ``site``, ``type`` and ``path``. Only the
-    chosen paths reach the Spark driver (one per site file); the files are
-    read in one scan and each row keeps its ``source_file`` and ``site``.
+    chosen paths reach the Spark driver (one per site file); each row keeps its
+    ``source_file`` and gets the ``site`` of the line that named the file.
     """
     chosen = manifest.filter((F.col("study") == study) & (F.col("type") == kind)).select("site", "path")
-    paths = [r["path"] for r in chosen.collect()]
-    if not paths:
-        return spark.createDataFrame([], string_schema(list(fields) + ["source_file", "site"]))
-    if fmt == "csv":
-        df = read_csv(spark, paths, fields)
-    elif fmt == "json":
-        df = read_record_export(spark, paths, fields)
-    else:
-        df = spark.read.format(fmt).load(paths).select(*fields)
-    df = df.withColumn("source_file", F.col("_metadata.file_path"))
-    sites = chosen.select(F.col("site").alias("_site"), F.col("path").alias("_path"))
-    j = df.join(sites, F.col("source_file").endswith(F.col("_path")), "left")
-    return j.select(*fields, "source_file", F.col("_site").alias("site"))
+    pooled = None
+    for line in chosen.collect():
+        if fmt == "csv":
+            df = read_csv(spark, [line["path"]], fields)
+        elif fmt == "json":
+            df = read_record_export(spark, [line["path"]], fields)
+        else:
+            df = spark.read.format(fmt).load(line["path"]).select(*fields)
+        df = df.select(*fields, F.col("_metadata.file_path").alias("source_file"), F.lit(line["site"]).alias("site"))
+        pooled = df if pooled is None else pooled.unionByName(df)
+    return pooled if pooled is not None else spark.createDataFrame([], string_schema([*fields, "source_file", "site"]))
 
 
 def literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet",
                 mode: str = "errorifexists", **options) -> str:
     """Write ``df`` as a table at ``path`` and return the path."""
+    if partition_by:  # else each task writes a file per partition value; large values are still split
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode).format(fmt)
     for k, v in options.items():
         w = w.option(k, v)
@@ -46,21 +48,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds an output whose writing was finished."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def publish(spark: SparkSession, df: DataFrame, final_path: str, partition_by: list[str] | None = None,
             fmt: str = "parquet", **options) -> bool:
     """Write ``df`` so that ``final_path`` appears only when complete.
 
-    Returns False without writing when ``final_path`` already exists (a finished
-    output of an earlier run); True after writing. A stop mid-write leaves only
-    a staging folder, which a later call ignores and supersedes.
+    Returns False without writing when ``final_path`` is a finished output of an
+    earlier run; True after writing. A stop mid-write leaves only a staging
+    folder, which a later call ignores and supersedes. An unfinished folder at
+    ``final_path`` itself is set aside under another name beside it.
     """
-    if path_exists(spark, final_path):
+    if is_complete(spark, final_path):
         return False
     parent = final_path.rstrip("/").rsplit("/", 1)[0]
     staging = f"{parent}/_staging-{uuid.uuid4().hex}"
     write_table(df, staging, partition_by, fmt, **options)
     fs, jstaging = _fs(spark, staging)
     _, jfinal = _fs(spark, final_path)
+    if fs.exists(jfinal) and not is_complete(spark, final_path):
+        fs.rename(jfinal, _fs(spark, f"{parent}/_unfinished-{uuid.uuid4().hex}")[1])
+    if fs.exists(jfinal):  # a rename onto a folder could move the new one inside it
+        return False
     if not fs.rename(jstaging, jfinal):
         if path_exists(spark, final_path):
             return False

@@ -11,36 +11,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 
-_SCHEMAS: dict = {}
-
-
-def _fingerprint(spark: SparkSession, path: str):
-    """(path, length, modification time) of a file or folder, or None."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return None
-    st = fs.getFileStatus(jpath)
-    return path, st.getLen(), st.getModificationTime()
-
-
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read table ``name`` from the base folder.
-
-    A table's schema is inferred once per process and reused while the file
-    is unchanged (same length and modification time), so later reads skip the
-    footer-reading job.
-    """
-    path = f"{base.rstrip('/')}/{name}.parquet"
-    key = _fingerprint(spark, path)
-    schema = _SCHEMAS.get(key) if key is not None else None
-    if schema is not None:
-        return spark.read.schema(schema).parquet(path)
-    df = spark.read.parquet(path)
-    if key is not None:
-        _SCHEMAS[key] = df.schema
-    return df
+    """Read table ``name`` from the base folder."""
+    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
 class Tables:
@@ -103,3 +76,7 @@ class Tables:
     @cached_property
     def dictionary(self) -> DataFrame:
         return self.read("dictionary")
+
+    @cached_property
+    def status_patches(self) -> DataFrame:
+        return self.read("status_patches")

@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 from curata.functions import norm_pin
 from curata.sources.sinks import publish
 
-SUMMARY_SCHEMA = ("norm_pin string, rows bigint, instruments bigint, first_upload timestamp, "
-                  "last_upload timestamp, last_finished_text string")
+SUMMARY_SCHEMA = ("norm_pin string, rows bigint, instruments bigint, first_upload timestamp_ntz, "
+                  "last_upload timestamp_ntz, last_finished_text string")
 
 
 def summarize(stream: DataFrame) -> DataFrame:
@@ -40,8 +40,7 @@ def summarize(stream: DataFrame) -> DataFrame:
 
 def _finish(df: DataFrame) -> DataFrame:
     return df.select("norm_pin", "rows", F.size("_insts").cast("bigint").alias("instruments"),
-                     F.col("first_upload").cast("timestamp").alias("first_upload"),
-                     F.col("last_upload").cast("timestamp").alias("last_upload"),
+                     "first_upload", "last_upload",
                      F.col("_last.DateFinished").alias("last_finished_text"))
 
 
@@ -72,9 +71,15 @@ def current_summary(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run(spark: SparkSession, landing_dir: str, schema: StructType, out_dir: str, checkpoint: str,
         max_files_per_trigger: int = 1, timeout_s: float | None = None) -> DataFrame:
-    """Process everything landed so far, then return the current summary."""
+    """Process everything landed so far, then return the current summary.
+
+    Raises TimeoutError if that takes longer than ``timeout_s`` seconds; a later
+    call goes on from the checkpoint.
+    """
     q = start(spark, landing_dir, schema, out_dir, checkpoint, max_files_per_trigger)
-    q.awaitTermination(timeout_s)
+    if q.awaitTermination(timeout_s) is False:
+        q.stop()
+        raise TimeoutError(f"the uploads were not processed within {timeout_s} seconds")
     if q.exception() is not None:
         raise q.exception()
     return current_summary(spark, out_dir)

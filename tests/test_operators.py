@@ -165,19 +165,3 @@ def test_first_and_last_per_key_nulls_last(spark):
     last = {r["key"]: r["tag"] for r in REL.first_per_key(df, ["key"], ["age"], ascending=False).collect()}
     assert first == {"k": "a", "j": "z"}
     assert last == {"k": "c", "j": "z"}
-
-
-def test_checked_semi_join_same_rows_on_both_paths(spark):
-    big = spark.createDataFrame([(f"P{i % 7}", i) for i in range(50)], "pin string, n int")
-    allowed = spark.createDataFrame([("P1",), ("P3",), ("P3",), ("P9",)], "pin string")
-
-    def cond(d, a):
-        return d["pin"] == a["pin"]
-
-    small = REL.semi_join_checked(big, allowed, cond)
-    large = REL.semi_join_checked(big, allowed, cond, max_keys=0)
-    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-    assert sorted(r.n for r in small.collect()) == sorted(r.n for r in large.collect())
-    assert {r.pin for r in small.collect()} == {"P1", "P3"}
-    anti = REL.semi_join_checked(big, allowed, cond, how="left_anti")
-    assert anti.count() + small.count() == 50
