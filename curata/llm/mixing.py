@@ -23,7 +23,7 @@ from curata.llm.common import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_EPOCHS = 3  # a target stops at so many times its source's size
-RANGE_ROWS = 20_000  # documents of one key range, about
+RANGE_ROWS = 2_000  # documents of one key range, about
 
 
 def word_count(text: Column) -> Column:
