@@ -68,6 +68,15 @@ CHILD_EVENTS = (
     EventSpec("covid_arm_1", "Covid", "covidy_dt", "visit8", "covidy_age", "covid_19_questionnaire_youth_complete"),
 )
 
+# Events of the 18+ database, which has event names of its own and two surveys.
+TEEN_BASELINE_EVENT = "visit_arm_1"
+TEEN_EVENTS = (
+    EventSpec("visit_arm_1", "V1", "intake_date", "visit_type", "age"),
+    EventSpec("follow_up_arm_1", "F1", "v3_date", "visit", "age_v3"),
+    EventSpec("covid_arm_1", "Covid", "covid_dt", "visit7", None, "covid_complete"),
+    EventSpec("covid_2_arm_1", "Covid2", "covid18_dt", "visit8", "covid18_age"),
+)
+
 # Parent events, keyed like the child's; the covid survey is the parent's own.
 PARENT_EVENTS = (
     EventSpec("visit_1_arm_1", "V1", "intake_date", "visit"),
@@ -79,13 +88,14 @@ PARENT_EVENTS = (
 
 
 def attach_baseline(records: DataFrame, fields: list[str], id_col: str = "id",
-                    event_col: str = "redcap_event_name", prefix: str = "b_") -> DataFrame:
+                    event_col: str = "redcap_event_name", prefix: str = "b_",
+                    baseline_event: str = BASELINE_EVENT) -> DataFrame:
     """Copy baseline-row fields to every row of the same record.
 
     Rows of records without a baseline row get nulls. When a record has several
     baseline rows the smallest field tuple wins, so the result is deterministic.
     """
-    base = (records.filter(F.col(event_col) == BASELINE_EVENT)
+    base = (records.filter(F.col(event_col) == baseline_event)
             .groupBy(F.col(id_col).alias("_bid"))
             .agg(F.min(F.struct(*[F.col(f) for f in fields])).alias("_b")))
     joined = records.join(base, records[id_col] == base["_bid"], "left")
@@ -95,7 +105,7 @@ def attach_baseline(records: DataFrame, fields: list[str], id_col: str = "id",
 
 
 def identify_records(records: DataFrame, fields: list[str], test_tokens=("TEST", "TRAINING"),
-                     exact_test: str | None = None) -> DataFrame:
+                     exact_test: str | None = None, baseline_event: str = BASELINE_EVENT) -> DataFrame:
     """Attach baseline fields and keep usable records.
 
     Adds ``subject`` (baseline ``subject_id`` before its first underscore,
@@ -104,7 +114,7 @@ def identify_records(records: DataFrame, fields: list[str], test_tokens=("TEST",
     subject exactly, else any of ``test_tokens`` in any case).
     """
     fields = list(dict.fromkeys(["subject_id", *fields]))
-    df = attach_baseline(records, fields)
+    df = attach_baseline(records, fields, baseline_event=baseline_event)
     subject = id_head(F.col("b_subject_id"))
     if exact_test is not None:
         is_test = F.coalesce(subject == exact_test, F.lit(False))
@@ -220,42 +230,47 @@ CHILD_BASELINE = ["subject_id", "dob", "site", "gender", "psuedo_guid"]
 CHILD_FLAGS = ["misscat___9", "misscog___1", "misscog___2", "misscog___3"]
 
 
-def child_spine(records: DataFrame) -> DataFrame:
+def child_spine(records: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """The child spine: one row per record and event.
 
     Columns: REDCap_id, subject, redcap_event, event_date, event_age, register,
     site, sex, dob, psuedo_guid and the missing-data checkboxes misscat_9,
-    misscog_1..3 of the same row.
+    misscog_1..3 of the same row, then the row's fields named in ``more``.
     """
     ident = identify_records(records, CHILD_BASELINE, exact_test="TEST")
     ev = expand_events(ident, CHILD_EVENTS, ["id", "subject", "b_site", "b_gender", "b_dob", "b_psuedo_guid",
-                                              *CHILD_FLAGS])
+                                              *CHILD_FLAGS, *more])
     return (ev.filter(non_empty_event())
             .select(F.col("id").alias("REDCap_id"), "subject", "redcap_event", "event_date", "event_age",
                     "register", F.col("b_site").alias("site"), recode(F.col("b_gender"), SEX_CODES).alias("sex"),
                     parse_date(F.col("b_dob")).alias("dob"), F.col("b_psuedo_guid").alias("psuedo_guid"),
-                    *[F.col(c).alias(c.replace("___", "_")) for c in CHILD_FLAGS]))
+                    *[F.col(c).alias(c.replace("___", "_")) for c in CHILD_FLAGS], *more))
 
 
-def parent_visits(records: DataFrame) -> DataFrame:
-    """Parent rows keyed like the child's: one row per parent record and event.
+def parent_events(records: DataFrame) -> DataFrame:
+    """Parent rows that count as visits or surveys, with all their own columns.
 
-    ``child_id`` and ``parent_id`` come from the baseline row, trimmed;
-    ``parent_id_dif`` is the row's own alternate attending parent. Visits with
+    ``b_child_id`` and ``b_parent_id`` come from the baseline row. Visits with
     blank registration drop, and covid rows with a blank date and completion
     ``'0'`` drop. Rows of records without a baseline have a null child ID.
     """
     df = attach_baseline(records, ["child_id", "parent_id"])
-    ev = expand_events(df, PARENT_EVENTS, ["id", "b_child_id", "b_parent_id", "parent_id_dif", "covid_dt"],
-                       dob_col=None)
+    ev = expand_events(df, PARENT_EVENTS, [*records.columns, "b_child_id", "b_parent_id"], dob_col=None)
     covid_blank = is_blank(F.col("covid_dt"))
-    keep = F.when(F.col("_survey"),
-                  ~(covid_blank & F.coalesce(F.trim(F.col("_complete")) == "0", F.lit(False)))) \
-        .otherwise(~is_blank(F.col("register")))
-    return (ev.filter(keep)
-            .select(F.col("id").alias("parent_record"), F.trim(F.col("b_child_id")).alias("child_id"),
-                    F.trim(F.col("b_parent_id")).alias("parent_id"), "parent_id_dif", "redcap_event",
-                    "event_date", "register"))
+    return ev.filter(F.when(F.col("_survey"),
+                            ~(covid_blank & F.coalesce(F.trim(F.col("_complete")) == "0", F.lit(False))))
+                     .otherwise(~is_blank(F.col("register"))))
+
+
+def parent_visits(records: DataFrame) -> DataFrame:
+    """Parent rows keyed like the child's: one row per parent record and event.
+
+    ``child_id`` and ``parent_id`` come from the baseline row, trimmed;
+    ``parent_id_dif`` is the row's own alternate attending parent.
+    """
+    return parent_events(records).select(
+        F.col("id").alias("parent_record"), F.trim(F.col("b_child_id")).alias("child_id"),
+        F.trim(F.col("b_parent_id")).alias("parent_id"), "parent_id_dif", "redcap_event", "event_date", "register")
 
 
 def baseline_rows(records: DataFrame) -> DataFrame:

@@ -42,6 +42,16 @@ def apply_patches(df: DataFrame, patches: DataFrame, column: str = "status", sub
     return out, unmatched
 
 
+def reviewed(inventory: DataFrame, corrections: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Apply reviewed corrections to status columns; ``columns`` maps their field names to the inventory's."""
+    patches = corrections.select("subject", F.col("redcap_event").alias("event"), F.col("field").alias("column"),
+                                 "value", "seq")
+    for field, column in columns.items():
+        own = patches.filter(F.col("column") == field).withColumn("column", F.lit(column))
+        inventory = apply_patches(inventory, own, column)[0].drop("patched")
+    return inventory
+
+
 def sweep_not_expected(df: DataFrame, visits=ADULT_VISITS, status: str = "status", subject: str = "subject",
                        event: str = "redcap_event") -> DataFrame:
     """Final override: events outside ``visits`` become ``NE`` with a blank

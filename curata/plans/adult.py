@@ -339,7 +339,7 @@ def remote_summary_rules(battery: str) -> list[S.Rule]:
 def build_inventory(t: Tables, reviewer: str = "list_a") -> DataFrame:
     """The adult inventory before export: spine less excluded subject-events,
     tablet status (with remote-summary rules and dual-enrollee waivers), Penn
-    status (with the same remote-summary rules), imaging label,
+    status (with the same remote-summary rules), reviewed corrections of both, imaging label,
     alias link, days from the first visit, shareable dates and ages, and the
     visit PIN (blank for non-visits)."""
     sp = spine_with(t.adult_records, ("misscat___7",) + REMOTE_SUMMARY_FIELDS)
@@ -351,6 +351,7 @@ def build_inventory(t: Tables, reviewer: str = "list_a") -> DataFrame:
     tb = tb.withColumnRenamed("status", "Curated_TLBX").drop("double")
     inv = S.apply_rules(penn_status_of(tb, t.penn), remote_summary_rules("penn")).withColumnRenamed("status",
                                                                                                    "Curated_Penn")
+    inv = P.reviewed(inv, t.status_patches, {"toolbox_status": "Curated_TLBX", "penn_status": "Curated_Penn"})
     inv = L.flag_imaging(inv, t.imaging_sessions)
     alias = crosswalk.groupBy(F.col("adult_id").alias("_a")).agg(F.min("dev_id").alias("dev_alias"))
     inv = inv.join(alias, inv["subject"] == alias["_a"], "left").drop("_a")

@@ -204,16 +204,6 @@ def interview_keys(t: Tables) -> DataFrame:
                  F.max(F.col("patienttype") == "Parent").alias("ksads_parent")))
 
 
-def reviewed(inventory: DataFrame, corrections: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Apply reviewed corrections to status columns; ``columns`` maps their field names to the inventory's."""
-    patches = corrections.select("subject", F.col("redcap_event").alias("event"), F.col("field").alias("column"),
-                                 "value", "seq")
-    for field, column in columns.items():
-        own = patches.filter(F.col("column") == field).withColumn("column", F.lit(column))
-        inventory = P.apply_patches(inventory, own, column)[0].drop("patched")
-    return inventory
-
-
 def build_family_inventory(spark: SparkSession, base: str, snapshot_date: str = AS_OF,
                            reviewer: str = "list_a") -> DataFrame:
     """The developmental inventory: linked child-parent visits less the
@@ -237,8 +227,8 @@ def build_family_inventory(spark: SparkSession, base: str, snapshot_date: str =
     j = j.withColumn("penn_status", F.coalesce(F.col("penn_status"), F.when(F.col("_fs").isNotNull(), F.lit(S.YES)),
                                                F.when(S.is_in("redcap_event", DEV_VISITS), F.lit(S.NO))
                                                .otherwise(F.lit(S.NE)))).drop("_fs", "_fe")
-    j = reviewed(j, t.status_patches, {"toolbox_status": "child_status", "parent_toolbox_status": "parent_status",
-                                       "penn_status": "penn_status"})
+    j = P.reviewed(j, t.status_patches, {"toolbox_status": "child_status", "parent_toolbox_status": "parent_status",
+                                         "penn_status": "penn_status"})
     ik = interview_keys(t).select(F.col("subject").alias("_ks"), F.col("event").alias("_ke"), "ksads_child",
                                   "ksads_parent")
     j = j.join(ik, (j["subject"] == ik["_ks"]) & (j["redcap_event"] == ik["_ke"]), "left").drop("_ks", "_ke")

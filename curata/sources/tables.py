@@ -80,3 +80,11 @@ class Tables:
     @cached_property
     def status_patches(self) -> DataFrame:
         return self.read("status_patches")
+
+    @cached_property
+    def teen_records(self) -> DataFrame:
+        return self.read("teen_records")
+
+    @cached_property
+    def pedigrees(self) -> DataFrame:
+        return self.read("pedigrees")
