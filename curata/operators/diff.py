@@ -1,10 +1,10 @@
 """Migration reconciliation: schema, key, cell and dictionary differences.
 
-Both exports are keyed. For cell comparison each side is unpivoted into narrow
-``(key, column, value)`` rows, the sides are joined on key and column, and one
-comparison expression keeps the differing cells. Very wide tables are
-unpivoted in column batches; no operator's schema grows with the table's
-width, so planning time stays linear in the number of columns.
+Both exports are keyed. For cell comparison each record's values form one array,
+the sides are joined on the key, and only cells of records that changed become
+rows, of which one comparison expression keeps those that really differ. Past the
+scan no operator's schema grows with the table's width, so planning time stays
+linear in the number of columns.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from curata.functions import remove_all_ws
 
 NOTE_MARKERS = ("note", "other", "des", "satisf")
-BATCH_COLUMNS = 500
 
 
 def is_notes_column(name: str, markers=NOTE_MARKERS) -> bool:
@@ -71,40 +70,25 @@ _DIFFERS = """CASE
   ELSE co <> cn END"""
 
 
-def _cells(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    """Unpivot ``cols`` to ``(keys, fi, value)`` rows: the column's position
-    and its raw value as text. One ``stack`` per batch of columns."""
-    key_sql = [q(k) for k in keys]
-    out = None
-    for start in range(0, len(cols), BATCH_COLUMNS):
-        batch = cols[start:start + BATCH_COLUMNS]
-        args = ", ".join(f"{start + i}, CAST({q(c)} AS STRING)" for i, c in enumerate(batch))
-        part = df.selectExpr(*key_sql, f"stack({len(batch)}, {args}) AS (fi, value)")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def _paired_long(old: DataFrame, new: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    """``(keys, field, old_value, new_value)`` for every compared cell of keys
-    on both sides.
-
-    Each side is unpivoted to narrow cell rows first, reduced to one value per
-    key and column (copies of a row count once) and joined on key and column
-    position, so every
-    operator has a fixed narrow schema and planning stays linear in the
-    number of columns, however wide the export. Column names are attached
-    after the join from a literal list (bounded by the schema width).
+def _records(df: DataFrame, keys: list[str], cols: list[str], name: str) -> DataFrame:
+    """One row per key with the values of ``cols``, as text, in one array; copies of a row count once."""
+    values = ", ".join(f"CAST({q(c)} AS STRING)" for c in cols)
+    return df.selectExpr(*[q(k) for k in keys], f"array({values}) AS {name}").groupBy(*[q(k) for k in keys]).agg(F.min(name).alias(name))
+
+
+def _changed_cells(old: DataFrame, new: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """``(keys, field, old_value, new_value)`` for every cell whose raw text
+    differs, of keys on both sides.
+
+    The sides are joined once per record. Records that did not change are
+    dropped as a whole, and only differing cells of the others become rows.
     """
-    # One value per key and column: copies of a row carry the same values, so
-    # the aggregate only collapses them. Grouping by (key, column) leaves each
-    # side hash-partitioned exactly as the join needs, so the join adds no
-    # further shuffle.
-    o = _cells(old, keys, cols).groupBy(*keys, "fi").agg(F.min("value").alias("old_value"))
-    n = _cells(new, keys, cols).groupBy(*keys, "fi").agg(F.min("value").alias("new_value"))
-    j = o.join(n, keys + ["fi"], "inner")
+    joined = _records(old, keys, cols, "_old").join(_records(new, keys, cols, "_new"), keys).filter("_old <> _new")
     names = ", ".join(lit_sql(c) for c in cols)
-    return j.selectExpr(*[q(k) for k in keys], f"element_at(array({names}), fi + 1) AS field", "old_value",
-                        "new_value")
+    key_sql = [q(k) for k in keys]
+    return (joined.selectExpr(*key_sql, "posexplode(arrays_zip(_old, _new)) AS (fi, cell)")
+            .filter("NOT cell._old <=> cell._new")
+            .selectExpr(*key_sql, f"element_at(array({names}), fi + 1) AS field", "cell._old AS old_value", "cell._new AS new_value"))
 
 
 def _differing(long: DataFrame, keys: list[str], floor_cols=(), notes: bool = False) -> DataFrame:
@@ -145,7 +129,7 @@ def diff_cells(old: DataFrame, new: DataFrame, keys: list[str], floor_cols=(), i
     values, _ = compared_columns(old, new, keys, ignore)
     if not values:
         return _empty(old.sparkSession, keys)
-    return _differing(_paired_long(old, new, keys, values), keys, floor_cols)
+    return _differing(_changed_cells(old, new, keys, values), keys, floor_cols)
 
 
 def diff_notes(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
@@ -154,7 +138,7 @@ def diff_notes(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     _, notes = compared_columns(old, new, keys)
     if not notes:
         return _empty(old.sparkSession, keys)
-    return _differing(_paired_long(old, new, keys, notes), keys, notes=True)
+    return _differing(_changed_cells(old, new, keys, notes), keys, notes=True)
 
 
 DICT_TRIMMED = ("form_name", "section_header", "field_type", "field_note")

@@ -69,7 +69,7 @@ def test_keys_dropped_and_added(spark):
     assert got == [("2", "v1", "dropped"), ("3", "v1", "added")]
 
 
-def test_wide_tables_compare_in_batches(spark):
+def test_wide_tables_compare_every_column(spark):
     n = 1203
     cols = [f"c{i}" for i in range(n)]
     schema = ", ".join(["id string", "redcap_event_name string"] + [f"{c} string" for c in cols])
