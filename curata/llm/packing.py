@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curata.llm.common import groups_for, map_groups, map_rows, stored
+from curata.llm.common import LOWER, UPPER, groups_for, map_groups, map_rows, stored
 
 GROUP_PIECES = 20_000
 PATIENCE = 32  # sequences that the search fails to improve before it ends
@@ -29,17 +29,33 @@ PIECE = "piece int, start long, length long, ids_crc32 long"
 
 
 class WordTokens(dict):
-    """Token ids of words between spaces, as bytes; for tokenizers that never join two such words."""
+    """Token ids of words between spaces, as bytes; for tokenizers that never join two such words.
+
+    Where the tokenizer parts letters from a mark after them, or ignores case, a
+    new word takes its ids from those of its letters, so that fewer are encoded.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.ignores_case = self.ids_of(UPPER) == self.ids_of(LOWER)
+        splitter = self.tokenizer.pre_tokenizer
+        self.parted = "".join(m for m in ".,;:!?" if splitter and len(splitter.pre_tokenize_str(f"a{m}")) == 2)
+
+    def ids_of(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = self[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if word[-1:] in self.parted and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif self.ignores_case and word.isascii() and word.isalpha() and not word.islower():
+            ids = self[word.lower()]
+        else:
+            ids = self.ids_of(word)
+        self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
