@@ -91,3 +91,21 @@ def test_vector_links_match_all_pairs(spark):
     assert len(found) == len(vectors)
     for i in set(range(len(vectors))) - set(valid):
         assert (found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (0, i, True)
+
+
+def test_no_link_is_lost_in_a_group_of_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "LIST_ROWS", 5)
+    monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", 64)
+    monkeypatch.setattr(vector_dedup, "BLOCK_BYTES", 0)
+    random = np.random.default_rng(8)
+    near = random.standard_normal(12) + random.standard_normal((700, 12)) * 0.2
+    vectors = np.float32([*near, *random.standard_normal((300, 12))]).astype(float)
+    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<float>, label int")
+    found = {r["vec_id"]: r for r in vector_dedup.link_vectors(table).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    linked = unit @ unit.T >= 0.93
+    component = np.arange(len(vectors))
+    while (least := np.where(linked, component, len(vectors)).min(1)).tolist() != component.tolist():
+        component = least
+    assert [found[i]["n_links"] for i in range(len(vectors))] == (linked.sum(1) - 1).tolist()
+    assert [found[i]["component_id"] for i in range(len(vectors))] == component.tolist()
