@@ -130,16 +130,9 @@ def delete(index: LineIndex, ids: DataFrame) -> LineIndex:
     counts = stored(index.counts.join(gone, ["shard", "key"], "left_anti").union(again), "line-counts")
     dead = gone.join(counts, ["shard", "key"], "left_anti")
 
-    def drop(key: tuple, filters: pd.DataFrame, frame: pd.DataFrame) -> pd.DataFrame:
-        hashes, out = key_hashes(frame["key"]), []
-        for data in filters["filter"]:
-            cells = np.frombuffer(data, np.uint16).reshape(-1, cuckoo.CELLS)
-            here = cuckoo.contains(cells, hashes)
-            out.append(cuckoo.remove(cells, hashes[here]).tobytes())
-            hashes = hashes[~here]
-        return pd.DataFrame({"shard": filters["shard"], "filter": out})
-
-    filters = index.filters.groupBy("shard").cogroup(dead.groupBy("shard")).applyInPandas(drop, FILTERS)
+    # A shard has several filters, and a mark in one of them may stand for another key. So they are built anew.
+    touched = stored(dead.select("shard").distinct(), "line-shards")
+    filters = index.filters.join(touched, "shard", "left_anti").union(new_filters(counts.join(touched, "shard", "left_semi")))
     return LineIndex(references, counts, stored(filters, "line-filters"), index.shards)
 
 

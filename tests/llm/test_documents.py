@@ -85,6 +85,21 @@ def test_line_index_is_reversible(spark):
     assert counts(line_dedup.delete(both, new)) == counts(before)
 
 
+def test_deletion_keeps_live_keys_that_share_a_mark(spark):
+    lines = [f"made-up line {i}" for i in range(3_000)]
+    of_key, same = {line_dedup.line_key(x.encode()): x for x in lines}, defaultdict(list)
+    for r in line_dedup.insert(docs_of(spark, ["\n".join(lines)])).counts.collect():
+        mark = cuckoo.marks_and_buckets(np.frombuffer(r["key"], np.uint64)[:1], 1)[0][0]
+        same[r["shard"], mark].append(of_key[bytes(r["key"])])
+    live, dead = next(x for x in same.values() if len(x) > 1)[:2]
+    docs = docs_of(spark, [live, dead, live])
+    index = None
+    for i in range(2):
+        index = line_dedup.insert(docs.where(f"doc_id = {i}"), index)
+    index = line_dedup.insert(docs.where("doc_id = 2"), line_dedup.delete(index, docs.where("doc_id = 1")))
+    assert [(r["n_docs"], r["first_doc"]) for r in index.counts.collect()] == [(2, 0)]
+
+
 def test_cuckoo_filter():
     keys = np.random.default_rng(2).integers(0, 1 << 63, 5_000).astype(np.uint64)
     cells = cuckoo.build(keys[:4_000])
