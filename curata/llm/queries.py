@@ -37,7 +37,7 @@ def dedup_exact(spark: SparkSession, base: str) -> DataFrame:
 def archive_pages(spark: SparkSession, base: str) -> DataFrame:
     """Write every page to WARC archives and list the records that reading them back gives."""
     records = warc.read_archives(warc.write_archives(table(spark, base, "pages")))
-    page = lambda column: F.substring_index(column, ":", -1).cast("long")
+    page = lambda column: F.when(F.col(column).startswith(warc.PAGE), F.substring_index(column, ":", -1)).cast("long")
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           page("refers_to").alias("refers_to"))
 

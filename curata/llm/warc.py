@@ -28,6 +28,7 @@ from curata.session import run_dir
 
 ARCHIVE_BYTES = 256 << 20  # an archive that has reached this size is closed
 BLOCK = 1 << 20
+PAGE = "urn:x-page:"  # begins the record IDs of rows that have an ID
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORD = pa.schema([("record_id", pa.string()), ("uri", pa.string()), ("record_type", pa.string()),
@@ -63,8 +64,8 @@ def write_archives(pages: DataFrame, id_column: str = "page_id", uri_column: str
     in UTF-8, a null one as an empty payload. Of equal payloads of at least
     ``least_bytes`` bytes, the row with the largest ID gets the response record.
     Rows should have distinct IDs; a row that repeats that ID with an equal
-    payload is a response too. Rows with a null ID are refused, since a record
-    needs one.
+    payload is a response too. A row with a null ID becomes a response record
+    with a generated ``urn:uuid:`` ID.
 
     ``folder`` is shared storage that ``pyarrow.fs`` can open; by default a new
     folder under the session's output root. Tasks write files of new names, and
@@ -89,13 +90,11 @@ def write_archives(pages: DataFrame, id_column: str = "page_id", uri_column: str
         for batch in batches:
             for part in parts_of(batch):
                 for identifier, uri, payload, digest, holder in zip(*(c.to_pylist() for c in part.columns), strict=True):
-                    if identifier is None:
-                        raise ValueError("a page without an ID cannot be written as a record")
                     if out is None:
                         name, records, size = f"{uuid.uuid4().hex}.warc.gz", 0, 0
                         out = files.open_output_stream(f"{base}/{name}", compression=None)
-                    refers_to = None if holder is None or holder == identifier else f"urn:x-page:{holder}"
-                    data = member(f"urn:x-page:{identifier}", uri, payload, sha1_text(digest), refers_to, date)
+                    refers_to = None if identifier is None or holder is None or holder == identifier else f"{PAGE}{holder}"
+                    data = member(uuid.uuid4().urn if identifier is None else f"{PAGE}{identifier}", uri, payload, sha1_text(digest), refers_to, date)
                     out.write(data)
                     records, size = records + 1, size + len(data)
                     if size >= ARCHIVE_BYTES:

@@ -9,7 +9,7 @@ import io
 import numpy as np
 import pytest
 
-from curata.llm import html_text, url_filter, vector_dedup, warc
+from curata.llm import html_text, queries, url_filter, vector_dedup, warc
 
 PAGES = [(1, "http://a.net/x", "<p>same</p>"), (2, None, "<p>same</p>"), (3, "b c\r\nd", None), (4, "x", ""), (5, "y", "é" * 70_000),
          (6, "z", "WARC/1.1\r\n\r\n"), (7, "z", "<p>same</p>")]
@@ -31,6 +31,14 @@ def test_archives_return_what_was_written(spark):
         assert r["payload"] == (data if last == identifier else b"")
 
 
+def test_pages_without_an_id_are_archived(spark, tmp_path):
+    rows = [(None, "http://a.net/x", "<p>same</p>"), (2, None, "<p>same</p>"), (None, None, None)]
+    pages_of(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    found = queries.archive_pages(spark, str(tmp_path)).collect()
+    assert sorted((r["page_id"] or 0, r["payload_bytes"], r["record_type"], r["refers_to"]) for r in found) == [
+        (0, 0, "response", None), (0, 11, "response", None), (2, 11, "response", None)]
+
+
 def test_damaged_archives_raise():
     record = warc.member("urn:x-page:1", "u", b"payload", warc.sha1_text(hashlib.sha1(b"payload").digest()), None, "2020-01-01T00:00:00Z")
     assert len(list(warc.read_records(io.BytesIO(record * 3)))) == 3
