@@ -2,7 +2,7 @@
 
 The standard library's parser streams through the page, and block elements cut
 its text into lines. Elements that HTML or common class names mark as
-boilerplate are left out. For the rest, the ratio of text to tags is taken per
+boilerplate are left out, unless they turn out to hold the article. For the rest, the ratio of text to tags is taken per
 line and smoothed with a Gaussian; lines above a threshold form clusters, and
 these select the region of the page that holds the article. Within that region
 every line stays, short ones too.
@@ -11,6 +11,7 @@ every line stays, short ones too.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -20,11 +21,14 @@ from pyspark.sql import functions as F
 
 from curata.llm.common import map_rows
 
-# Elements that never hold main text, with all that is in them.
-LEFT_OUT = frozenset("script style noscript template title nav header footer aside form button select textarea iframe object svg "
-                     "canvas audio video dialog menu datalist".split())
+# Elements whose text is never read.
+UNREAD = frozenset("script style noscript template title button select textarea iframe object svg canvas audio video datalist".split())
+# These and elements they hold are left out as boilerplate.
+LEFT_OUT = UNREAD | frozenset("nav header footer aside form dialog menu".split())
 BLOCKS = frozenset("address article blockquote body br caption dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr "
                    "html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
+# Open elements that end where the given one begins; a paragraph ends at any block.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Words in class, id or role that mark boilerplate.
 MARKS = frozenset("ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
@@ -34,67 +38,144 @@ MARKS = frozenset("ad ads advert adverts advertisement advertising alert banner
 WIDTHS = (0.06, 0.24, 0.4, 0.24, 0.06)  # a Gaussian over five lines
 
 
+@dataclass(eq=False)
+class Element:
+    """A block element, or another one that is marked as boilerplate."""
+
+    tag: str
+    parent: Element | None
+    boilerplate: bool = False
+    region: int = 0  # number of the article or main element around it; 0 outside
+    tags_before: int = 0
+    depth: int = 1  # how often an inline element is open within itself
+    closed: bool = False  # by its own end tag
+    plain: int = 0  # characters outside links
+    dropped: bool = False
+
+
 @dataclass
 class Line:
     text: str
     tags: int
-    region: int  # number of the article or main element around it; 0 outside
+    plain: int
+    element: Element
+
+    @property
+    def region(self) -> int:
+        return self.element.region
 
 
 class LineParser(HTMLParser):
-    """Collects the lines of a page."""
+    """Collects the lines of a page and the elements around them."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.pieces: list[str] = []
-        self.tags = self.regions = 0
-        self.open_regions: list[tuple[str, int]] = []
-        self.skipped, self.depth = "", 0  # element left out now, and how often it is nested in itself
+        self.tags = self.plain = self.regions = self.unread = 0
+        self.in_link = False
+        self.elements = [Element("", None)]  # parents come before their children
+        self.open = self.elements[:]
+        self.open_tags: Counter[str] = Counter()
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            self.lines.append(Line(text, self.tags, self.open_regions[-1][1] if self.open_regions else 0))
+            self.lines.append(Line(text, self.tags, self.plain, self.open[-1]))
             self.tags = 0
-        self.pieces = []
+        self.pieces, self.plain = [], 0
+
+    def end_element(self) -> None:
+        self.end_line()
+        element = self.open.pop()
+        self.open_tags[element.tag] -= 1
+        self.unread -= element.tag in UNREAD
+        if element.boilerplate:
+            self.tags = element.tags_before
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipped:
-            if self.skipped not in ("p", "li") or tag not in BLOCKS:
-                self.depth += tag == self.skipped
-                return
-            self.skipped = ""  # a paragraph or list item without an end tag ends here
         self.tags += 1
         if tag in BLOCKS or tag in LEFT_OUT:
             self.end_line()
-        if tag in VOID:
+            self.end_implied(tag)
+        if tag == "a":
+            self.in_link = any(name == "href" for name, _ in attrs)
+        if tag in VOID or tag in ("html", "body"):
             return
-        if tag in LEFT_OUT or attrs and tag not in ("html", "body", "main") and marked(attrs):
+        boilerplate = tag in LEFT_OUT or bool(attrs) and tag != "main" and marked(attrs)
+        if boilerplate or tag in BLOCKS:
             self.end_line()
-            self.skipped, self.depth = tag, 1
-        elif tag in ("article", "main"):
-            self.regions += 1
-            self.open_regions.append((tag, self.regions))
+            self.regions += tag in ("article", "main")
+            region = self.regions if tag in ("article", "main") else self.open[-1].region
+            self.open.append(Element(tag, self.open[-1], boilerplate, region, self.tags))
+            self.elements.append(self.open[-1])
+            self.open_tags[tag] += 1
+            self.unread += tag in UNREAD
+            if boilerplate:
+                self.tags = 0
+        elif self.open[-1].tag == tag:
+            self.open[-1].depth += 1
+
+    def end_implied(self, tag: str) -> None:
+        """End open elements whose end tag may be left out before ``tag``."""
+        if tag == "br" or tag in UNREAD:
+            return
+        for k in range(len(self.open) - 1, 0, -1):
+            name = self.open[k].tag
+            if name == "p" or name in ENDED_BY.get(tag, ()):
+                while len(self.open) > k:
+                    self.end_element()
+            elif name in BLOCKS or name in LEFT_OUT:
+                break
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID or tag not in LEFT_OUT:
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            self.depth -= tag == self.skipped
-            if not self.depth:
-                self.skipped = ""
-            return
         self.tags += 1
-        if tag in BLOCKS:
+        self.in_link = self.in_link and tag != "a"
+        if tag in BLOCKS or tag in LEFT_OUT:
             self.end_line()
-            if self.open_regions and self.open_regions[-1][0] == tag:
-                self.open_regions.pop()
+            found = self.open_tags[tag] > 0
+            while found:  # elements inside that are still open end with it
+                found = self.open[-1].tag != tag
+                self.open[-1].closed = not found
+                self.end_element()
+        elif self.open[-1].tag == tag:
+            self.open[-1].depth -= 1
+            if not self.open[-1].depth:
+                self.open[-1].closed = True
+                self.end_element()
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
+        if not self.unread:
             self.pieces.append(data)
+            self.plain += 0 if self.in_link else len(data.strip())
+
+    def kept_lines(self) -> list[Line]:
+        """Lines outside boilerplate.
+
+        An element marked as boilerplate stays if it holds the page's largest
+        article and that is no shorter than the text outside all marked
+        elements. It also stays if it holds most of the page's text, and the page
+        has no article or the element no end tag.
+        """
+        for line in self.lines:
+            line.element.plain += line.plain
+        for element in self.elements[1:]:
+            element.dropped = element.boilerplate or element.parent.dropped
+        outside = sum(x.plain for x in self.lines if not x.element.dropped)
+        for element in self.elements[:0:-1]:
+            element.parent.plain += element.plain
+        article = max((x for x in self.elements if x.tag in ("article", "main")), key=lambda x: x.plain, default=None)
+        holders, around = set(), article if article and article.plain >= outside else None
+        while around:
+            holders.add(around)
+            around = around.parent
+        for element in self.elements[1:]:
+            most = 2 * element.plain > self.elements[0].plain and not (article and element.closed)
+            element.dropped = element.parent.dropped or element.boilerplate and not most and element not in holders
+        return [x for x in self.lines if not x.element.dropped]
 
 
 def marked(attrs: list[tuple[str, str | None]]) -> bool:
@@ -126,7 +207,7 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    if not (lines := parser.lines):
+    if not (lines := parser.kept_lines()):
         return ""
     chosen = clustered(lines)
     weight: dict[int, int] = {}

@@ -75,6 +75,16 @@ def test_main_text():
     assert [html_text.main_text(x) for x in ("", "<", "<p>", "only text")] == ["", "<", "", "only text"]
 
 
+def test_marked_elements_that_hold_the_article_stay():
+    prose = "This sentence is long enough to count as running text of an article. " * 2
+    article, links = f"<article><h1>Title</h1><p>{prose}</p></article>", "<ul><li><a href=x>no</a></ul>"
+    for page in (f"<div class='content-sidebar-wrap'>{article}</div><div class='sidebar'>no</div>", f"<form><input>{article}</form>",
+                 f"<div><nav>{links}</div>{article}", f"<nav>{links}{article}", f"<div><div class='menu'>{links}</div>{article}",
+                 f"<div id='comments'><p>no</div>{article}"):
+        assert html_text.main_text(page) == f"Title {prose}".strip()
+    assert html_text.main_text(f"<div class='has-sidebar'><p>{prose}</p><div class='sidebar'>no</div></div>") == prose.strip()
+
+
 def test_extraction_keeps_every_row(spark):
     found = html_text.extract_text(pages_of(spark, PAGES + PAGES[:1])).collect()
     assert len(found) == len(PAGES) + 1 and all(r["n_chars"] == len(r["text"]) for r in found)
