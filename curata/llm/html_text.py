@@ -4,8 +4,9 @@ The standard library's parser streams through the page, and block elements cut
 its text into lines. Elements that HTML or common class names mark as
 boilerplate are left out, unless they turn out to hold the article. For the rest, the ratio of text to tags is taken per
 line and smoothed with a Gaussian; lines above a threshold form clusters, and
-these select the region of the page that holds the article. Within that region
-every line stays, short ones too.
+these select the article element. On a page without one, the innermost block
+around most of the text takes its place. Within it every line stays, short ones
+too.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ MARKS = frozenset("ad ads advert adverts advertisement advertising alert banner
                   "consent contentinfo cookie cookies disclaimer disqus footer gdpr header masthead menu modal nav navbar navigation "
                   "newsletter notice notification pagination popup promo promoted promotion recommended related replies search share "
                   "sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
+# Blocks that can hold a whole article.
+CONTAINERS = LEFT_OUT | frozenset("blockquote center dd details div fieldset section table tbody td".split())
 WIDTHS = (0.06, 0.24, 0.4, 0.24, 0.06)  # a Gaussian over five lines
 
 
@@ -201,6 +204,30 @@ def clustered(lines: list[Line]) -> np.ndarray:
     return found[(found >= alone[0]) & (found <= alone[-1])]
 
 
+def enclosed(lines: list[Line], elements: list[Element]) -> list[Line]:
+    """All lines of the innermost block that holds two thirds of the text outside links.
+
+    Lines count by the square root of their length, so that a single long
+    paragraph doesn't outweigh the others. Where only the page itself holds them
+    all, lines of links at its start and end are left out; headings are not.
+    """
+    weight = dict.fromkeys(elements, 0.0)
+    for line in lines:
+        weight[line.element] += line.plain ** 0.5
+    for element in elements[:0:-1]:
+        weight[element.parent] += weight[element]
+    page = elements[0]
+    block = next((x for x in reversed(elements) if x.tag in CONTAINERS and 3 * weight[x] >= 2 * weight[page] > 0), page)
+    if block is page:
+        text = [i for i, x in enumerate(lines) if x.plain or re.fullmatch("h[1-6]", x.element.tag)]
+        return lines[text[0]:text[-1] + 1] if text else lines
+    inside = {block}
+    for element in elements[1:]:
+        if element.parent in inside:
+            inside.add(element)
+    return [x for x in lines if x.element in inside]
+
+
 def main_text(html: str) -> str:
     """The article's lines, joined by spaces."""
     parser = LineParser()
@@ -218,7 +245,7 @@ def main_text(html: str) -> str:
         return " ".join(x.text for x in lines if x.region == region)
     if any(x.region for x in lines):
         return " ".join(x.text for x in lines if x.region)
-    return " ".join(x.text for x in lines[chosen[0]:chosen[-1] + 1])
+    return " ".join(x.text for x in enclosed(lines, parser.elements))
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:

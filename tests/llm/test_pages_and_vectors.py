@@ -85,6 +85,16 @@ def test_marked_elements_that_hold_the_article_stay():
     assert html_text.main_text(f"<div class='has-sidebar'><p>{prose}</p><div class='sidebar'>no</div></div>") == prose.strip()
 
 
+def test_pages_without_an_article_element_keep_all_of_its_lines():
+    prose = "This sentence is long enough to count as running text of an article. " * 4
+    links = "<ul>" + "<li><a href=x>no</a>" * 12 + "</ul>"
+    for long in (prose, prose * 80):
+        body = f"<h1>Title</h1><p>{prose}</p><p>{prose}</p><p>{long}</p><p>{prose}</p><p>{prose}</p><p>The end.</p>"
+        want = " ".join(f"Title {prose} {prose} {long} {prose} {prose} The end.".split())
+        assert html_text.main_text(f"<div>{links}</div><div>{body}</div><div>{links}</div>") == want
+        assert html_text.main_text(f"{links}{body}{links}") == want
+
+
 def test_extraction_keeps_every_row(spark):
     found = html_text.extract_text(pages_of(spark, PAGES + PAGES[:1])).collect()
     assert len(found) == len(PAGES) + 1 and all(r["n_chars"] == len(r["text"]) for r in found)
