@@ -6,9 +6,11 @@ import hashlib
 import re
 import zlib
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from curata.llm import cuckoo, exact_dedup, line_dedup, mixing, near_dedup, packing, quality
 from curata.llm import setsketch as ss
@@ -92,10 +94,12 @@ def test_deletion_keeps_live_keys_that_share_a_mark(spark):
         mark = cuckoo.marks_and_buckets(np.frombuffer(r["key"], np.uint64)[:1], 1)[0][0]
         same[r["shard"], mark].append(of_key[bytes(r["key"])])
     live, dead = next(x for x in same.values() if len(x) > 1)[:2]
-    docs = docs_of(spark, [live, dead, live])
+    others = [f"another made-up line {i}" for i in range(800)]  # so that the second filters have many buckets
+    docs = docs_of(spark, [live, "\n".join([dead, *others]), live])
     index = None
     for i in range(2):
         index = line_dedup.insert(docs.where(f"doc_id = {i}"), index)
+    index = replace(index, filters=index.filters.orderBy(F.length("filter")).coalesce(1))  # the first insertion's come first
     index = line_dedup.insert(docs.where("doc_id = 2"), line_dedup.delete(index, docs.where("doc_id = 1")))
     assert [(r["n_docs"], r["first_doc"]) for r in index.counts.collect()] == [(2, 0)]
 
