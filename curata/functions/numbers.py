@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from curata.functions.ids import _col
 
+# A number as people write it; a cast alone would take 12D and 7f too.
+WRITTEN_NUMBER = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def to_number(c: Column | str) -> Column:
-    """Text to double; blank and junk give null, and NaN becomes null."""
-    x = F.trim(_col(c)).try_cast("double")
-    return F.when(~F.isnan(x), x)
+    """Text to double; blank and junk give null."""
+    x = F.trim(_col(c).cast("string"))
+    return F.when(x.rlike(WRITTEN_NUMBER), x.try_cast("double"))
 
 
 def round_even(c: Column | str, digits: int = 0) -> Column:

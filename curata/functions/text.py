@@ -39,8 +39,8 @@ def normalize_height(c: Column | str) -> Column:
 
 def concat_reasons(*cols: Column | str, sep: str = "...") -> Column:
     """Join non-null values with ``sep``; null when all are null."""
-    joined = F.concat_ws(sep, *[_col(c) for c in cols])
-    return F.when(joined != "", joined)
+    values = [_col(c) for c in cols]
+    return F.when(F.coalesce(*values).isNotNull(), F.concat_ws(sep, *values))
 
 
 def contains_ci(c: Column | str, text: str) -> Column:

@@ -1,10 +1,11 @@
 """Migration reconciliation: schema, key, cell and dictionary differences.
 
-Both exports are keyed. For cell comparison each record's values form one array,
-the sides are joined on the key, and only cells of records that changed become
-rows, of which one comparison expression keeps those that really differ. Past the
-scan no operator's schema grows with the table's width, so planning time stays
-linear in the number of columns.
+Both exports are keyed. For cell comparison the sides are first joined on the key
+and a digest of each record, so that only changed records are shuffled with their
+values. Those form one array; cells that differ become rows, of which one
+comparison expression keeps those that really changed. Past the scan no
+operator's schema grows with the table's width, so planning time stays linear in
+the number of columns.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curata.functions import remove_all_ws
+from curata.functions.numbers import WRITTEN_NUMBER
 
 NOTE_MARKERS = ("note", "other", "des", "satisf")
 
@@ -57,8 +59,11 @@ def lit_sql(text: str) -> str:
 _CLEAN = "regexp_replace(regexp_replace({x}, '[\\r\\n]', ''), '^\\\\s+|\\\\s+$', '')"
 # Cleaning of a notes cell: remove CR and LF, then outer spaces and tabs; null equals ''.
 _NOTES_CLEAN = "coalesce(regexp_replace(regexp_replace({x}, '[\\r\\n]', ''), '^[ \\\\t]+|[ \\\\t]+$', ''), '')"
-# A cleaned value as a number, if it is written as one; a cast alone would take 12D and 7f too.
-_NUMBER = "CASE WHEN {x} RLIKE '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$' THEN try_cast({x} AS DOUBLE) END"
+# A cleaned value as a number, if it is written as one.
+_NUMBER = "CASE WHEN {x} RLIKE '" + WRITTEN_NUMBER + "' THEN try_cast({x} AS DOUBLE) END"
+# A number without an exponent by its digits, without padding zeros and plus sign, so that no digit is lost to rounding.
+_DIGITS = ("CASE WHEN {x} RLIKE '^[+-]?[0-9]*[.]?[0-9]*$' THEN regexp_replace(regexp_replace(regexp_replace({x}, "
+           "'^[+]?(-?)0*', '$1'), '([.][0-9]*?)0*$', '$1'), '[.]$', '') END")
 # Whether cleaned values co and cn differ: null and '' are both missing and two
 # missing values are equal; numbers (floored ones rounded half to even at one
 # decimal first) compare as numbers when both sides parse, else exact text.
@@ -66,7 +71,7 @@ _DIFFERS = """CASE
   WHEN (co IS NULL OR co = '') AND (cn IS NULL OR cn = '') THEN false
   WHEN (co IS NULL OR co = '') OR (cn IS NULL OR cn = '') THEN true
   WHEN xo IS NOT NULL AND xn IS NOT NULL AND NOT isnan(xo) AND NOT isnan(xn)
-    THEN CASE WHEN floored THEN floor(rint(xo * 10) / 10) <> floor(rint(xn * 10) / 10) ELSE coalesce(eo <> en, xo <> xn) END
+    THEN CASE WHEN floored THEN floor(rint(xo * 10) / 10) <> floor(rint(xn * 10) / 10) ELSE coalesce(eo <> en AND NOT (xo = 0 AND xn = 0), xo <> xn) END
   ELSE co <> cn END"""
 
 
@@ -76,14 +81,28 @@ def _records(df: DataFrame, keys: list[str], cols: list[str], name: str) -> Data
     return df.selectExpr(*[q(k) for k in keys], f"array({values}) AS {name}").groupBy(*[q(k) for k in keys]).agg(F.min(name).alias(name))
 
 
+def _changed_keys(old: DataFrame, new: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """Keys on both sides whose values may differ, by a digest of each record; a blank value counts as missing."""
+    digest = "xxhash64(" + ", ".join(f"coalesce(CAST({q(c)} AS STRING), '')" for c in cols) + ")"
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return (df.selectExpr(*[q(k) for k in keys], f"{digest} AS d").groupBy(*[q(k) for k in keys])
+                .agg(F.min("d").alias(f"{name}_least"), F.max("d").alias(f"{name}_most")))
+
+    return (side(old, "_old").join(side(new, "_new"), keys)
+            .filter("NOT (_old_least = _new_least AND _old_least = _old_most AND _new_least = _new_most)").select(*[q(k) for k in keys]))
+
+
 def _changed_cells(old: DataFrame, new: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     """``(keys, field, old_value, new_value)`` for every cell whose raw text
     differs, of keys on both sides.
 
-    The sides are joined once per record. Records that did not change are
-    dropped as a whole, and only differing cells of the others become rows.
+    Records that did not change drop out by their digest, before their values
+    are shuffled, and only differing cells of the others become rows.
     """
-    joined = _records(old, keys, cols, "_old").join(_records(new, keys, cols, "_new"), keys).filter("_old <> _new")
+    changed = _changed_keys(old, new, keys, cols)
+    sides = [_records(df.join(changed, keys, "left_semi"), keys, cols, name) for df, name in ((old, "_old"), (new, "_new"))]
+    joined = sides[0].join(sides[1], keys).filter("NOT _old <=> _new")
     names = ", ".join(lit_sql(c) for c in cols)
     key_sql = [q(k) for k in keys]
     return (joined.selectExpr(*key_sql, "posexplode(arrays_zip(_old, _new)) AS (fi, cell)")
@@ -100,7 +119,7 @@ def _differing(long: DataFrame, keys: list[str], floor_cols=(), notes: bool = Fa
     cleaned = long.selectExpr("*", _CLEAN.format(x="old_value") + " AS co", _CLEAN.format(x="new_value") + " AS cn",
                               f"coalesce(field IN ({floored}), false) AS floored")
     typed = cleaned.selectExpr("*", f"{_NUMBER.format(x='co')} AS xo", f"{_NUMBER.format(x='cn')} AS xn",
-                               "try_cast(co AS DECIMAL(38, 12)) AS eo", "try_cast(cn AS DECIMAL(38, 12)) AS en")
+                               f"{_DIGITS.format(x='co')} AS eo", f"{_DIGITS.format(x='cn')} AS en")
     return typed.filter(_DIFFERS).select(*keys, "field", "old_value", "new_value")
 
 

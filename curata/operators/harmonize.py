@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from curata.functions import SEX_CODES, has_flag, id_head, is_blank, parse_date, recode
 from curata.functions.dates import DAYS_PER_YEAR
+from curata.functions.numbers import WRITTEN_NUMBER
 
 BASELINE_EVENT = "visit_1_arm_1"
 
@@ -139,9 +140,8 @@ def _date_sql(col: str) -> str:
 
 
 def _number_sql(col: str) -> str:
-    """SQL text of ``functions.to_number``: junk and NaN are null."""
-    x = f"try_cast(trim({_q(col)}) AS DOUBLE)"
-    return f"CASE WHEN isnan({x}) THEN NULL ELSE {x} END"
+    """SQL text of ``functions.to_number``: junk is null."""
+    return f"CASE WHEN trim({_q(col)}) RLIKE '{WRITTEN_NUMBER}' THEN try_cast(trim({_q(col)}) AS DOUBLE) END"
 
 
 def _lit(v) -> str:

@@ -43,13 +43,17 @@ def apply_patches(df: DataFrame, patches: DataFrame, column: str = "status", sub
 
 
 def reviewed(inventory: DataFrame, corrections: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Apply reviewed corrections to status columns; ``columns`` maps their field names to the inventory's."""
-    patches = corrections.select("subject", F.col("redcap_event").alias("event"), F.col("field").alias("column"),
-                                 "value", "seq")
-    for field, column in columns.items():
-        own = patches.filter(F.col("column") == field).withColumn("column", F.lit(column))
-        inventory = apply_patches(inventory, own, column)[0].drop("patched")
-    return inventory
+    """Apply reviewed corrections to status columns; ``columns`` maps their field names to the inventory's.
+
+    Of several corrections of one cell the one entered last counts. All fields
+    are pivoted into one row per subject and event, so they cost one join.
+    """
+    last = [F.max(F.when(F.col("field") == field, F.struct("seq", "value"))).alias(f"_{column}") for field, column in columns.items()]
+    wanted = (corrections.filter(F.col("field").isin(*columns)).groupBy(F.col("subject").alias("_ps"), F.col("redcap_event").alias("_pe"))
+              .agg(*last))
+    joined = inventory.join(wanted, (inventory["subject"] == wanted["_ps"]) & (inventory["redcap_event"] == wanted["_pe"]), "left")
+    patched = {column: F.coalesce(F.col(f"_{column}.value"), inventory[column]).alias(column) for column in columns.values()}
+    return joined.select(*[patched.get(c, inventory[c]) for c in inventory.columns])
 
 
 def sweep_not_expected(df: DataFrame, visits=ADULT_VISITS, status: str = "status", subject: str = "subject",

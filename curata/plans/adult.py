@@ -18,7 +18,6 @@ from curata.functions import (
 from curata.operators import exclusions as X
 from curata.operators import harmonize as H
 from curata.operators import linkage as L
-from curata.operators import patches as P
 from curata.operators import relational as REL
 from curata.operators import reports as R
 from curata.operators import status as S
@@ -29,9 +28,10 @@ from curata.sources import Tables, write_and_read
 AS_OF = "2022-02-04"
 
 
-def spine_with(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """The adult spine carrying extra raw columns of each record row."""
-    ident = H.identify_records(records, H.ADULT_BASELINE)
+def spine_with(records: DataFrame, carry: tuple[str, ...] = (), baseline: tuple[str, ...] = ()) -> DataFrame:
+    """The adult spine carrying extra raw columns of each record row, and of its baseline row under ``b_`` names."""
+    carry = (*carry, *[f"b_{c}" for c in baseline])
+    ident = H.identify_records(records, [*H.ADULT_BASELINE, *baseline])
     ev = H.expand_events(ident, H.ADULT_EVENTS, ["id", "subject", "b_site", "b_gender", "b_dob", *carry])
     return (ev.filter(H.non_empty_event())
             .select(F.col("id").alias("REDCap_id"), "subject", "redcap_event", "sub_event", "event_date",
@@ -336,49 +336,6 @@ def remote_summary_rules(battery: str) -> list[S.Rule]:
     return rules
 
 
-def build_inventory(t: Tables, reviewer: str = "list_a") -> DataFrame:
-    """The adult inventory before export: spine less excluded subject-events,
-    tablet status (with remote-summary rules and dual-enrollee waivers), Penn
-    status (with the same remote-summary rules), reviewed corrections of both, imaging label,
-    alias link, days from the first visit, shareable dates and ages, and the
-    visit PIN (blank for non-visits)."""
-    sp = spine_with(t.adult_records, ("misscat___7",) + REMOTE_SUMMARY_FIELDS)
-    sheets = X.read_exclusion_sheets(t.exclusion_list).filter(F.col("reviewer") == reviewer)
-    sp = REL.exclude_keys(sp, sheets.select("subject", F.when(F.col("event_given"), F.col("event")).alias("event")))
-    crosswalk = L.alias_crosswalk(t.aliases)
-    tb = S.apply_rules(toolbox_status_of(sp, t.toolbox_scores), remote_summary_rules("toolbox"))
-    tb = double_status_of(tb, t.toolbox_scores, crosswalk)
-    tb = tb.withColumnRenamed("status", "Curated_TLBX").drop("double")
-    inv = S.apply_rules(penn_status_of(tb, t.penn), remote_summary_rules("penn")).withColumnRenamed("status",
-                                                                                                   "Curated_Penn")
-    inv = P.reviewed(inv, t.status_patches, {"toolbox_status": "Curated_TLBX", "penn_status": "Curated_Penn"})
-    inv = L.flag_imaging(inv, t.imaging_sessions)
-    alias = crosswalk.groupBy(F.col("adult_id").alias("_a")).agg(F.min("dev_id").alias("dev_alias"))
-    inv = inv.join(alias, inv["subject"] == alias["_a"], "left").drop("_a")
-    inv = REL.days_from_baseline(inv)
-    inv = P.sweep_not_expected(inv, status="Curated_TLBX")
-    inv = inv.withColumn("Curated_Penn", F.when(S.not_in("redcap_event", ADULT_VISITS), F.lit(S.NE))
-                         .otherwise(F.col("Curated_Penn")))
-    return inv.select("REDCap_id", "subject", "redcap_event", "sub_event", "site", "sex", "event_date", "event_age",
-                      "daysfromtime0", quarter_before(F.col("event_date")).alias("nda_interview_date"),
-                      shift_outlier(age_months(F.col("event_date"), F.col("dob"))).cast("int").alias("nda_age"),
-                      "PIN", "IntraDB", "dev_alias", "Curated_TLBX", "Curated_Penn")
-
-
-def build_adult_inventory(spark: SparkSession, base: str, snapshot_date: str = AS_OF) -> DataFrame:
-    """Build the adult inventory and write full and slim dated snapshots; the
-    full snapshot is written before ages are top-coded, the slim one without
-    exact dates and with ages top-coded at 90."""
-    inv = build_inventory(Tables(spark, base))
-    root = run_dir(spark, "build_adult_inventory")
-    full = write_and_read(spark, inv, f"{root}/adult/inventory/full/{snapshot_date}")
-    slim = full.select("REDCap_id", "subject", "redcap_event", "sub_event", "site", "sex", "nda_interview_date",
-                       "nda_age", top_code(F.col("event_age"), 90.0).alias("event_age"), "PIN", "IntraDB",
-                       "Curated_TLBX", "Curated_Penn")
-    write_and_read(spark, slim, f"{root}/adult/inventory/slim/{snapshot_date}")
-    return full
-
-
 # Reference SQL (DuckDB) over the landed tables, used by the tests as an
 # independent statement of what the adult jobs return.
 

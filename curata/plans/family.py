@@ -187,82 +187,6 @@ def normalize_heights(spark: SparkSession, base: str) -> DataFrame:
                     normalize_height(F.col("height")).alias("height"))
 
 
-def interview_keys(t: Tables) -> DataFrame:
-    """Per ``(subject, event)``: whether a usable merged interview exists from
-    the child (``ksads_child``) and from the parent (``ksads_parent``).
-
-    Only the ID, respondent type, date and unusable flag are merged: the
-    merge keeps those from the regular row, so the keys equal those of the
-    full merge while the wide item columns are never read.
-    """
-    narrow = t.ksads.select("patientid", "patienttype", "dateofinterview", "k_unusable")
-    k = merge_supplement(narrow, []).filter(~F.coalesce(F.trim(F.col("k_unusable")) == "1", F.lit(False)))
-    subject, event = pin_parts(F.col("patientid"))
-    return (k.select(subject.alias("subject"), event.alias("event"), "patienttype")
-            .groupBy("subject", "event")
-            .agg(F.max(F.col("patienttype") == "Child").alias("ksads_child"),
-                 F.max(F.col("patienttype") == "Parent").alias("ksads_parent")))
-
-
-def build_family_inventory(spark: SparkSession, base: str, snapshot_date: str = AS_OF,
-                           reviewer: str = "list_a") -> DataFrame:
-    """The developmental inventory: linked child-parent visits less the
-    reviewer's excluded subject-events, with tablet statuses for child and
-    attending parent, the child's Penn status, interview statuses by child and
-    by parent, the attending parent's adult ID when they are also enrolled as
-    an adult, imaging label, days from the first visit and shareable dates and
-    ages, written as full and slim dated snapshots."""
-    t = Tables(spark, base)
-    fam = family_status_frame(t)
-    sheets = X.read_exclusion_sheets(t.exclusion_list).filter(F.col("reviewer") == reviewer)
-    fam = REL.exclude_keys(fam, sheets.select("subject", F.when(F.col("event_given"), F.col("event")).alias("event")))
-    penn = child_penn_frame(t).select(F.col("subject").alias("_ps"), F.col("redcap_event").alias("_pe"),
-                                      F.col("status").alias("penn_status"))
-    penn = penn.groupBy("_ps", "_pe").agg(F.min("penn_status").alias("penn_status"))
-    j = fam.join(penn, (fam["subject"] == penn["_ps"]) & (fam["redcap_event"] == penn["_pe"]), "left") \
-        .drop("_ps", "_pe")
-    # Visits that only the parent side has can hold battery data of the child too.
-    found = T.penn_keys(t.penn).select(F.col("subject").alias("_fs"), F.col("event").alias("_fe")).distinct()
-    j = j.join(found, (j["subject"] == found["_fs"]) & (j["redcap_event"] == found["_fe"]), "left")
-    j = j.withColumn("penn_status", F.coalesce(F.col("penn_status"), F.when(F.col("_fs").isNotNull(), F.lit(S.YES)),
-                                               F.when(S.is_in("redcap_event", DEV_VISITS), F.lit(S.NO))
-                                               .otherwise(F.lit(S.NE)))).drop("_fs", "_fe")
-    j = P.reviewed(j, t.status_patches, {"toolbox_status": "child_status", "parent_toolbox_status": "parent_status",
-                                         "penn_status": "penn_status"})
-    ik = interview_keys(t).select(F.col("subject").alias("_ks"), F.col("event").alias("_ke"), "ksads_child",
-                                  "ksads_parent")
-    j = j.join(ik, (j["subject"] == ik["_ks"]) & (j["redcap_event"] == ik["_ke"]), "left").drop("_ks", "_ke")
-    j = (j.withColumn("ksads_child_status", F.when(F.col("ksads_child"), F.lit(S.YES)).otherwise(F.lit(S.NO)))
-         .withColumn("ksads_parent_status", F.when(F.col("ksads_parent"), F.lit(S.YES)).otherwise(F.lit(S.NO)))
-         .drop("ksads_child", "ksads_parent"))
-    off_visit = S.recode_status(S.not_in("redcap_event", DEV_VISITS), S.NO, S.NE)
-    j = S.apply_rules(S.apply_rules(j, off_visit, "ksads_child_status"), off_visit, "ksads_parent_status")
-    alias = (L.alias_crosswalk(t.aliases).groupBy(F.col("dev_id").alias("_dev"))
-             .agg(F.min("adult_id").alias("parent_adult_id")))
-    j = j.join(alias, F.upper(F.trim(j["attending_parent"])) == alias["_dev"], "left").drop("_dev")
-    j = L.flag_imaging(j, t.imaging_sessions)
-    j = REL.days_from_baseline(j)
-    base_dob = child_base(t.child_records).select(F.col("subject").alias("_bs"), F.col("dob").alias("_dob"))
-    j = j.join(base_dob, j["subject"] == base_dob["_bs"], "left").drop("_bs")
-    inv = j.select(
-        "subject", "redcap_event", "link", "attending_parent", "parent_adult_id", "site", "sex", "event_date",
-        "event_age", "daysfromtime0", "child_status", "parent_status", "penn_status", "ksads_child_status",
-        "ksads_parent_status", "IntraDB",
-        F.when(S.is_in("redcap_event", DEV_VISITS), make_pin("subject", "redcap_event")).otherwise(F.lit(""))
-        .alias("PIN"),
-        F.when(S.is_in("redcap_event", DEV_VISITS) & F.col("attending_parent").isNotNull(),
-               make_pin(F.upper(F.col("attending_parent")), F.col("redcap_event"))).otherwise(F.lit(""))
-        .alias("ParentPIN"),
-        quarter_before(F.col("event_date")).alias("nda_interview_date"),
-        shift_outlier(age_months(F.col("event_date"), F.col("_dob"))).cast("int").alias("nda_age"),
-        top_code(F.col("event_age"), 90.0).alias("event_age_top"))
-    root = run_dir(spark, "build_family_inventory")
-    full = write_and_read(spark, inv, f"{root}/dev/inventory/full/{snapshot_date}")
-    slim = full.drop("event_date", "event_age", "attending_parent")
-    write_and_read(spark, slim, f"{root}/dev/inventory/slim/{snapshot_date}")
-    return full
-
-
 # Reference SQL (DuckDB) over the landed tables, used by the tests as an
 # independent statement of what the developmental jobs return.
 

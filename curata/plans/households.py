@@ -58,19 +58,20 @@ def race_label(df: DataFrame, stem: str) -> DataFrame:
             .withColumn("race", F.try_element_at(map_literal(RACE_LABELS), F.col("race_code"))).drop("race_code", "ticks"))
 
 
-def teen_visits(records: DataFrame) -> DataFrame:
-    """One row per record and event of the 18+ export; surveys that were sent but never done drop."""
+def teen_visits(records: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """One row per record and event of the 18+ export, with the row's fields named in ``more``; surveys that were sent
+    but never done drop."""
     base = ["dob", "site", "gender", "psuedo_guid", "sub_latino", *boxes("sub_race")]
     second = "covid_19_questionnaire_youth_complete"
     known = H.identify_records(records, base, exact_test="TEST", baseline_event=H.TEEN_BASELINE_EVENT)
-    events = H.expand_events(known, H.TEEN_EVENTS, ["id", "subject", *[f"b_{c}" for c in base], second])
+    events = H.expand_events(known, H.TEEN_EVENTS, ["id", "subject", *[f"b_{c}" for c in base], second, *more])
     undone = (((F.col("redcap_event") == "Covid") & (F.col("_complete") == "0"))
               | ((F.col("register") == "8") & (F.col(second) == "0")))
     return (race_label(events.filter(F.col("event_date").isNotNull() | ~F.coalesce(undone, F.lit(False))), "b_sub_race")
             .select(F.col("id").alias("REDCap_id"), "redcap_event", "subject", "event_date", "event_age", "register",
                     F.col("b_site").alias("site"), recode("b_gender", SEX_CODES).alias("sex"),
                     parse_date(F.col("b_dob")).alias("dob"), F.col("b_psuedo_guid").alias("psuedo_guid"), "race",
-                    recode("b_sub_latino", TEEN_LATINO_CODES, passthrough=False).alias("ethnic_group")))
+                    recode("b_sub_latino", TEEN_LATINO_CODES, passthrough=False).alias("ethnic_group"), *more))
 
 
 def teen_spine(spark: SparkSession, base: str) -> DataFrame:
@@ -102,8 +103,8 @@ def child_demographics(spark: SparkSession, base: str) -> DataFrame:
     return demographics_of(t.child_records, t.parent_records, t.pedigrees)
 
 
-def interview_statuses_of(children: DataFrame, interviews: DataFrame) -> DataFrame:
-    """Statuses of the regular and the mood interview, by child and by parent, for each row of the child spine."""
+def with_interview_statuses(children: DataFrame, interviews: DataFrame) -> DataFrame:
+    """Add statuses of the regular and the mood interview, by child and by parent, to rows of children's visits."""
     subject, event = split_id(normalize_ksads_id("patientid"))
     mood = F.upper("patientid").contains(SUPPLEMENT_MARKER)
     held = {"child_status": ("Child", ~mood), "parent_status": ("Parent", ~mood),
@@ -112,8 +113,7 @@ def interview_statuses_of(children: DataFrame, interviews: DataFrame) -> DataFra
     found = usable.groupBy(subject.alias("_s"), event.alias("_e")).agg(
         *[F.max((F.col("patienttype") == who) & kind).alias(name) for name, (who, kind) in held.items()])
     out = (children.join(found, (F.col("subject") == F.col("_s")) & (F.col("redcap_event") == F.col("_e")), "left")
-           .select("REDCap_id", "redcap_event", "subject", "site", "event_date", "event_age",
-                   *[F.when(F.col(name), S.YES).otherwise(S.NO).alias(name) for name in held]))
+           .select(*children.columns, *[F.when(F.col(name), S.YES).otherwise(S.NO).alias(name) for name in held]))
     for name in held:
         rules = S.recode_status(F.col("event_age") < LEAST_INTERVIEW_AGE, S.NO, "NE AGE") if name.startswith("child") else []
         if "mood" in name:
@@ -122,6 +122,12 @@ def interview_statuses_of(children: DataFrame, interviews: DataFrame) -> DataFra
     return out
 
 
+def interview_statuses_of(children: DataFrame, interviews: DataFrame) -> DataFrame:
+    """The interview statuses of each row of the child spine."""
+    spine = children.select("REDCap_id", "redcap_event", "subject", "site", "event_date", "event_age")
+    return with_interview_statuses(spine, interviews)
+
+
 def interview_statuses(spark: SparkSession, base: str) -> DataFrame:
     """Which diagnostic interviews each child visit has, lacks or never needed."""
     t = Tables(spark, base)
@@ -134,10 +140,9 @@ def whole_days(start: Column, end: Column) -> Column:
     return F.datediff(end, start) - (F.date_format(end, clock) < F.date_format(start, clock)).cast("int")
 
 
-def session_gaps(linked: DataFrame, scores: DataFrame) -> DataFrame:
-    """First tablet finish times of child and attending parent at each linked visit, and the days between them."""
+def with_session_gaps(out: DataFrame, scores: DataFrame) -> DataFrame:
+    """Add the first tablet finish times of child and attending parent to linked visits, and the days between them."""
     times = T.normalize_sessions(scores)[0].select("subject", "event", "first_finished").filter("first_finished is not null")
-    out = linked.select("subject", "redcap_event", "link", "attending_parent")
     for person, name in (("subject", "child_finished"), ("attending_parent", "parent_finished")):
         own = times.select(F.col("subject").alias("_s"), F.col("event").alias("_e"), F.col("first_finished").alias(name))
         out = out.join(own.filter(F.col("_e").isin(*DEV_VISITS)),
@@ -145,6 +150,11 @@ def session_gaps(linked: DataFrame, scores: DataFrame) -> DataFrame:
     return out.withColumn("days", whole_days(F.col("child_finished"), F.col("parent_finished")))
 
 
+def session_gaps(linked: DataFrame, scores: DataFrame) -> DataFrame:
+    """Tablet finish times of each linked visit and the days between them."""
+    return with_session_gaps(linked.select("subject", "redcap_event", "link", "attending_parent"), scores)
+
+
 def parent_child_session_gap(spark: SparkSession, base: str) -> DataFrame:
     """Days between the tablet sessions of child and parent; large gaps point to sessions filed under the wrong visit."""
     t = Tables(spark, base)

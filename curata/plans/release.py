@@ -4,7 +4,6 @@ snapshots of all of them."""
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Callable
@@ -20,8 +19,9 @@ from curata.plans.adult import RELEASE_ADULT_RECORDS_SQL, RELEASE_PENN_SQL, rele
 from curata.plans.family import CHILD_SPINE_CTE
 from curata.plans.records import MERGED_KSADS_CTE, merged_ksads
 from curata.plans.toolbox import RELEASE_TOOLBOX_RAW_SQL, RELEASE_TOOLBOX_SCORES_SQL
-from curata.session import ensure_checkpoint_dir, output_root, run_dir
+from curata.session import ensure_checkpoint_dir, run_dir
 from curata.sources import Tables, is_complete, publish, write_and_read
+from curata.sources.snapshots import snapshot_root
 
 # Adult record fields that identify a person or date a visit; open tiers omit them.
 ADULT_RESTRICTED = ("dob", "psuedo_guid", "v1_date", "v2_date", "v3_date", "v6_startdate", "covid_dt",
@@ -185,13 +185,6 @@ SNAPSHOT_OUTPUTS = (
 )
 
 
-def snapshot_root(spark: SparkSession, base: str) -> str:
-    """Stable snapshot folder for one source folder, so reruns find their
-    finished outputs and different sources never share them."""
-    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-    return f"{output_root(spark)}/snapshots/{tag}"
-
-
 def write_snapshots(spark: SparkSession, t: Tables, snapshot_date: str, root: str,
                     outputs=SNAPSHOT_OUTPUTS) -> DataFrame:
     """Publish every tier to ``root/<cohort>/<instrument>/<tier>/<date>``.

@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("adult_records", "migrated_records", "child_records", "parent_records", "toolbox_scores", "toolbox_raw",
-          "penn", "ksads", "imaging_sessions", "aliases", "exclusion_list", "dictionary")
+          "penn", "ksads", "imaging_sessions", "aliases", "exclusion_list", "dictionary", "teen_records", "pedigrees",
+          "status_patches")
 
 
 def data_root() -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from curata.plans import adult, exclusions, family, migration, records, release, toolbox
+from curata.plans import adult, exclusions, family, inventories, migration, people, records, release, toolbox
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
 CASES = [
@@ -21,6 +21,8 @@ CASES = [
     ("days_from_baseline", adult.days_from_baseline, adult.DAYS_FROM_BASELINE_SQL),
     ("alias_crosswalk", adult.alias_crosswalk, adult.ALIAS_CROSSWALK_SQL),
     ("row_count_audit", adult.row_count_audit, adult.ROW_COUNT_AUDIT_SQL),
+    ("teen_inventory", inventories.teen_inventory, inventories.TEEN_INVENTORY_SQL),
+    ("person_registry", people.person_registry, people.PERSON_REGISTRY_SQL),
 ]
 
 
