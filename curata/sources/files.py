@@ -1,5 +1,5 @@
-"""Reading landed files: CSV and JSON record exports, control sheets kept as
-CSV, and site files listed in a manifest.
+"""Reading landed files: CSV and JSON record exports, and control sheets kept
+as CSV.
 
 Every reader takes an explicit all-string schema (or builds one from a field
 list), so blank and null stay distinct and no type is guessed from the data.
@@ -58,28 +58,6 @@ def read_control_sheet(spark: SparkSession, path: str | list[str], columns: list
     return parsed.select(sheet_col, "line", *[F.col("c")[c].alias(c) for c in columns])
 
 
-def read_manifest(spark: SparkSession, manifest: DataFrame, study: str, kind: str, fields,
-                  fmt: str = "csv") -> DataFrame:
-    """Pool the site files a manifest lists for one study and kind.
-
-    ``manifest`` has ``study``, ``site``, ``type`` and ``path``. Only the
-    chosen paths reach the Spark driver (one per site file); each row keeps its
-    ``source_file`` and gets the ``site`` of the line that named the file.
-    """
-    chosen = manifest.filter((F.col("study") == study) & (F.col("type") == kind)).select("site", "path")
-    pooled = None
-    for line in chosen.collect():
-        if fmt == "csv":
-            df = read_csv(spark, [line["path"]], fields)
-        elif fmt == "json":
-            df = read_record_export(spark, [line["path"]], fields)
-        else:
-            df = spark.read.format(fmt).load(line["path"]).select(*fields)
-        df = df.select(*fields, F.col("_metadata.file_path").alias("source_file"), F.lit(line["site"]).alias("site"))
-        pooled = df if pooled is None else pooled.unionByName(df)
-    return pooled if pooled is not None else spark.createDataFrame([], string_schema([*fields, "source_file", "site"]))
-
-
 def literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A small inline table; fields absent from a row are null."""
     names = [p.strip().split(" ")[0].strip("`") for p in schema.split(",")]

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from curata.operators import relational as REL
 from curata.operators.exclusions import read_exclusion_sheets
-from curata.sources import files
+from curata.sources import delimited, files
 
 
 def scratch():
@@ -48,16 +50,42 @@ def test_control_sheet_lines_then_header_detection(spark):
     assert [(r.subject, r.event, r.reason) for r in got] == [("ADL0000009", "V2", "Data quality")]
 
 
-def test_read_manifest_pools_chosen_site_files(spark):
+FIELDS = {"PIN": "string", "score": "double", "items": "int", "landed": "timestamp_ntz", "note": "string"}
+# Made-up values with everything that the format has to escape.
+TEXTS = ["", None, r"\N", "N", "a\tb", "\\t", "\\\t", "x\r\ny\n", "\\", '"q", \'s\'', " outer ", "\u2028é漢\x00", "\\\\n\n"]
+
+
+def test_delimited_text_keeps_every_value(spark):
+    when = dt.datetime(2021, 1, 13, 4, 5, 6, 70)
+    rows = [(f"P{i}", [1.1, None, -1e-300, float("inf"), 5.0][i % 5], [None, -3][i % 2], [when, None][i % 2], text) for i, text in enumerate(TEXTS)]
+    df = spark.createDataFrame(rows, ", ".join(" ".join(x) for x in FIELDS.items()))
+    path = scratch() + "/out"
+    # The columns come in another order, with one more that nobody asked for.
+    names = ["extra", "note", "landed", "items", "PIN", "score"]
+    lines = df.withColumn("extra", F.lit("-")).select(F.concat_ws("\t", *[delimited.write_value(F.col(n)) for n in names]).alias("value"))
+    spark.createDataFrame([("\t".join(names),)], "value string").union(lines).coalesce(1).write.text(path)
+    found = delimited.load_delivery(spark, path, FIELDS, len(rows))
+    assert found.damaged.count() == 0
+    assert sorted(map(repr, (tuple(r) for r in found.rows.drop("file").collect()))) == sorted(map(repr, rows))
+    with pytest.raises(delimited.DeliveryMismatch):
+        delimited.load_delivery(spark, path, FIELDS, len(rows) + 1)
+
+
+def test_damaged_records_are_set_aside_and_sites_come_from_the_manifest(spark):
     d = scratch()
-    for site in ("1", "2"):
-        with open(os.path.join(d, f"site{site}.csv"), "w") as f:
-            f.write(f"PIN,Inst\nADL000000{site}_V1,Flanker\n")
-    manifest = spark.createDataFrame(
-        [("adult", "1", "scores", os.path.join(d, "site1.csv")), ("adult", "2", "scores", os.path.join(d, "site2.csv")),
-         ("dev", "1", "scores", os.path.join(d, "other.csv"))], "study string, site string, type string, path string")
-    got = sorted((r.PIN, r.site) for r in files.read_manifest(spark, manifest, "adult", "scores", ["PIN", "Inst"]).collect())
-    assert got == [("ADL0000001_V1", "1"), ("ADL0000002_V1", "2")]
+    good, header = "P1\t1.5\t2\t2021-01-01 00:00:00\tok", "PIN\tscore\titems\tlanded\tnote"
+    damaged = {"P2\t1.5": "too few fields", good + "\tx": "too many fields", good.replace("1.5", "12D"): "not a value of score",
+               good.replace("2021-01-01 00:00:00", "2021"): "not a value of landed", good.replace("\t2\t", "\t\t"): "not a value of items"}
+    files = {"a b+%20.txt": [header, good, *damaged], "c.txt": [header, good, good], "headless.txt": [good], "other.txt": [header, good]}
+    for name, lines in files.items():
+        with open(os.path.join(d, name), "w") as f:
+            f.write("\n".join(lines))
+    manifest = spark.createDataFrame([("adult", str(i), "scores" if name != "other.txt" else "items", os.path.join(d, name)) for i, name in enumerate(files)],
+                                     "study string, site string, type string, path string")
+    found = delimited.read_manifest(spark, manifest, "adult", "scores", FIELDS)
+    assert sorted((r.site, r.PIN, r.score) for r in found.rows.collect()) == [("0", "P1", 1.5), ("1", "P1", 1.5), ("1", "P1", 1.5)]
+    assert {(r.site, r.record): r.reason for r in found.damaged.collect()} == {("0", k): v for k, v in damaged.items()} | {("2", good): "no header"}
+    assert delimited.read_manifest(spark, manifest, "dev", "scores", FIELDS).rows.count() == 0
 
 
 def test_helpers(spark):
