@@ -6,10 +6,12 @@ the shuffle and a final one after it, so hot groups are combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curata.functions import outside_grace, percent
+from curata.session import run_dir
+from curata.sources import write_and_read
 
 
 def missingness_report(df: DataFrame, as_of: str, by=("site", "instrument"), grace_days: int = 14,
@@ -84,6 +86,33 @@ def long_measures(df: DataFrame, measures: list[str]) -> DataFrame:
     return stacked.select("m.measure", "m.value").filter(F.col("value").isNotNull())
 
 
+def exact_percentiles(long: DataFrame, percentiles=PERCENTILES) -> DataFrame:
+    """One row per measure of ``(measure, value)`` rows with its percentiles, interpolated between order statistics.
+
+    Equal values are counted first, then cut into ranges. The sums of all ranges
+    tell which of them hold the ranks that are asked for, and only those are
+    sorted, each in a task of its own.
+    """
+    spark = long.sparkSession
+    counted = long.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("n"))
+    ranged = write_and_read(spark, counted.repartitionByRange("measure", "value").withColumn("part", F.spark_partition_id()), run_dir(spark, "ranges"))
+    measure = Window.partitionBy("measure")
+    before = F.coalesce(F.sum("size").over(measure.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sums = ranged.groupBy("measure", "part").agg(F.sum("n").alias("size")).select(
+        "measure", "part", "size", before.alias("before"), (F.sum("size").over(measure) - 1).alias("last"))
+    places = F.array(*[F.struct(F.lit(_pct_name(q)).alias("name"), (F.col("last") * q).alias("place")) for q in percentiles])
+    asked = (sums.select("measure", "part", "size", "before", F.inline(places))
+             .select("*", F.explode(F.array_distinct(F.array(F.floor("place"), F.ceil("place")))).alias("rank"))
+             .filter("rank >= before and rank < before + size").drop("size"))
+    running = F.sum("n").over(Window.partitionBy("measure", "part").orderBy("value"))
+    sorted_ranges = ranged.join(asked.select("measure", "part").distinct(), ["measure", "part"], "left_semi").withColumn("until", running)
+    found = (sorted_ranges.join(asked, ["measure", "part"]).filter("rank >= before + until - n and rank < before + until")
+             .groupBy("measure", "name").agg(F.min("value").alias("low"), F.max("value").alias("high"), F.first("place").alias("place")))
+    share = F.col("place") - F.floor("place")
+    value = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise((1 - share) * F.col("low") + share * F.col("high"))
+    return found.groupBy("measure").agg(*[F.max(F.when(F.col("name") == _pct_name(q), value)).alias(_pct_name(q)) for q in percentiles])
+
+
 def describe(df: DataFrame, measures: list[str], percentiles=PERCENTILES) -> DataFrame:
     """Count, mean, sample sd, min, max and exact interpolated percentiles.
 
@@ -93,10 +122,9 @@ def describe(df: DataFrame, measures: list[str], percentiles=PERCENTILES) -> Dat
     long = long_measures(df, measures)
     stats = long.groupBy("measure").agg(
         F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"),
-        F.min("value").alias("min"), F.max("value").alias("max"),
-        *[F.percentile("value", F.lit(q)).alias(_pct_name(q)) for q in percentiles])
-    return _all_measures(df.sparkSession, measures, stats, ["mean", "sd", "min", "max"]
-                         + [_pct_name(q) for q in percentiles])
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    return _all_measures(df.sparkSession, measures, stats.join(exact_percentiles(long, percentiles), "measure"),
+                         ["mean", "sd", "min", "max"] + [_pct_name(q) for q in percentiles])
 
 
 def approx_percentiles(df: DataFrame, measures: list[str], percentiles=PERCENTILES,

@@ -7,7 +7,7 @@ type, so the merge is a keyed join, not a positional alignment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curata.functions import normalize_ksads_id
@@ -25,41 +25,23 @@ def merge_supplement(df: DataFrame, replace: list[str], id_col: str = "patientid
     ``replace`` columns taken from the supplement, blanks included; ``keep``
     columns always stay the regular row's. Of several supplements of one key the
     one with the smallest ID is merged; the others stay as rows of their own,
-    marked ``supplement``. Adds ``merge_source`` (``regular``,
-    ``merged``, ``supplement``).
+    marked ``supplement``, but copies of a merged one drop with it. Adds
+    ``merge_source`` (``regular``, ``merged``, ``supplement``).
+
+    Whole rows are read once. They meet one narrow row per supplemented key,
+    which holds the merged supplement's ``replace`` values only.
     """
-    key = normalize_ksads_id(F.col(id_col))
-    is_sup = F.coalesce(F.upper(F.col(id_col)).contains(marker), F.lit(False))
-    cols = df.columns
-    base = df.withColumn("_key", key).withColumn("_sup", is_sup)
-    reg = base.filter(~F.col("_sup")).select("_key", type_col,
-                                             F.struct(*[F.col(f"`{c}`") for c in cols]).alias("_r"))
-    sup = (base.filter(F.col("_sup"))
-           .select("_key", type_col, F.struct(*[F.col(f"`{c}`") for c in cols]).alias("_s"))
-           .withColumn("_rank", F.row_number().over(Window.partitionBy("_key", type_col).orderBy("_s"))))
-    further = sup.filter("_rank > 1").drop("_rank")
-    sup = sup.filter("_rank = 1").drop("_rank")
-    # At most one supplement per key: a left join keeps every regular row (and
-    # lets adaptive execution split a key with very many regular copies), and
-    # an anti-join adds the supplements that have no regular partner.
-    matched = reg.join(sup, ["_key", type_col], "left")
-    alone = (sup.join(reg.select("_key", type_col).distinct(), ["_key", type_col], "left_anti")
-             .unionByName(further)
-             .withColumn("_r", F.lit(None).cast(reg.schema["_r"].dataType)))
-    j = matched.unionByName(alone)
-    has_r, has_s = F.col("_r").isNotNull(), F.col("_s").isNotNull()
-    replace_set = set(replace) - set(keep)
-    out = []
-    for c in cols:
-        r, s = F.col("_r")[c], F.col("_s")[c]
-        if c == id_col:
-            val = F.when(has_r, r).otherwise(F.col("_key"))
-        elif c == type_col:
-            val = F.col(type_col)
-        elif c in replace_set:
-            val = F.when(has_s, s).otherwise(r)
-        else:
-            val = F.when(has_r, r).otherwise(s)
-        out.append(val.alias(c))
-    source = F.when(has_r & has_s, "merged").when(has_r, "regular").otherwise("supplement")
-    return j.select(*out, source.alias("merge_source"))
+    replaced = [c for c in df.columns if c in set(replace) - set(keep) - {id_col, type_col}]
+    key, is_sup = normalize_ksads_id(F.col(id_col)), F.coalesce(F.upper(F.col(id_col)).contains(marker), F.lit(False))
+    values = F.struct(*[F.col(f"`{c}`") for c in replaced]) if replaced else F.lit(0)
+    chosen = (df.select(key.alias("_k"), F.col(type_col).alias("_t"), is_sup.alias("_sup"), F.struct(F.col(id_col).alias("id"), values.alias("values")).alias("_s"))
+              .groupBy("_k", "_t").agg(F.min(F.when(F.col("_sup"), F.col("_s"))).alias("_s"), F.max(~F.col("_sup")).alias("_paired"))
+              .filter("_s is not null"))
+    rows = df.withColumns({"_key": key, "_sup": is_sup})
+    j = rows.join(chosen, (F.col("_key") == F.col("_k")) & (F.col(type_col) == F.col("_t")), "left")
+    merged_away = F.col("_sup") & F.coalesce(F.col("_paired") & (F.col("_s.id") == F.col(id_col)) & (F.col("_s.values") == values), F.lit(False))
+    merged = ~F.col("_sup") & F.col("_s").isNotNull()
+    out = {c: F.when(merged, F.col("_s.values")[c]).otherwise(F.col(f"`{c}`")) for c in replaced}
+    out[id_col] = F.when(F.col("_sup"), F.col("_key")).otherwise(F.col(id_col))
+    source = F.when(merged, "merged").when(F.col("_sup"), "supplement").otherwise("regular")
+    return j.filter(~merged_away).select(*[out.get(c, F.col(f"`{c}`")).alias(c) for c in df.columns], source.alias("merge_source"))
