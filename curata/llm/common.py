@@ -36,6 +36,14 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it where ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def groups_for(rows: int, per_group: int) -> int:
     """How many even groups keep each at about ``per_group`` rows."""
     return max(1, -(-rows // per_group))

@@ -2,11 +2,11 @@
 
 The standard library's parser streams through the page, and block elements cut
 its text into lines. Elements that HTML or common class names mark as
-boilerplate are left out, unless they turn out to hold the article. For the rest, the ratio of text to tags is taken per
-line and smoothed with a Gaussian; lines above a threshold form clusters, and
-these select the article element. On a page without one, the innermost block
-around most of the text takes its place. Within it every line stays, short ones
-too.
+boilerplate are left out, unless they turn out to hold the article. For the
+rest, the ratio of text to tags is taken per line and smoothed with a Gaussian.
+Lines above a threshold form clusters, and these select the content: the article
+element that holds most of them or, where none does, the innermost block around
+most of them. Within it every line stays, short ones too.
 """
 
 from __future__ import annotations
@@ -32,13 +32,17 @@ BLOCKS = frozenset("address article blockquote body br caption dd details div dl
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Words in class, id or role that mark boilerplate.
-MARKS = frozenset("ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
-                  "consent contentinfo cookie cookies disclaimer disqus footer gdpr header masthead menu modal nav navbar navigation "
-                  "newsletter notice notification pagination popup promo promoted promotion recommended related replies search share "
-                  "sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
+MARKS = frozenset("ad ads advert adverts advertisement advertising alert banner comment comments complementary "
+                  "consent contentinfo cookie cookies disclaimer disqus footer gdpr header masthead modal newsletter notice notification "
+                  "popup promo promoted promotion recommended related replies sidebar signup sponsor sponsored subscribe subscription "
+                  "widget".split())
+# Words that mark strips of links or buttons; an element with prose in it is none, whatever its name.
+STRIPS = frozenset("breadcrumb breadcrumbs menu nav navbar navigation pagination search share sharing social toolbar".split())
+PROSE = 40  # characters outside links per tag
 # Blocks that can hold a whole article.
 CONTAINERS = LEFT_OUT | frozenset("blockquote center dd details div fieldset section table tbody td".split())
 WIDTHS = (0.06, 0.24, 0.4, 0.24, 0.06)  # a Gaussian over five lines
+FAVOUR = 4  # how much denser a line counts within an article or main element
 
 
 @dataclass(eq=False)
@@ -48,11 +52,13 @@ class Element:
     tag: str
     parent: Element | None
     boilerplate: bool = False
+    strip: bool = False  # boilerplate only as long as it holds no prose
     region: int = 0  # number of the article or main element around it; 0 outside
     tags_before: int = 0
     depth: int = 1  # how often an inline element is open within itself
     closed: bool = False  # by its own end tag
     plain: int = 0  # characters outside links
+    tags: int = 0
     dropped: bool = False
 
 
@@ -104,12 +110,14 @@ class LineParser(HTMLParser):
             self.in_link = any(name == "href" for name, _ in attrs)
         if tag in VOID or tag in ("html", "body"):
             return
-        boilerplate = tag in LEFT_OUT or bool(attrs) and tag != "main" and marked(attrs)
+        sure = tag in LEFT_OUT or bool(attrs) and tag != "main" and marked(attrs, MARKS)
+        strip = not sure and bool(attrs) and tag != "main" and marked(attrs, STRIPS)
+        boilerplate = sure or strip
         if boilerplate or tag in BLOCKS:
             self.end_line()
             self.regions += tag in ("article", "main")
             region = self.regions if tag in ("article", "main") else self.open[-1].region
-            self.open.append(Element(tag, self.open[-1], boilerplate, region, self.tags))
+            self.open.append(Element(tag, self.open[-1], boilerplate, strip, region, self.tags))
             self.elements.append(self.open[-1])
             self.open_tags[tag] += 1
             self.unread += tag in UNREAD
@@ -165,11 +173,14 @@ class LineParser(HTMLParser):
         """
         for line in self.lines:
             line.element.plain += line.plain
+            line.element.tags += line.tags
+        for element in self.elements[:0:-1]:
+            element.boilerplate &= not element.strip or element.plain < PROSE * max(1, element.tags)
+            element.parent.plain += element.plain
+            element.parent.tags += element.tags
         for element in self.elements[1:]:
             element.dropped = element.boilerplate or element.parent.dropped
         outside = sum(x.plain for x in self.lines if not x.element.dropped)
-        for element in self.elements[:0:-1]:
-            element.parent.plain += element.plain
         article = max((x for x in self.elements if x.tag in ("article", "main")), key=lambda x: x.plain, default=None)
         holders, around = set(), article if article and article.plain >= outside else None
         while around:
@@ -181,10 +192,10 @@ class LineParser(HTMLParser):
         return [x for x in self.lines if not x.element.dropped]
 
 
-def marked(attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether class, id or role name boilerplate; hidden elements count too."""
+def marked(attrs: list[tuple[str, str | None]], marks: frozenset[str]) -> bool:
+    """Whether class, id or role hold one of the words; hidden elements count too."""
     for name, value in attrs:
-        if name == "hidden" or name in ("class", "id", "role") and value and not MARKS.isdisjoint(re.split(r"[^a-z]+", value.lower())):
+        if name == "hidden" or name in ("class", "id", "role") and value and not marks.isdisjoint(re.split(r"[^a-z]+", value.lower())):
             return True
     return False
 
@@ -196,7 +207,7 @@ def clustered(lines: list[Line]) -> np.ndarray:
     its peak. Smoothing also lifts the neighbours of a cluster, so the first and
     last line must reach it by themselves.
     """
-    ratio = np.array([len(x.text) / max(1, x.tags) for x in lines])
+    ratio = np.array([(FAVOUR if x.region else 1) * len(x.text) / max(1, x.tags) for x in lines])
     smooth = np.convolve(np.pad(ratio, 2, mode="edge"), WIDTHS, mode="valid")
     least = min(smooth.std(), smooth.max() / 2)
     alone = np.flatnonzero(ratio >= least)
@@ -204,15 +215,16 @@ def clustered(lines: list[Line]) -> np.ndarray:
     return found[(found >= alone[0]) & (found <= alone[-1])]
 
 
-def enclosed(lines: list[Line], elements: list[Element]) -> list[Line]:
-    """All lines of the innermost block that holds two thirds of the text outside links.
+def enclosed(lines: list[Line], dense: list[Line], elements: list[Element]) -> list[Line]:
+    """All lines of the innermost block that holds two thirds of the ``dense`` ones.
 
-    Lines count by the square root of their length, so that a single long
-    paragraph doesn't outweigh the others. Where only the page itself holds them
-    all, lines of links at its start and end are left out; headings are not.
+    Those count by the square root of their length outside links, so that a
+    single long paragraph doesn't outweigh the others. Where only the page itself
+    holds them all, lines of links at its start and end are left out; headings
+    are not.
     """
     weight = dict.fromkeys(elements, 0.0)
-    for line in lines:
+    for line in dense:
         weight[line.element] += line.plain ** 0.5
     for element in elements[:0:-1]:
         weight[element.parent] += weight[element]
@@ -228,24 +240,26 @@ def enclosed(lines: list[Line], elements: list[Element]) -> list[Line]:
     return [x for x in lines if x.element in inside]
 
 
+def content(lines: list[Line], dense: list[Line], elements: list[Element]) -> list[Line]:
+    """The lines around the clusters: those of the article with most of their text, else of the block around them."""
+    weight: dict[int, int] = {}
+    for line in dense:
+        weight[line.region] = weight.get(line.region, 0) + len(line.text)
+    if inside := {k: v for k, v in weight.items() if k}:
+        region = max(inside, key=inside.get)
+        return [x for x in lines if x.region == region]
+    return enclosed(lines, dense, elements) if dense else []
+
+
 def main_text(html: str) -> str:
-    """The article's lines, joined by spaces."""
+    """The content's lines, joined by spaces."""
     parser = LineParser()
     parser.feed(html)
     parser.close()
     parser.end_line()
     if not (lines := parser.kept_lines()):
         return ""
-    chosen = clustered(lines)
-    weight: dict[int, int] = {}
-    for i in chosen:
-        weight[lines[i].region] = weight.get(lines[i].region, 0) + len(lines[i].text)
-    if inside := {k: v for k, v in weight.items() if k}:
-        region = max(inside, key=inside.get)
-        return " ".join(x.text for x in lines if x.region == region)
-    if any(x.region for x in lines):
-        return " ".join(x.text for x in lines if x.region)
-    return " ".join(x.text for x in enclosed(lines, parser.elements))
+    return " ".join(x.text for x in content(lines, [lines[i] for i in clustered(lines)], parser.elements))
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curata.llm import cuckoo
-from curata.llm.common import as_bytes, groups_for, map_groups, map_rows, parts_of, show_package, stored
+from curata.llm.common import as_bytes, groups_for, map_groups, map_rows, parts_of, show_package, stored, unused
 
 LEAST_CHARACTERS = 10
 SHARD_KEYS = 25_000
@@ -85,7 +85,10 @@ def insert(docs: DataFrame, index: LineIndex | None = None, least: int = LEAST_C
     that repeat an id count as one document for keys that they share.
     """
     found = stored(references_of(docs, least, id_column, text_column), "line-references")
-    shards = index.shards if index else 4 * groups_for(found.count(), SHARD_KEYS)
+    wanted = 4 * groups_for(found.count() + (index.counts.count() if index else 0), SHARD_KEYS)
+    if index and wanted > 2 * index.shards:
+        index = resharded(index, wanted)
+    shards = index.shards if index else wanted
     references = found.withColumn("shard", F.pmod(F.hash("key"), F.lit(shards)))
     fresh = counted(references.dropDuplicates(["doc_id", "key"]) if has_repeats(docs, id_column) else references)
     if index is None:
@@ -105,10 +108,26 @@ def insert(docs: DataFrame, index: LineIndex | None = None, least: int = LEAST_C
               .agg(F.sum("n_docs").alias("n_docs"), F.min("first_doc").alias("first_doc")))
     # Keys that the filters took for known by mistake need a mark too.
     added = new.union(maybe.join(index.counts, ["shard", "key"], "left_anti"))
-    return LineIndex(stored(index.references.unionByName(references), "line-references"), stored(merged.union(new), "line-counts"),
+    return LineIndex(index.references.unionByName(references), stored(merged.union(new), "line-counts"),
                      stored(index.filters.union(new_filters(added)), "line-filters"), shards)
 
 
+def insert_in_turn(docs: DataFrame, batches: int = 2, id_column: str = "doc_id", text_column: str = "text") -> LineIndex:
+    """Index documents batch by batch, so that the filters keep most keys of later ones away from the exact counts."""
+    index = None
+    for batch in range(batches):
+        own = docs.where(F.pmod(F.xxhash64(id_column), F.lit(batches)) == batch)
+        index = insert(own, index, id_column=id_column, text_column=text_column)
+    return index
+
+
+def resharded(index: LineIndex, shards: int) -> LineIndex:
+    """The index in more shards, with filters built anew from the exact counts."""
+    shard = F.pmod(F.hash("key"), F.lit(shards))
+    counts = stored(index.counts.withColumn("shard", shard), "line-counts")
+    return LineIndex(index.references.withColumn("shard", shard), counts, stored(new_filters(counts), "line-filters"), shards)
+
+
 def has_repeats(docs: DataFrame, id_column: str) -> bool:
     return not docs.groupBy(id_column).count().where("count > 1").isEmpty()
 
@@ -148,7 +167,9 @@ def without_repeated_lines(docs: DataFrame, index: LineIndex, id_column: str = "
     shared = index.counts.where("n_docs > 1").select("shard", "key", "first_doc")
     dropped = (index.references.join(shared, ["shard", "key"]).where("doc_id <> first_doc")
                .groupBy(F.col("doc_id").alias("dropped_from")).agg(F.flatten(F.collect_list("lines")).alias("dropped_lines")))
-    joined = docs.join(dropped, F.col(id_column) == F.col("dropped_from"), "left").drop("dropped_from")
+    holder, lines = unused(docs, "dropped_from"), unused(docs, "dropped_lines")
+    dropped = dropped.withColumnsRenamed({"dropped_from": holder, "dropped_lines": lines})
+    joined = docs.join(dropped, F.col(id_column) == F.col(holder), "left").drop(holder)
     place = docs.columns.index(text_column)
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import LongType, StructType

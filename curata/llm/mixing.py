@@ -8,8 +8,9 @@ prefix sum meets the budget. Random numbers are hashes of the document ID, so
 reruns agree.
 
 A source may hold any share of the rows. Its keys are therefore cut into ranges
-of bounded size, whose sums are added up first; only the one range in which the
-budget ends is sorted.
+of about equal size, whose sums are added up first; only the one range in which
+the budget ends is sorted. How many keys lie below a given one follows from the
+source's quality weights.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from curata.llm.common import stored
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_EPOCHS = 3  # a target stops at so many times its source's size
 RANGE_ROWS = 2_000  # documents of one key range, about
+WEIGHT_CLASSES = 10
 
 
 def word_count(text: Column) -> Column:
@@ -37,9 +39,21 @@ def prose_weight(text: Column, words: Column) -> Column:
 
 
 def sampling_key(identifier: Column, weight: Column, seed: int) -> Column:
-    """Exponential key of a document, mapped to the range from 0 to 1 in the same order."""
+    """Exponential key of a document."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), identifier), 11) + 0.5) / float(1 << 53)
-    return -F.expm1(F.log(uniform) / weight)
+    return -F.log(uniform) / weight
+
+
+def weight_classes() -> Column:
+    """Aggregate: share and mean of the quality weights in each tenth of their range."""
+    tenth = F.least(F.floor(F.col("weight") * WEIGHT_CLASSES), F.lit(WEIGHT_CLASSES - 1))
+    return F.array(*[F.struct((F.count_if(tenth == k) / F.count("*")).alias("share"), F.coalesce(F.avg(F.when(tenth == k, F.col("weight"))), F.lit(1.0)).alias("mean"))
+                     for k in range(WEIGHT_CLASSES)])
+
+
+def share_below(key: Column, classes: Column) -> Column:
+    """Share of a source's keys that are expected below ``key``."""
+    return F.aggregate(classes, F.lit(0.0), lambda total, c: total - c["share"] * F.expm1(-key * c["mean"]))
 
 
 def source_targets(sizes: DataFrame, weights: list[float]) -> DataFrame:
@@ -78,41 +92,43 @@ class Mix:
 def plan_mix(docs: DataFrame, weights: list[float], seed: int = 17, id_column: str = "doc_id", text_column: str = "text",
              source_column: str = "source") -> Mix:
     """Decide how often each document is taken; ``times_taken`` applies the plan."""
-    key = sampling_key(F.col("id"), prose_weight(F.col("text"), F.col("size")), seed)
+    weight = prose_weight(F.col("text"), F.col("size"))
     sized = stored(
         docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), F.col(text_column).alias("text"),
                     word_count(F.col(text_column)).alias("size"))
-        .select("id", "source", "size", key.alias("key")), "mix-sizes")
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
-    targets = source_targets(totals.drop("n"), weights)
+        .select("id", "source", "size", weight.alias("weight"), sampling_key(F.col("id"), weight, seed).alias("key")), "mix-sizes")
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"), weight_classes().alias("classes"))
+    targets = source_targets(totals.select("source", "source_size"), weights)
     epochs = F.least(F.floor(F.try_divide("target", "source_size")), F.lit(MOST_EPOCHS))
     budgets = stored(
-        targets.withColumnRenamed("source", "s").join(totals.select("source", "n"), F.col("s").eqNullSafe(F.col("source"))).drop("s")
+        targets.withColumnRenamed("source", "s").join(totals.select("source", "n", "classes"), F.col("s").eqNullSafe(F.col("source"))).drop("s")
         .withColumn("epochs", F.coalesce(epochs, F.lit(0)))
         .withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size"))
         .withColumn("ranges", F.ceil(F.col("n") / RANGE_ROWS)), "mix-budgets")
 
-    ranged = (with_plan(sized, budgets.select("source", "budget", "ranges"))
-              .withColumn("part", F.floor(F.col("key") * F.col("ranges"))))
-    sums = ranged.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
+    place = F.struct("key", "id")
+    ranged = (with_plan(sized, budgets.select("source", "budget", "ranges", "classes"))
+              .withColumn("part", F.floor(share_below(F.col("key"), F.col("classes")) * F.col("ranges"))))
+    sums = ranged.groupBy("source", "part").agg(F.sum("size").alias("part_size"), F.max(place).alias("part_end"))
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     last = (with_plan(sums, budgets.select("source", "budget"))
             .withColumn("before", F.coalesce(F.sum("part_size").over(before), F.lit(0)))
+            .withColumn("end_before", F.max("part_end").over(before))
             .where("before <= budget and before + part_size > budget")
-            .select("source", F.col("part").alias("last_part"), "before"))
+            .select("source", F.col("part").alias("last_part"), "before", "end_before"))
     last = stored(last, "mix-ranges")
     order = Window.partitionBy("source").orderBy("key", "id").rowsBetween(Window.unboundedPreceding, 0)
     ends = (with_plan(ranged.where("budget > 0"), last).where("part = last_part")
             .withColumn("sum", F.col("before") + F.sum("size").over(order)).where("sum <= budget")
-            .groupBy("source").agg(F.max("key").alias("end_key"), F.max("sum").alias("sum")))
+            .groupBy("source").agg(F.max(place).alias("end"), F.max("sum").alias("sum")))
     # Without a document that fits in the last range, the selection ends where that range begins.
-    ends = (with_plan(with_plan(budgets.select("source", "budget", "ranges"), last), ends)
-            .withColumn("end_key", F.coalesce("end_key", F.col("last_part") / F.col("ranges") - 1e-300, F.lit(-1.0)))
+    ends = (with_plan(with_plan(budgets.select("source", "budget"), last), ends)
+            .withColumn("end", F.coalesce("end", "end_before"))
             .withColumn("gap", F.col("budget") - F.coalesce("sum", "before", F.lit(0)))
-            .select("source", "end_key", "gap"))
+            .select("source", "end", "gap"))
     ends = stored(ends, "mix-ends")
     # One more document, the one that comes closest, fills what the prefix leaves open.
-    filler = (with_plan(sized, ends).where("key > end_key and abs(gap - size) < gap")
+    filler = (with_plan(sized, ends).where((F.col("end").isNull() | (place > F.col("end"))) & F.expr("abs(gap - size) < gap"))
               .groupBy("source").agg(F.min(F.struct(F.abs(F.col("gap") - F.col("size")), "key", "id")).alias("best"))
               .select("source", F.col("best.id").alias("filler")))
     plan = with_plan(with_plan(budgets.select("source", "source_size", "target", "epochs"), ends.drop("gap")), filler)
@@ -127,7 +143,8 @@ def with_plan(rows: DataFrame, per_source: DataFrame) -> DataFrame:
 
 def times_taken(identifier: Column, key: Column) -> Column:
     """How often the mix takes a document, from the columns of its source's plan."""
-    drawn = (key <= F.col("end_key")) | F.coalesce(identifier == F.col("filler"), F.lit(False))
+    within = F.struct(key.alias("key"), identifier.alias("id")) <= F.col("end")
+    drawn = F.coalesce(within, F.lit(False)) | F.coalesce(identifier == F.col("filler"), F.lit(False))
     return (F.col("epochs") + F.when(drawn, 1).otherwise(0)).cast("int")
 
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -22,8 +21,8 @@ from pyspark.sql import functions as F
 from curata.llm.common import LOWER, UPPER, groups_for, map_groups, map_rows, stored
 
 GROUP_PIECES = 20_000
-PATIENCE = 32  # sequences that the search fails to improve before it ends
 CACHED_WORDS = 400_000
+MARKS = frozenset(".,;:!?")
 
 PIECE = "piece int, start long, length long, ids_crc32 long"
 
@@ -40,16 +39,23 @@ class WordTokens(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.ignores_case = self.ids_of(UPPER) == self.ids_of(LOWER)
-        splitter = self.tokenizer.pre_tokenizer
-        self.parted = "".join(m for m in ".,;:!?" if splitter and len(splitter.pre_tokenize_str(f"a{m}")) == 2)
+        self.parted: dict[str, bool] = {}
 
     def ids_of(self, word: str) -> bytes:
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
+    def parts(self, end: str) -> bool:
+        """Whether the tokenizer parts a letter from the mark after it, as it does not where lower case adds a mark."""
+        if end not in self.parted:
+            normal, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+            split = lambda text: [x for x, _ in splitter.pre_tokenize_str(normal.normalize_str(text) if normal else text)]
+            self.parted[end] = bool(splitter) and len(end) == 2 and end[0].isalpha() and split(end)[1:] == split(end[1])
+        return self.parted[end]
+
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        if word[-1:] in self.parted and word[-2:-1].isalpha():
+        if word[-1:] in MARKS and self.parts(word[-2:]):
             ids = self[word[:-1]] + self[word[-1]]
         elif self.ignores_case and word.isascii() and word.isalpha() and not word.islower():
             ids = self[word.lower()]
@@ -110,47 +116,63 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
+def best_step(own: np.ndarray, others: np.ndarray, room: np.ndarray, capacity: int) -> tuple[list[int], int] | None:
+    """The exchange by which the most changes hands: what to give of ``own`` and which of ``others`` to take back.
+
+    ``own`` are the lengths of the giver's pieces, ``others`` those that may come
+    back (0: nothing does) and ``room`` what is free where they lie. One piece
+    is given, or two; any two lengths are tried.
+    """
+    sizes, first, n = np.unique(own, return_index=True, return_counts=True)
+    a, b = np.triu_indices(len(sizes))
+    a, b = (x[(a < b) | (n[a] > 1)] for x in (a, b))
+    totals = np.concatenate([sizes, sizes[a] + sizes[b]])
+    # The least that may come back for a total, which has to fit into the room and what is taken away.
+    back = np.full(capacity + 1, capacity, np.int64)
+    np.minimum.at(back, others + room, others)
+    back = np.minimum.accumulate(back[::-1])[::-1]
+    best = int(np.argmax(totals - back[totals]))
+    total = int(totals[best])
+    if total <= back[total]:
+        return None
+    taken = int(np.flatnonzero((others + room >= total) & (others == back[total]))[0])
+    if best < len(sizes):
+        return [int(first[best])], taken
+    pair = best - len(sizes)
+    one = int(first[a[pair]])
+    two = int(first[b[pair]]) if a[pair] != b[pair] else int(np.flatnonzero(own == own[one])[1])
+    return [one, two], taken
+
+
 def search(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
     """Empty bins by steps that each make the sum of squared fills grow.
 
     The emptiest bin gives one or two pieces to a bin that is at least as full
-    and gets one or none back. Ends when no fewer bins are possible or
-    ``PATIENCE`` bins in a row find no step.
+    and gets one or none back. Ends when no fewer bins are possible or no bin
+    with room finds a step.
     """
     bins, fill = bins.copy(), np.bincount(bins, lengths).astype(np.int64)
     least = -(-int(lengths.sum()) // capacity)
-    loose = np.flatnonzero(fill[bins] < capacity)
-    stuck: set[int] = set()
-    while np.count_nonzero(fill) > least and len(stuck) < PATIENCE:
-        open_bins = np.flatnonzero((fill > 0) & (fill < capacity))
-        open_bins = open_bins[~np.isin(open_bins, list(stuck))]
-        if len(open_bins) < 1:
-            break
-        giver = int(open_bins[np.argmin(fill[open_bins])])
-        own = loose[bins[loose] == giver]
-        others = loose[(bins[loose] != giver) & (fill[bins[loose]] >= fill[giver]) & (fill[bins[loose]] < capacity)]
-        takers = np.unique(bins[others])
-        # Any piece, or nothing, may come back.
-        back = np.concatenate([lengths[others], np.zeros(len(takers), np.int64)])
-        room = capacity - fill[np.concatenate([bins[others], takers])]
-        best = (0, (), -1)
-        distinct = own[np.unique(lengths[own], return_index=True)[1]].tolist()
-        for given in [*((i,) for i in distinct), *combinations(own[:64].tolist(), 2)]:
-            gain = int(lengths[list(given)].sum()) - back
-            gain[gain > room] = 0
-            if len(gain) and gain[k := int(np.argmax(gain))] > best[0]:
-                best = (int(gain[k]), given, k)
-        gained, given, k = best
-        if gained <= 0:
-            stuck.add(giver)
-            continue
-        taker = int(bins[others[k]] if k < len(others) else takers[k - len(others)])
-        bins[list(given)] = taker
-        if k < len(others):
-            bins[others[k]] = giver
-        fill[taker] += gained
-        fill[giver] -= gained
-        stuck.clear()
+    moved = True
+    while moved and np.count_nonzero(fill) > least:
+        moved = False
+        for giver in np.argsort(fill, kind="stable").tolist():
+            while 0 < fill[giver] < capacity:
+                taking = (fill >= fill[giver]) & (fill < capacity)
+                taking[giver] = False
+                own, others, takers = np.flatnonzero(bins == giver), np.flatnonzero(taking[bins]), np.flatnonzero(taking)
+                step = best_step(lengths[own], np.concatenate([lengths[others], np.zeros(len(takers), np.int64)]),
+                                 capacity - fill[np.concatenate([bins[others], takers])], capacity) if len(takers) else None
+                if step is None:
+                    break
+                given, back = own[step[0]], step[1]
+                taker = bins[others[back]] if back < len(others) else takers[back - len(others)]
+                bins[given] = taker
+                if back < len(others):
+                    bins[others[back]] = giver
+                fill[taker], fill[giver], moved = lengths[bins == taker].sum(), lengths[bins == giver].sum(), True
+            if np.count_nonzero(fill) <= least:
+                break
     return bins
 
 
@@ -187,6 +209,9 @@ def pack(pieces: DataFrame, capacity: int, length_column: str = "length") -> Dat
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Tokenize, cut and pack documents; one row per piece.
 
+    A null or empty text becomes a piece that holds the end mark alone. Repeated
+    rows are packed as often as they come. Further columns are left out.
+
     The pieces are written once between the two steps, since counting and
     packing both read them.
     """

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curata.llm.common import as_bytes, map_rows, parts_of, show_package
@@ -23,6 +23,8 @@ CHUNK, STEP = 512, 384  # bytes of a chunk, and from one chunk to the next
 WIDTH, STRIDE = 8, 4  # bytes of a filter, and from one position to the next
 SIZE, FILTERS, SIGNS = 8, 32, 16  # numbers per byte, filters, signs
 SAMPLE_PER_CLASS = 2000  # training documents of each label, at most
+SAMPLE_BYTES = 64 << 20  # text of one label in the training sample, at most
+LONGEST = 1 << 20  # bytes of a text that may take part in it
 PASSES, BATCH, RATE = 700, 64, 0.004
 HELD_OUT_PARTS = 5
 
@@ -149,18 +151,22 @@ def held_out(identifier: str) -> Column:
 
 def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality",
         per_class: int = SAMPLE_PER_CLASS) -> Model:
-    """Train on up to ``per_class`` labelled documents of each label, drawn by a hash of their IDs.
+    """Train on up to ``per_class`` labelled documents of each label and ``SAMPLE_BYTES`` of their text, drawn by a hash of
+    their IDs.
 
-    Held-out documents, null labels and null IDs take no part. Without any
-    labelled document all scores are a half.
+    Held-out documents, null labels and null IDs take no part, nor do texts
+    longer than ``LONGEST``. A null text counts as empty; each row of a repeated
+    ID is a text of its own. Without any labelled document all scores are a half.
     """
     known = (labels.where(F.col(id_column).isNotNull() & F.col(label_column).isNotNull() & ~held_out(id_column))
              .select(F.col(id_column).alias("sampled"), F.col(label_column).cast("int").alias("label")))
     share = known.agg(F.avg("label")).first()[0]
     drawn = [known.where(f"label = {k}").orderBy(F.xxhash64("sampled"), "sampled").limit(per_class) for k in (0, 1)]
     sample = docs.sparkSession.createDataFrame([tuple(r) for part in drawn for r in part.collect()], known.schema)
-    rows = (docs.join(F.broadcast(sample), F.col(id_column) == F.col("sampled"))
-            .select("sampled", "label", F.coalesce(text_column, F.lit("")).alias("text")).collect())
+    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")).where(F.octet_length("text") <= LONGEST)
+    until = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy(F.xxhash64("sampled"), "sampled", "text"))
+    rows = (texts.join(F.broadcast(sample), F.col("id") == F.col("sampled")).withColumn("until", until)
+            .where(F.col("until") <= SAMPLE_BYTES).select("sampled", "label", "text").collect())
     rows.sort(key=lambda r: (r["sampled"], r["text"]))
     return train([r["text"].encode() for r in rows], np.array([r["label"] for r in rows], np.float32), 0.5 if share is None else share)
 
@@ -184,7 +190,10 @@ def score_documents(docs: DataFrame, model: Model, id_column: str = "doc_id", te
 
 
 def keep_good(docs: DataFrame, model: Model, least: float, text_column: str = "text") -> DataFrame:
-    """Return the rows, with all their columns, whose text scores ``least`` or more."""
+    """Return the rows, with all their columns, whose text scores ``least`` or more.
+
+    A null text is scored as an empty one; repeated rows are kept or dropped alike.
+    """
     place = docs.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -52,7 +52,7 @@ def archive_pages(spark: SparkSession, base: str) -> DataFrame:
 def dedup_lines(spark: SparkSession, base: str) -> DataFrame:
     """Index the lines of all documents and drop those that a document of smaller id holds."""
     docs = table(spark, base, "documents").select("doc_id", "text")
-    kept = line_dedup.without_repeated_lines(docs, line_dedup.insert(docs), report=True)
+    kept = line_dedup.without_repeated_lines(docs, line_dedup.insert_in_turn(docs), report=True)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
 
 

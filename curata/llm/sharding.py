@@ -13,11 +13,10 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curata.llm.common import groups_for, stored
+from curata.llm.common import groups_for, stored, unused
 from curata.session import run_dir
 
 RUN_ROWS = 100_000  # rows of one run, a piece of a shard that one task permutes
-ROW, DRAW = "_row", "_draw"
 
 
 def hypergeometric(good: int, bad: int, draws: int, rng: np.random.Generator) -> int:
@@ -64,27 +63,27 @@ def shard_rows(docs: DataFrame, shards: int, seed: int = 11) -> DataFrame:
     Spark's driver holds one line of the matrix per block, never rows.
     """
     kept = docs.drop("shard", "slot")
-    rows = stored(kept.withColumn(ROW, F.monotonically_increasing_id()).withColumn("slot", F.spark_partition_id()), "shard-blocks")
+    number, place, run, first, cuts = (unused(kept, x) for x in ("row_number", "draw", "run", "first_slot", "cuts"))
+    rows = stored(kept.withColumn(number, F.monotonically_increasing_id()).withColumn("slot", F.spark_partition_id()), "shard-blocks")
     blocks = sorted(rows.groupBy("slot").count().collect())
     total = sum(r["count"] for r in blocks)
     sizes = [total // shards + (j < total % shards) for j in range(shards)]
     matrix = communication_matrix([r["count"] for r in blocks], sizes, np.random.default_rng(seed))
-    cuts = rows.sparkSession.createDataFrame(
-        [(r["slot"], line) for r, line in zip(blocks, np.cumsum(matrix, axis=1).tolist(), strict=True)], "slot int, _cuts array<long>")
-
-    draw = lambda turn: F.xxhash64(F.lit(seed), F.lit(turn), ROW)
-    place = F.row_number().over(Window.partitionBy("slot").orderBy(draw(1), ROW))
-    dealt = (rows.withColumn("shard", place).join(cuts, "slot")
-             .withColumn("shard", F.size(F.filter("_cuts", lambda cut: cut < F.col("shard")))).drop("_cuts", "slot")
-             .withColumn(DRAW, draw(2)))
+    cut = rows.sparkSession.createDataFrame(
+        [(r["slot"], line) for r, line in zip(blocks, np.cumsum(matrix, axis=1).tolist(), strict=True)], f"slot int, {cuts} array<long>")
+
+    draw = lambda turn: F.xxhash64(F.lit(seed), F.lit(turn), number)
+    within = F.row_number().over(Window.partitionBy("slot").orderBy(draw(1), number))
+    dealt = (rows.withColumn("shard", within).join(cut, "slot")
+             .withColumn("shard", F.size(F.filter(cuts, lambda end: end < F.col("shard")))).drop(cuts, "slot").withColumn(place, draw(2)))
     # Runs are equal ranges of random numbers; those before a run give its first slot.
     runs = groups_for(total, RUN_ROWS * shards)
-    dealt = stored(dealt.withColumn("_run", F.floor((F.shiftrightunsigned(DRAW, 11) / float(1 << 53)) * runs).cast("int")), "shard-rows")
-    before = Window.partitionBy("shard").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = dealt.groupBy("shard", "_run").count().select("shard", "_run", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first"))
-    within = F.row_number().over(Window.partitionBy("shard", "_run").orderBy(DRAW, ROW))
-    return (dealt.withColumn("slot", within.cast("long")).join(firsts, ["shard", "_run"])
-            .select(*[F.col(f"`{c}`") for c in kept.columns], "shard", (F.col("slot") + F.col("_first") - 1).alias("slot")))
+    dealt = stored(dealt.withColumn(run, F.floor((F.shiftrightunsigned(place, 11) / float(1 << 53)) * runs).cast("int")), "shard-rows")
+    before = Window.partitionBy("shard").orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = dealt.groupBy("shard", run).agg(F.count("*").alias("n")).select("shard", run, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(first))
+    within = F.row_number().over(Window.partitionBy("shard", run).orderBy(place, number))
+    return (dealt.withColumn("slot", within.cast("long")).join(firsts, ["shard", run])
+            .select(*[F.col(f"`{c}`") for c in kept.columns], "shard", (F.col("slot") + F.col(first) - 1).alias("slot")))
 
 
 def write_shards(docs: DataFrame, shards: int, seed: int = 11) -> str:

@@ -168,9 +168,9 @@ def link_vectors(table: DataFrame, least: float = LEAST_COSINE, id_column: str =
         F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("string").alias("label"), vector.cast("array<double>").alias("vector"))
     classes = stored(valid.groupBy("label", "vector").agg(F.min("id").alias("head"), F.count("*").alias("weight")), "vector-classes")
     count, longest = classes.agg(F.count("*"), F.max(F.size("vector"))).first()
-    rows = table.select(F.col(id_column), F.col(id_column).cast("long").alias("id"))
+    rows = table.select(F.col(id_column).alias("given"), F.col(id_column).cast("long").alias("id"))
     if not count:
-        return rows.select(id_column, F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+        return rows.select(F.col("given").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
 
     padded = F.concat("vector", F.array_repeat(F.lit(0.0), -(-longest // PARTS) * PARTS - F.size("vector")))
     vectors = classes.select("head", "weight", F.concat_ws(":", F.size("vector"), "label").alias("label"), padded.alias("vector"))
@@ -221,5 +221,5 @@ def link_vectors(table: DataFrame, least: float = LEAST_COSINE, id_column: str =
         F.col("label"), F.col("vector"), (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "head").alias("component"))
     members = valid.join(classes_found, ["label", "vector"]).select(F.col("id").alias("member"), "n_links", "component")
     return rows.join(members, F.col("id") == F.col("member"), "left").select(
-        id_column, F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component_id"),
+        F.col("given").alias(id_column), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component_id"),
         F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept"))

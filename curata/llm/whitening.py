@@ -149,7 +149,7 @@ def whiten(vectors: DataFrame, components: int, id_column: str = "vec_id", vecto
     come back where vectors have fewer dimensions or depend on each other, and no
     row at all where all vectors are equal. Further columns are left out.
     """
-    rows = usable_vectors(vectors, id_column, vector_column)
+    rows = stored(usable_vectors(vectors, id_column, vector_column), "vectors")
     id_type = rows.schema["id"].dataType.simpleString()
     fitted = fit(rows, components)
     if fitted is None:

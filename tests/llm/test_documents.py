@@ -104,6 +104,37 @@ def test_deletion_keeps_live_keys_that_share_a_mark(spark):
     assert [(r["n_docs"], r["first_doc"]) for r in index.counts.collect()] == [(2, 0)]
 
 
+def test_filters_decide_which_keys_meet_the_counts(spark, monkeypatch):
+    docs = docs_of(spark, [f"a line that many hold\nline {i} of its own\nanother that many hold" for i in range(30)])
+    counts = lambda index: sorted(tuple(r) for r in index.counts.select("key", "n_docs", "first_doc").collect())
+    right = counts(line_dedup.insert(docs))
+    assert counts(line_dedup.insert_in_turn(docs, 3)) == right
+    # Blind filters take every key for new, and its counts are never merged.
+    monkeypatch.setattr(line_dedup, "new_filters", lambda counts: line_dedup.map_groups(
+        counts.select("shard").distinct(), ["shard"], lambda key, frame: frame.assign(filter=cuckoo.build(np.zeros(0, np.uint64)).tobytes()), line_dedup.FILTERS))
+    assert len(counts(line_dedup.insert_in_turn(docs, 3))) > len(right)
+
+
+def test_shards_of_the_index_grow(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", 20)
+    docs = docs_of(spark, [f"line {i} of its own\na line that many hold\nline {i % 7} of seven lines" for i in range(60)])
+    first = line_dedup.insert(docs.where("doc_id < 5"))
+    grown = line_dedup.insert(docs.where("doc_id >= 5"), first)
+    assert grown.shards > 2 * first.shards
+    found = by_id(line_dedup.without_repeated_lines(docs, grown))
+    assert [found[i]["text"] for i in range(60)] == plain_line_dedup([r["text"] for r in docs.orderBy("doc_id").collect()])
+
+
+def test_columns_with_the_names_of_helpers(spark):
+    docs = docs_of(spark, ODD).selectExpr("doc_id", "text", "source as dropped_from", "source as dropped_lines", "source as label", "source as sampled")
+    found = by_id(line_dedup.without_repeated_lines(docs, line_dedup.insert(docs), report=True))
+    assert [found[i]["text"] or "" for i in range(len(ODD))] == plain_line_dedup(ODD)
+    assert [found[i]["n_lines"] for i in range(len(ODD))] == [(t or "").count("\n") + 1 for t in ODD]
+    kept = [x.count("\n") + 1 if x else 0 for x in plain_line_dedup(ODD)]
+    assert all(found[i]["n_dropped"] == found[i]["n_lines"] - n for i, n in enumerate(kept) if n)
+    assert quality.fit(docs, spark.createDataFrame([(1, 1)], "doc_id long, quality int"))["out"][-1] > 10
+
+
 def test_cuckoo_filter():
     keys = np.random.default_rng(2).integers(0, 1 << 63, 5_000).astype(np.uint64)
     cells = cuckoo.build(keys[:4_000])
@@ -134,6 +165,36 @@ def test_mix_meets_its_targets_and_agrees_with_its_report(spark):
     assert all(r["taken"] <= 3 * r["size"] for r in report)
 
 
+def test_sources_come_near_their_targets_whatever_their_weights(spark):
+    # Made-up texts; half of them are mostly punctuation, which gives the least quality weight.
+    texts = [("!! ?? " * 6 if i % 2 else "some plain words ") + "w " * (i % 9) for i in range(6_000)]
+    docs = docs_of(spark, texts)
+    report = mixing.mix_report(docs, [5.0, 2.0, 1.0]).collect()
+    taken, target = defaultdict(int), {}
+    for r in report:
+        source = None if r["doc_id"] % 5 == 4 else r["doc_id"] % 3
+        taken[source] += r["taken"]
+        target[source] = r["target"]
+    assert len(target) == 4 and all(abs(taken[s] - t) < 10 for s, t in target.items())
+
+
+def test_key_ranges_are_even(spark):
+    rows = spark.range(40_000).selectExpr("id", "if(id % 2 = 0, 0.1, 0.1 + id / 45000) as weight")
+    keys = rows.withColumn("key", mixing.sampling_key(F.col("id"), F.col("weight"), 1))
+    classes = keys.crossJoin(F.broadcast(keys.agg(mixing.weight_classes().alias("classes"))))
+    ranges = classes.groupBy(F.floor(mixing.share_below(F.col("key"), F.col("classes")) * 20)).count().collect()
+    assert len(ranges) == 20 and 1_700 < min(r["count"] for r in ranges) and max(r["count"] for r in ranges) < 2_300
+    assert keys.select("key").distinct().count() == 40_000
+
+
+def test_words_of_any_letters_before_marks_have_the_tokenizer_s_ids():
+    tokens, random = packing.WordTokens(packing.default_tokenizer()), np.random.default_rng(8)
+    letters = [chr(c) for c in range(0x3000) if chr(c).isalpha()]
+    texts = ["T\u00dcRK\u0130YE CUMHUR\u0130YET\u0130. \u0130, x", *("a" + c + m for c in letters for m in ".!"),
+             *(" ".join("".join(random.choice(letters, 4)) + random.choice(["", ".", "?!", ":"]) for _ in range(8)) for _ in range(500))]
+    assert [t for t in texts if tokens.encode(t) != tokens.ids_of(t)] == []
+
+
 def test_pieces_hold_the_tokenizer_s_ids_and_pack_without_gaps(spark):
     from tokenizers import Tokenizer
 
@@ -160,6 +221,18 @@ def test_search_empties_bins():
     assert len(set(found.tolist())) == 2 and np.bincount(found, lengths).max() <= 10
 
 
+def test_exchanges_try_all_pieces_of_a_bin():
+    # Only the last two pieces of the second bin fill the first one's gap; it then takes the rest of the third's.
+    own = np.array([1] * 70 + [7, 13])
+    given, back = packing.best_step(own, np.array([0]), np.array([20]), 200)
+    assert sorted(own[given].tolist()) == [7, 13] and back == 0
+    lengths = np.random.default_rng(6).integers(900, 1_500, 600)
+    first = packing.best_fit(lengths, 4_096)
+    found = packing.search(lengths, first, 4_096)
+    fills = np.bincount(found, lengths)
+    assert np.count_nonzero(fills) < len(set(first.tolist())) and fills.max() <= 4_096 and fills.sum() == lengths.sum()
+
+
 def plain_shingles(text):
     words = (text or "").encode().lower().split()
     return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()

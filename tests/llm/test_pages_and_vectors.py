@@ -137,3 +137,27 @@ def test_no_link_is_lost_in_a_group_of_many_lists(spark, monkeypatch):
         component = least
     assert [found[i]["n_links"] for i in range(len(vectors))] == (linked.sum(1) - 1).tolist()
     assert [found[i]["component_id"] for i in range(len(vectors))] == component.tolist()
+
+
+def test_clusters_of_text_select_the_content(monkeypatch):
+    prose = lambda word: f"{word} " * 60
+    page = (f"<div><div><p>{prose('first')}</p><p>{prose('second')}</p><p>short</p></div><div><span>a</span> <i>b</i> <b>c</b></div></div>"
+            "<table><tr><td><i>x</i><b>y</b></td></tr></table>")
+    assert html_text.main_text(page) == f"{prose('first')}{prose('second')}short"
+    monkeypatch.setattr(html_text, "clustered", lambda lines: np.array([i for i, x in enumerate(lines) if x.element.tag == "td"]))
+    assert html_text.main_text(page) == "xy"
+    monkeypatch.setattr(html_text, "clustered", lambda lines: np.zeros(0, int))
+    assert html_text.main_text(page) == ""
+
+
+def test_prose_stays_whatever_its_class_is_called():
+    prose = "shares rose in all markets " * 12
+    page = (f"<article><h1>Markets</h1><p>{prose}</p><div class='share-of-market'><p>{prose}</p></div>"
+            f"<div class='share'><a href='/x'>Post</a> <a href='/y'>Send</a></div><div class='comments'><p>{prose}</p></div></article>")
+    assert html_text.main_text(page) == f"Markets {prose}{prose}".strip()
+
+
+def test_vectors_may_be_called_by_any_id(spark):
+    rows = [(3, [1.0, 0.0], "a"), (5, [1.0, 0.01], "a"), (None, [1.0, 0.0], "a")]
+    found = vector_dedup.link_vectors(spark.createDataFrame(rows, "id long, embedding array<float>, label string"), id_column="id")
+    assert sorted(map(tuple, found.collect()), key=str) == [(3, 1, 3, True), (5, 1, 3, False), (None, 0, None, True)]
