@@ -11,7 +11,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curata.functions import event_code, norm_pin, pin_parts
+from curata.functions import event_code, norm_pin, normalize_ksads_id, split_id
 from curata.operators import harmonize as H
 from curata.operators import release as RL
 from curata.operators import toolbox as T
@@ -155,7 +155,7 @@ def release_penn(spark: SparkSession, base: str) -> DataFrame:
 def ksads_release_tiers(t: Tables, inputs: ReleaseInputs | None = None) -> tuple[DataFrame, DataFrame]:
     """Merged interviews, unusable ones dropped, of inventoried child visits."""
     k = merged_ksads(t).filter(~F.coalesce(F.trim(F.col("k_unusable")) == "1", F.lit(False)))
-    subject, event = pin_parts(F.col("patientid"))
+    subject, event = split_id(normalize_ksads_id("patientid"))
     keys = (inputs or ReleaseInputs(t)).child_keys.select(F.upper("subject").alias("_s"),
                                                           F.col("redcap_event").alias("_e"))
     rel = k.join(keys, (subject == keys["_s"]) & (event == F.upper(keys["_e"])), "left_semi")

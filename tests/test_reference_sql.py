@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from curata.plans import adult, exclusions, family, inventories, migration, people, records, release, toolbox
+from curata.plans import adult, exclusions, family, inventories, migration, people, records, release, scores, toolbox
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
 CASES = [
@@ -23,6 +23,7 @@ CASES = [
     ("row_count_audit", adult.row_count_audit, adult.ROW_COUNT_AUDIT_SQL),
     ("teen_inventory", inventories.teen_inventory, inventories.TEEN_INVENTORY_SQL),
     ("person_registry", people.person_registry, people.PERSON_REGISTRY_SQL),
+    ("score_changes", scores.score_changes, scores.SCORE_CHANGES_SQL),
 ]
 
 
