@@ -83,8 +83,10 @@ def adult_rows(t: Tables) -> DataFrame:
 
 
 def build_adult_inventory(spark: SparkSession, base: str, snapshot_date: str = AS_OF) -> DataFrame:
-    """Build the adult inventory and save its full and slim snapshots."""
-    return save_inventory(adult_rows(Tables(spark, base)), f"{snapshot_root(spark, base)}/adult/inventory", snapshot_date, ("event_date",))
+    """Build the adult inventory and save its full and slim snapshots, with the row counts around each step beside them."""
+    root = f"{snapshot_root(spark, base)}/adult/inventory"
+    save_snapshot(adult.row_count_audit(spark, base), f"{root}/audit", snapshot_date)
+    return save_inventory(adult_rows(Tables(spark, base)), root, snapshot_date, ("event_date",))
 
 
 def teen_rows(t: Tables) -> DataFrame:

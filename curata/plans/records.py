@@ -14,29 +14,21 @@ from curata.plans.adult import ADULT_SPINE_CTE as H_SPINE_CTE
 from curata.plans.adult import describe_event_gaps, visit_timing_cohorts
 from curata.session import run_dir
 from curata.sources import Tables, write_and_read, write_table
-from curata.sources.records import ADULT_FIELDS, CHILD_FIELDS, PARENT_FIELDS, read_export, split_bad_keys
+from curata.sources.records import ADULT_FIELDS, CHILD_FIELDS, PARENT_FIELDS, mark_bad_keys, read_export
 
 EXPORTS = (("adult", "adult_records", ADULT_FIELDS), ("child", "child_records", CHILD_FIELDS),
            ("parent", "parent_records", PARENT_FIELDS))
 
 
 def land_record_exports(spark: SparkSession, base: str) -> DataFrame:
-    """Land the three record exports; bad keys go to a quarantine table.
-    Returns per source: input rows, landed, quarantined and distinct records."""
-    t = Tables(spark, base)
-    root = run_dir(spark, "land_record_exports")
-    out = None
+    """Land the three record exports, each written once: valid rows in the folder ``quarantined=false``, rows with bad keys in
+    ``quarantined=true``. Returns per source: input rows, landed, quarantined and distinct records."""
+    t, root, out = Tables(spark, base), run_dir(spark, "land_record_exports"), None
     for source, table, fields in EXPORTS:
-        df = read_export(spark, t.path(table), fields)
-        good, bad = split_bad_keys(df)
-        landed = write_and_read(spark, good, f"{root}/landed/{source}")
-        quarantined = write_and_read(spark, bad, f"{root}/quarantine/{source}")
-        part = (landed.select(F.lit(1).alias("_l"), F.lit(0).alias("_q"), "id")
-                .unionByName(quarantined.select(F.lit(0).alias("_l"), F.lit(1).alias("_q"), F.lit(None)
-                                                .cast("string").alias("id")))
-                .agg(F.lit(source).alias("source"), F.count(F.lit(1)).alias("rows"),
-                     F.sum("_l").cast("bigint").alias("landed"), F.sum("_q").cast("bigint").alias("quarantined"),
-                     F.count_distinct(F.when(F.col("_l") == 1, F.col("id"))).alias("records")))
+        marked = mark_bad_keys(read_export(spark, t.path(table), fields), "quarantined")
+        part = write_and_read(spark, marked, f"{root}/{source}", ["quarantined"]).agg(
+            F.lit(source).alias("source"), F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("quarantined")).alias("landed"),
+            F.count_if("quarantined").alias("quarantined"), F.count_distinct(F.when(~F.col("quarantined"), F.col("id"))).alias("records"))
         out = part if out is None else out.unionByName(part)
     return out
 

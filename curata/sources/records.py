@@ -65,9 +65,9 @@ def read_export(spark: SparkSession, path: str, fields) -> DataFrame:
     return spark.read.schema(string_schema(fields)).parquet(path)
 
 
-def split_bad_keys(df: DataFrame, key=KEY) -> tuple[DataFrame, DataFrame]:
-    """``(valid, quarantined)``: a row is bad when a key part is null or
-    blank, or when its key occurs more than once (every copy is bad).
+def mark_bad_keys(df: DataFrame, name: str, key=KEY) -> DataFrame:
+    """Add ``name``: a row is bad when a key part is null or blank, or when its
+    key occurs more than once (every copy is bad).
 
     Key counts are a partial aggregate joined back; adaptive execution splits
     a hot key on the large side of the join.
@@ -84,5 +84,4 @@ def split_bad_keys(df: DataFrame, key=KEY) -> tuple[DataFrame, DataFrame]:
         cond = c if cond is None else cond & c
     j = marked.join(counts, cond, "left")
     bad = F.col("_blank") | F.coalesce(F.col("_n") > 1, F.lit(False))
-    j = j.select(*[marked[c] for c in df.columns], bad.alias("_bad"))
-    return j.filter(~F.col("_bad")).drop("_bad"), j.filter(F.col("_bad")).drop("_bad")
+    return j.select(*[marked[c] for c in df.columns], bad.alias(name))

@@ -53,6 +53,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the finished outputs in a folder, in order; none where there is no such folder."""
+    fs, jpath = _fs(spark, folder)
+    names = sorted(x.getPath().getName() for x in fs.listStatus(jpath)) if fs.exists(jpath) else []
+    return [x for x in names if is_complete(spark, f"{folder}/{x}")]
+
+
 def publish(spark: SparkSession, df: DataFrame, final_path: str, partition_by: list[str] | None = None,
             fmt: str = "parquet", **options) -> bool:
     """Write ``df`` so that ``final_path`` appears only when complete.

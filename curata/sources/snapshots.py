@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from curata.session import output_root
-from curata.sources.sinks import _fs, is_complete, publish
+from curata.sources.sinks import _fs, finished_outputs, publish
 
 
 def snapshot_root(spark: SparkSession, base: str) -> str:
@@ -36,13 +36,9 @@ def latest_snapshot(spark: SparkSession, folder: str, until: str) -> DataFrame |
 
     Lists folders only: one per date, then the builds of a date.
     """
-    def names(path: str) -> list[str]:
-        fs, jpath = _fs(spark, path)
-        return sorted((x.getPath().getName() for x in fs.listStatus(jpath)), reverse=True) if fs.exists(jpath) else []
-
-    for date in names(folder):
-        if date <= until:
-            for build in names(f"{folder}/{date}"):
-                if is_complete(spark, path := f"{folder}/{date}/{build}"):
-                    return spark.read.parquet(path)
+    fs, jpath = _fs(spark, folder)
+    dates = sorted((x.getPath().getName() for x in fs.listStatus(jpath)), reverse=True) if fs.exists(jpath) else []
+    for date in dates:
+        if date <= until and (builds := finished_outputs(spark, f"{folder}/{date}")):
+            return spark.read.parquet(f"{folder}/{date}/{builds[-1]}")
     return None

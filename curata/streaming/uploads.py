@@ -8,7 +8,9 @@ rows that land months after the session are still counted.
 Each micro-batch's updated rows are published as ``batch=<id>`` under the
 output folder, skipping a batch already published; with the checkpoint this
 makes a restart after a stop count every row exactly once. The current summary
-is the newest row per PIN across batches.
+is the newest row per PIN across batches. From time to time all batches so far
+are joined into one table, so that reading it stays quick however long the
+stream runs.
 """
 
 from __future__ import annotations
@@ -19,12 +21,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from curata.functions import norm_pin
-from curata.sources.sinks import publish
+from curata.sources.sinks import finished_outputs, publish
 
+JOIN_EVERY = 100  # batches
 SUMMARY_SCHEMA = ("norm_pin string, rows bigint, instruments bigint, first_upload timestamp_ntz, "
                   "last_upload timestamp_ntz, last_finished_text string")
 
 
+JOINED = "_joined"  # Spark's readers skip folders with an underscore
+
+
 def summarize(stream: DataFrame) -> DataFrame:
     """The stateful per-PIN aggregation (works on batch frames too).
 
@@ -52,6 +58,8 @@ def start(spark: SparkSession, landing_dir: str, schema: StructType, out_dir: st
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         publish(spark, _finish(batch), f"{out_dir}/batch={batch_id}")
+        if (batch_id + 1) % JOIN_EVERY == 0:
+            publish(spark, newest_rows(spark, out_dir), f"{out_dir}/{JOINED}/{batch_id:012d}")
 
     w = (summarize(src).writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint))
@@ -59,14 +67,19 @@ def start(spark: SparkSession, landing_dir: str, schema: StructType, out_dir: st
     return w.start()
 
 
+def newest_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest summary row per PIN with its batch, from the last joined table and the batches after it."""
+    schema = f"{SUMMARY_SCHEMA}, batch bigint"
+    rows = spark.read.schema(schema).parquet(out_dir)
+    if joined := finished_outputs(spark, f"{out_dir}/{JOINED}"):
+        rows = rows.filter(F.col("batch") > int(joined[-1])).unionByName(spark.read.schema(schema).parquet(f"{out_dir}/{JOINED}/{joined[-1]}"))
+    values = [c for c in rows.columns if c not in ("norm_pin", "batch")]
+    return rows.groupBy("norm_pin").agg(F.max(F.struct("batch", *values)).alias("_r")).select("norm_pin", *[f"_r.{c}" for c in (*values, "batch")])
+
+
 def current_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest summary row per PIN across published batches."""
-    schema = f"{SUMMARY_SCHEMA}, batch bigint"
-    df = spark.read.schema(schema).parquet(out_dir)
-    latest = df.groupBy("norm_pin").agg(F.max(F.struct("batch", "rows", "instruments", "first_upload",
-                                                       "last_upload", "last_finished_text")).alias("_r"))
-    return latest.select("norm_pin", "_r.rows", "_r.instruments", "_r.first_upload", "_r.last_upload",
-                         "_r.last_finished_text")
+    return newest_rows(spark, out_dir).drop("batch")
 
 
 def run(spark: SparkSession, landing_dir: str, schema: StructType, out_dir: str, checkpoint: str,

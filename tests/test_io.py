@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from curata.functions import norm_pin
 from curata.plans import adult, release, toolbox
 from curata.sources import Tables, path_exists, publish, versioned
-from curata.sources.records import SchemaMismatch, read_export, split_bad_keys
+from curata.sources.records import SchemaMismatch, mark_bad_keys, read_export
 from curata.streaming import uploads
 from tests.conftest import data_dir
 
@@ -62,12 +63,13 @@ def test_landing_rejects_unexpected_columns_and_quarantines_bad_keys(spark):
         raise AssertionError("expected a schema mismatch")
     except SchemaMismatch:
         pass
-    good, bad = split_bad_keys(read_export(spark, f"{root}/t.parquet", ("id", "redcap_event_name", "x")))
-    assert [r.id for r in good.collect()] == ["2"]
-    assert bad.count() == 3
+    marked = mark_bad_keys(read_export(spark, f"{root}/t.parquet", ("id", "redcap_event_name", "x")), "bad").collect()
+    assert sorted((r.id, r.bad) for r in marked) == [(" ", True), ("1", True), ("1", True), ("2", False)]
 
 
-def test_upload_stream_restarts_without_double_counting(spark):
+@pytest.mark.parametrize("join_every", [100, 1])
+def test_upload_stream_restarts_without_double_counting(spark, monkeypatch, join_every):
+    monkeypatch.setattr(uploads, "JOIN_EVERY", join_every)
     root = scratch()
     scores = spark.read.parquet(os.path.join(data_dir("sf0.001"), "toolbox_scores.parquet"))
     halves = scores.randomSplit([0.5, 0.5], seed=7)
@@ -82,6 +84,7 @@ def test_upload_stream_restarts_without_double_counting(spark):
     exp = {(r["norm_pin"], r["rows"], r["instruments"]) for r in expected.collect()}
     assert {(r["norm_pin"], r["rows"], r["instruments"]) for r in got.collect()} == exp
     assert {(r["norm_pin"], r["rows"]) for r in again.collect()} == {(a, b) for a, b, _ in exp}
+    assert path_exists(spark, f"{out}/_joined") == (join_every == 1)
 
 
 def test_distinct_session_estimate_within_five_percent(spark):
