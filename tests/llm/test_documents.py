@@ -256,13 +256,27 @@ def test_near_copies(spark, monkeypatch):
             for j, b in enumerate(sets):
                 if a and b and group[j] < group[i] and 100 * len(a & b) >= 75 * len(a | b):
                     group[i], changed = group[j], True
-    for limit in (near_dedup.TASK_SHINGLES, 900):  # whole clusters, then clusters dealt into blocks
-        monkeypatch.setattr(near_dedup, "TASK_SHINGLES", limit)
+    for texts_at_once, sketches in ((near_dedup.TASK_SHINGLES, near_dedup.TASK_SKETCHES), (900, 8)):  # whole groups, then groups dealt into blocks
+        monkeypatch.setattr(near_dedup, "TASK_SHINGLES", texts_at_once)
+        monkeypatch.setattr(near_dedup, "TASK_SKETCHES", sketches)
         found = by_id(near_dedup.find_near_copies(docs_of(spark, texts)))
         assert [found[i]["n_shingles"] for i in range(len(texts))] == list(map(len, sets))
         assert [found[i]["component_id"] for i in range(len(texts))] == group
 
 
+def test_bands_shared_by_chance_do_not_chain_texts():
+    random = np.random.default_rng(6)
+    words = lambda n: " ".join(map(str, random.integers(0, 10**9, n)))
+    passage, pair = words(180), words(200)
+    # Made-up texts that share a passage, 40 % of what two of them hold, and two that are near copies.
+    sets = [ss.shingles(f"{passage} {words(130)}".encode()) for _ in range(400)] + [ss.shingles(f"{pair} {words(9)}".encode()) for _ in range(2)]
+    registers = ss.sketch(sets)
+    bands = ss.bands(registers)[:400]
+    shared = sum(len(set(column)) < len(column) for column in bands.T.tolist())
+    assert shared > 30  # nearly every band holds texts that are no near copies
+    assert near_dedup.linked(np.arange(402), np.array([len(x) for x in sets]), registers) == [(401, 400)]
+
+
 def test_word_hashes_of_huge_texts_and_words(monkeypatch):
     text = b"alpha beta " * 500 + b"z" * 700 + b" omega"
     plain = ss.word_hashes(text)
