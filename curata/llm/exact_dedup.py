@@ -92,8 +92,9 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     left out.
 
     Only texts whose fingerprint occurs again are compared, each with the one
-    that stays in its group; that join has one row per key on one side, so Spark
-    can split a group of any size. Texts that share a fingerprint by chance fall
+    that stays in its group. They are written to a table of their own, so the
+    others are read but once more. The join has one row per key on one side, so
+    Spark can split a group of any size. Texts that share a fingerprint by chance fall
     back to groups by SHA-256.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
@@ -105,7 +106,7 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     prints = stored(map_rows(texts, make, f"id {id_type}, print long, length long, digest string"), "fingerprints")
     repeated = prints.where("id is not null").groupBy("print", "length").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1")
     members = prints.join(repeated, ["print", "length"]).select("id", "head").distinct()
-    asked = texts.join(members, "id")
+    asked = stored(texts.join(members, "id"), "repeated-texts")
     heads = asked.where("id = head").select("head", F.col("text").alias("head_text")).dropDuplicates(["head"])
     pairs = asked.where("id <> head").join(heads, "head").select("id", "text", "head_text")
 
