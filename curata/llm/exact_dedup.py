@@ -94,8 +94,8 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     Only texts whose fingerprint occurs again are compared, each with the one
     that stays in its group. They are written to a table of their own, so the
     others are read but once more. The join has one row per key on one side, so
-    Spark can split a group of any size. Texts that share a fingerprint by chance fall
-    back to groups by SHA-256.
+    Spark can split a group of any size. Texts that share a fingerprint by
+    chance fall back to groups by SHA-256.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
 
