@@ -60,6 +60,12 @@ def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
     return [x for x in names if is_complete(spark, f"{folder}/{x}")]
 
 
+def landed_bytes(spark: SparkSession, pattern: str) -> int:
+    """Size of all files in the folders that a path or glob pattern names."""
+    fs, jpath = _fs(spark, pattern)
+    return sum(fs.getContentSummary(x.getPath()).getLength() for x in fs.globStatus(jpath) or [])
+
+
 def publish(spark: SparkSession, df: DataFrame, final_path: str, partition_by: list[str] | None = None,
             fmt: str = "parquet", **options) -> bool:
     """Write ``df`` so that ``final_path`` appears only when complete.

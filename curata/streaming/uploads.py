@@ -21,9 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from curata.functions import norm_pin
-from curata.sources.sinks import finished_outputs, publish
+from curata.sources.sinks import finished_outputs, landed_bytes, publish
 
 JOIN_EVERY = 100  # batches
+BACKLOG_BATCHES = 8
 SUMMARY_SCHEMA = ("norm_pin string, rows bigint, instruments bigint, first_upload timestamp_ntz, "
                   "last_upload timestamp_ntz, last_finished_text string")
 
@@ -51,10 +52,10 @@ def _finish(df: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, landing_dir: str, schema: StructType, out_dir: str, checkpoint: str,
-          max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the summary stream over ``landing_dir``."""
-    src = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-           .parquet(landing_dir))
+          max_files_per_trigger: int = 1, available_now: bool = True, max_bytes_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the summary stream over ``landing_dir``; batches are cut by size if ``max_bytes_per_trigger`` is given, else by files."""
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_bytes_per_trigger is None else ("maxBytesPerTrigger", max_bytes_per_trigger)
+    src = spark.readStream.schema(schema).option(*limit).parquet(landing_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         publish(spark, _finish(batch), f"{out_dir}/batch={batch_id}")
@@ -83,13 +84,19 @@ def current_summary(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run(spark: SparkSession, landing_dir: str, schema: StructType, out_dir: str, checkpoint: str,
-        max_files_per_trigger: int = 1, timeout_s: float | None = None) -> DataFrame:
+        max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> DataFrame:
     """Process everything landed so far, then return the current summary.
 
+    Unless ``max_files_per_trigger`` says otherwise, a batch takes an eighth of what
+    has landed. Every batch visits all partitions of the state, whose tasks each
+    report to Spark's driver, so the number of batches must not grow with the
+    number of files.
+
     Raises TimeoutError if that takes longer than ``timeout_s`` seconds; a later
     call goes on from the checkpoint.
     """
-    q = start(spark, landing_dir, schema, out_dir, checkpoint, max_files_per_trigger)
+    share = max(1, landed_bytes(spark, landing_dir) // BACKLOG_BATCHES) if max_files_per_trigger is None else None
+    q = start(spark, landing_dir, schema, out_dir, checkpoint, max_files_per_trigger, max_bytes_per_trigger=share)
     if q.awaitTermination(timeout_s) is False:
         q.stop()
         raise TimeoutError(f"the uploads were not processed within {timeout_s} seconds")

@@ -12,6 +12,7 @@ from curata.functions import norm_pin
 from curata.plans import adult, release, toolbox
 from curata.sources import Tables, path_exists, publish, versioned
 from curata.sources.records import SchemaMismatch, mark_bad_keys, read_export
+from curata.sources.sinks import finished_outputs
 from curata.streaming import uploads
 from tests.conftest import data_dir
 
@@ -87,6 +88,17 @@ def test_upload_stream_restarts_without_double_counting(spark, monkeypatch, join
     assert path_exists(spark, f"{out}/_joined") == (join_every == 1)
 
 
+def test_backlog_takes_few_batches_however_many_files_it_has(spark):
+    root = scratch()
+    # Made-up uploads, one in each file.
+    scores = spark.range(24).selectExpr("concat('ADL', id % 5, '_V1') as PIN", "'Odor' as Inst", "'2021-01-01' as DateFinished", "timestamp_ntz'2021-01-01 00:00:00' as upload_ts")
+    scores.repartition(24).write.option("maxRecordsPerFile", 1).parquet(f"{root}/landing/part-0")
+    got = uploads.run(spark, f"{root}/landing/*", scores.schema, f"{root}/summary", f"{root}/ckpt")
+    assert sorted(r["rows"] for r in got.collect()) == [4, 5, 5, 5, 5]
+    batches = [x for x in finished_outputs(spark, f"{root}/summary") if x.startswith("batch=")]
+    assert 1 < len(batches) <= 2 * uploads.BACKLOG_BATCHES
+
+
 def test_distinct_session_estimate_within_five_percent(spark):
     base = data_dir("sf0.01")
     est = {r["Inst"]: (r["rows"], r["sessions"]) for r in toolbox.approx_sessions_per_instrument(spark, base).collect()}
