@@ -42,10 +42,10 @@ class Delivery:
     damaged: DataFrame
 
 
-def write_value(value: Column) -> Column:
-    """A value as text of this format."""
+def write_value(value: Column, kind: str = "string") -> Column:
+    """A value as text of this format; numbers and times, if ``kind`` says so, hold nothing to escape."""
     text = value.cast("string")
-    for plain, escaped in ESCAPES.items():
+    for plain, escaped in ESCAPES.items() if kind == "string" else ():
         text = F.replace(text, F.lit(plain), F.lit(escaped))
     return F.coalesce(text, F.lit(NULL))
 
@@ -78,28 +78,30 @@ def read_delimited(spark: SparkSession, paths: str | list[str], columns: dict[st
     ``columns``, if it has fewer or more fields than the header, or if a field is
     no value of its column's type. Damaged records are never repaired. The
     headers are found in a pass of their own and stored, so that their size
-    decides how they are joined.
+    decides how they are joined. All records are parsed once and stored with
+    what is wrong with them; both tables read that.
     """
     lines, names = split_lines(spark, paths), list(columns)
-    is_header = F.size(F.array_except(F.array(*[F.lit(n) for n in names]), "fields")) == 0
+    is_header = F.array_contains("fields", names[0]) & (F.size(F.array_except(F.array(*[F.lit(n) for n in names]), "fields")) == 0)
     headers = lines.filter(is_header).groupBy(F.col("file").alias("_file")).agg(F.min("fields").alias("header"))
     headers = write_and_read(spark, headers, run_dir(spark, "delivery-headers"))
     records = lines.filter(~is_header).join(headers, F.col("file") == F.col("_file"), "left")
 
     raw = {name: F.get("fields", (F.array_position("header", F.lit(name)) - 1).cast("int")) for name in names}
     values = {name: read_value(raw[name], kind) for name, kind in columns.items()}
-    wrong = [F.when((raw[n] != NULL) & values[n].isNull(), f"not a value of {n}") for n, kind in columns.items() if kind != "string"]
+    parsed = records.select("file", "record", "header", "fields", F.struct(*[values[n].alias(n) for n in names]).alias("values"))
+    wrong = [F.when((raw[n] != NULL) & F.col("values")[n].isNull(), f"not a value of {n}") for n, kind in columns.items() if kind != "string"]
     reason = F.coalesce(F.when(F.col("header").isNull(), "no header"), F.when(F.size("fields") < F.size("header"), "too few fields"),
                         F.when(F.size("fields") > F.size("header"), "too many fields"), *wrong)
-    judged = records.withColumn("reason", reason)
-    return Delivery(judged.filter("reason is null").select("file", *[values[n].alias(n) for n in names]),
-                    judged.filter("reason is not null").select("file", "record", "reason"))
+    judged = parsed.select("file", "values", reason.alias("reason"), "record").withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
+    judged = write_and_read(spark, judged, run_dir(spark, "delivery-records"))
+    return Delivery(judged.filter("reason is null").select("file", "values.*"), judged.filter("reason is not null").select("file", "record", "reason"))
 
 
 def load_delivery(spark: SparkSession, paths: str | list[str], columns: dict[str, str], delivered: int) -> Delivery:
-    """Write the delivery's rows and its quarantine as tables, and check that no record went missing."""
-    found, root = read_delimited(spark, paths, columns), run_dir(spark, "delivery")
-    loaded = Delivery(write_and_read(spark, found.rows, f"{root}/rows"), write_and_read(spark, found.damaged, f"{root}/quarantine"))
+    """Read a delivery, write its quarantine as a table of its own, and check that no record went missing."""
+    found = read_delimited(spark, paths, columns)
+    loaded = Delivery(found.rows, write_and_read(spark, found.damaged, f"{run_dir(spark, 'delivery')}/quarantine"))
     counts = loaded.rows.count(), loaded.damaged.count()
     if sum(counts) != delivered:
         raise DeliveryMismatch(f"{delivered} records delivered, {counts[0]} loaded and {counts[1]} quarantined")

@@ -71,6 +71,16 @@ def test_delimited_text_keeps_every_value(spark):
         delimited.load_delivery(spark, path, FIELDS, len(rows) + 1)
 
 
+def test_records_are_parsed_once_for_both_tables(spark):
+    path = scratch() + "/out"
+    # Made-up records: a good one, one cut short and one without a number.
+    spark.createDataFrame([("PIN\tscore",), ("a\t1.5",), ("b",), ("c\tx",)], "value string").coalesce(1).write.text(path)
+    found = delimited.read_delimited(spark, path, {"PIN": "string", "score": "double"})
+    assert [tuple(r) for r in found.rows.select("PIN", "score").collect()] == [("a", 1.5)]
+    assert {(r["record"], r["reason"]) for r in found.damaged.collect()} == {("b", "too few fields"), ("c\tx", "not a value of score")}
+    assert all(f.endswith(".parquet") for table in (found.rows, found.damaged) for f in table.inputFiles())
+
+
 def test_damaged_records_are_set_aside_and_sites_come_from_the_manifest(spark):
     d = scratch()
     good, header = "P1\t1.5\t2\t2021-01-01 00:00:00\tok", "PIN\tscore\titems\tlanded\tnote"
