@@ -19,7 +19,7 @@ from curata.plans.adult import RELEASE_ADULT_RECORDS_SQL, RELEASE_PENN_SQL, rele
 from curata.plans.family import CHILD_SPINE_CTE
 from curata.plans.records import MERGED_KSADS_CTE, merged_ksads
 from curata.plans.toolbox import RELEASE_TOOLBOX_RAW_SQL, RELEASE_TOOLBOX_SCORES_SQL
-from curata.session import ensure_checkpoint_dir, run_dir
+from curata.session import run_dir
 from curata.sources import Tables, is_complete, publish, write_and_read
 from curata.sources.snapshots import snapshot_root
 
@@ -40,9 +40,10 @@ class ReleaseInputs:
     """Allow-lists shared by the releases of one run: the adult spine, the
     releasable adult PINs and the child spine's keys.
 
-    With ``materialize`` each is computed once, on first use, and its lineage
-    cut with a reliable checkpoint in the session's checkpoint folder, so five
-    releases do not rebuild the spines from the raw exports five times.
+    With ``materialize`` each is computed once, on first use, and stored as a
+    table, so five releases do not rebuild the spines from the raw exports five
+    times. Joins read only the columns they need, and the table's size tells
+    Spark beforehand whether the records have to be shuffled to meet it.
     """
 
     def __init__(self, t: Tables, materialize: bool = False):
@@ -50,10 +51,7 @@ class ReleaseInputs:
         self.materialize = materialize
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        if not self.materialize:
-            return df
-        ensure_checkpoint_dir(self.t.spark)
-        return df.checkpoint(eager=True)
+        return write_and_read(self.t.spark, df, run_dir(self.t.spark, "release-inputs")) if self.materialize else df
 
     @cached_property
     def adult_spine(self) -> DataFrame:
@@ -86,7 +84,7 @@ def _write_tiers(spark, name, restricted, open_tier, partition_by=None) -> DataF
     written restricted table, so the release's joins run once."""
     root = run_dir(spark, name)
     out = write_and_read(spark, restricted, f"{root}/restricted", partition_by)
-    write_and_read(spark, out.select(*open_tier.columns), f"{root}/open", partition_by)
+    write_and_read(spark, out.select(*open_tier.columns), f"{root}/open", partition_by, clustered=True)
     return out
 
 
@@ -211,7 +209,7 @@ def write_snapshots(spark: SparkSession, t: Tables, snapshot_date: str, root: st
                 df = built[i]
                 if written_restricted is not None:
                     df = written_restricted.select(*df.columns)
-                publish(spark, df, path, list(o.partition_by) or None)
+                publish(spark, df, path, list(o.partition_by) or None, clustered=written_restricted is not None)
                 written = spark.read.schema(df.schema).parquet(path)
             if tier == "restricted":
                 written_restricted = written

@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet",
-                mode: str = "errorifexists", **options) -> str:
-    """Write ``df`` as a table at ``path`` and return the path."""
-    if partition_by:  # else each task writes a file per partition value; large values are still split
+                mode: str = "errorifexists", clustered: bool = False, **options) -> str:
+    """Write ``df`` as a table at ``path`` and return the path.
+
+    ``clustered`` says that the rows come from a table with the same partitions, so that they need no shuffle.
+    """
+    if partition_by and not clustered:  # else each task writes a file per partition value; large values are still split
         df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode).format(fmt)
     for k, v in options.items():
@@ -27,13 +30,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
-def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None, clustered: bool = False) -> DataFrame:
     """Write ``df`` as Parquet and return the written table, cutting lineage.
 
     The table is read back with ``df``'s schema, so partition columns keep
     their types instead of being inferred from folder names.
     """
-    write_table(df, path, partition_by)
+    write_table(df, path, partition_by, clustered=clustered)
     return spark.read.schema(df.schema).parquet(path)
 
 

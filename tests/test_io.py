@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from curata.functions import norm_pin
 from curata.plans import adult, release, toolbox
-from curata.sources import Tables, path_exists, publish, versioned
+from curata.sources import Tables, path_exists, publish, versioned, write_and_read
 from curata.sources.records import SchemaMismatch, mark_bad_keys, read_export
 from curata.sources.sinks import finished_outputs
 from curata.streaming import uploads
@@ -29,6 +29,16 @@ def test_publish_skips_finished_output(spark):
     assert [r.x for r in spark.read.parquet(f"{root}/out").collect()] == [1]
 
 
+def test_clustered_rows_are_written_without_a_shuffle(spark, monkeypatch):
+    hints = []
+    monkeypatch.setattr(type(spark.range(1)), "hint", lambda self, *names: hints.append(names) or self)
+    root = scratch()
+    rows = write_and_read(spark, spark.range(40).selectExpr("id", "id % 4 as part"), f"{root}/restricted", ["part"])
+    again = write_and_read(spark, rows, f"{root}/open", ["part"], clustered=True)
+    assert hints == [("rebalance", "part")]
+    assert sorted(map(tuple, again.collect())) == [(i, i % 4) for i in range(40)]
+
+
 def test_snapshot_rerun_gives_same_manifest(spark):
     root = scratch()
     t = Tables(spark, data_dir("sf0.001"))
