@@ -36,3 +36,9 @@ def test_made_up_values(spark):
     tier = spark.createDataFrame(rows, "seen string, age_v2 string, test_age double, note string")
     got = {r["field"]: tuple(r)[2:] for r in screening.screen({"made_up": tier, "empty": tier.limit(0)}).filter("source = 'made_up'").collect()}
     assert got == {"seen": (5, 3, 0, 0), "age_v2": (4, 0, 1, 0), "test_age": (4, 0, 2, 0), "note": (3, 0, 0, 1)}
+
+
+def test_only_long_texts_are_told_apart(spark):
+    # Made-up cells: a thousand different numbers and two different notes.
+    cells = spark.range(1000).selectExpr("'made_up' as source", "'x' as field", "if(id < 990, string(id), concat('came late to visit ', id % 2)) as value")
+    assert sorted((r["text"] or "", r["filled"]) for r in screening.tally(cells).collect()) == [("", 990), ("came late to visit 0", 5), ("came late to visit 1", 5)]
